@@ -66,3 +66,26 @@ def dedupe_resent_envelopes(lines: DataFrame) -> DataFrame:
     )
     return firsts.select(F.col("_first.path").alias("path"), F.col("_first.line_no").alias("line_no"),
                          "value", "n_copies")
+
+
+def number_file_lines(text: DataFrame) -> DataFrame:
+    """Add ``line_no`` (1-based position within its file) to raw text lines.
+
+    ``text`` comes from a text scan with a ``path`` column, before any
+    shuffle.  A scan task reads each file chunk in order, so inside a chunk
+    ``monotonically_increasing_id`` increases by one per line.  Chunks are
+    counted (one small row per chunk), a running sum over each file's
+    chunks gives every chunk its first line number, and rows add their
+    offset inside the chunk -- no task ever holds a whole file.  Ids depend
+    only on the scan's partitioning, so a recomputed task gets the same
+    numbers.
+    """
+    t = text.withColumn("_chunk", F.col("_metadata.file_block_start")).withColumn(
+        "_id", F.monotonically_increasing_id())
+    chunks = t.groupBy("path", "_chunk").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("path").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = chunks.select("path", "_chunk", "_first",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (t.join(starts, ["path", "_chunk"])
+            .withColumn("line_no", (F.col("_start") + F.col("_id") - F.col("_first") + 1).cast("bigint"))
+            .drop("_chunk", "_id", "_first", "_start"))

@@ -7,6 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from kerf.operators import calls as C
 from kerf.sources.tables import field_list, read_table
 
+# Reference SQL (DuckDB dialect) for the call-record jobs.
+
+# Distinct records, arrays unchanged.
+DISTINCT_CALL_RECORDS_SQL = "SELECT DISTINCT source, line_no, fields FROM call_records"
+
+# Records named by position (1-based list indexing; out of range gives NULL).
+NAMED_CALL_RECORDS_SQL = """
+SELECT source, line_no, fields[1] AS callId, fields[2] AS oCallId, fields[3] AS callTime,
+       fields[4] AS duration, fields[5] AS calltype, fields[6] AS swId
+FROM (SELECT DISTINCT source, line_no, fields FROM call_records) AS r
+WHERE fields IS NOT NULL AND len(fields) <= 6
+"""
+
+# Records that cannot be named: null arrays and arrays longer than six.
+BAD_CALL_RECORDS_SQL = """
+SELECT source, line_no, CAST(len(fields) AS INTEGER) AS n_fields, fields,
+       CASE WHEN fields IS NULL THEN 'fields array is null'
+            ELSE 'more than 6 fields: ' || CAST(len(fields) AS VARCHAR) END AS reason
+FROM (SELECT DISTINCT source, line_no, fields FROM call_records) AS r
+WHERE fields IS NULL OR len(fields) > 6
+"""
+
+# Distinct records by array length and presence of null elements.
+CALL_RECORD_ARITY_SQL = """
+SELECT CAST(len(fields) AS INTEGER) AS n_fields,
+       CASE WHEN fields IS NULL THEN NULL ELSE len(list_filter(fields, lambda x: x IS NULL)) > 0 END AS has_null,
+       count(*) AS n_records
+FROM (SELECT DISTINCT source, line_no, fields FROM call_records) AS r
+GROUP BY ALL
+"""
+
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "call_records")

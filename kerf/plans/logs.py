@@ -38,6 +38,40 @@ WHERE rate_text RLIKE '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'
   AND try_cast(rate_text AS DOUBLE) < double('Infinity')
 """
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs whose answer plain SQL can state exactly.
+
+# One row per distinct (path, line_no), day and text unchanged.
+DISTINCT_LINES_SQL = "SELECT DISTINCT path, line_no, dt, value FROM log_lines"
+
+# Dense 0-based number of each distinct line within its file.
+RECORD_NUMBERS_SQL = """
+SELECT path, line_no,
+       CAST(row_number() OVER (PARTITION BY path ORDER BY line_no) - 1 AS BIGINT) AS record_no
+FROM (SELECT DISTINCT path, line_no FROM log_lines) AS l
+"""
+
+# Lines of the default scan window and file-name pattern, as stored.
+SCAN_WINDOW_SQL = r"""
+SELECT dt, path, line_no, value FROM log_lines
+WHERE dt BETWEEN DATE '2026-03-05' AND DATE '2026-03-11'
+  AND regexp_matches(path, '(^|/)cutparam-[^/]*\.log$')
+"""
+
+# Each distinct non-blank text: first (path, line_no) and distinct lines carrying it.
+RESENT_TEXTS_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT path, line_no, value FROM log_lines
+  WHERE NOT regexp_matches(value, '^[ \t\n\r\f\v]*$')
+)
+SELECT path, line_no, value, n_copies FROM (
+  SELECT path, line_no, value,
+         count(*) OVER (PARTITION BY value) AS n_copies,
+         row_number() OVER (PARTITION BY value ORDER BY path, line_no) AS rk
+  FROM l) AS r
+WHERE rk = 1
+"""
+
 
 def log_lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "log_lines")

@@ -8,6 +8,25 @@ from pyspark.sql import functions as F
 from kerf.operators import messages as M
 from kerf.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect) for the record-level jobs.
+
+# One row per distinct (topic, partition, offset); copies are identical.
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM topic_messages"
+
+# Per topic and partition: rows, distinct records, offset range, null keys/values.
+PARTITION_COUNTS_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset", count(*) AS c,
+         max(CASE WHEN key IS NULL THEN 1 ELSE 0 END) AS nk,
+         max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS nv
+  FROM topic_messages GROUP BY topic, "partition", "offset"
+)
+SELECT topic, "partition", CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_records,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       CAST(sum(nk) AS BIGINT) AS n_null_key, CAST(sum(nv) AS BIGINT) AS n_null_value
+FROM r GROUP BY topic, "partition"
+"""
+
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "topic_messages")

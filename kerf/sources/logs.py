@@ -61,11 +61,11 @@ def read_log_files(spark: SparkSession, root: str, start=None, end=None,
                    name_glob: str = "*.log") -> DataFrame:
     """Read raw log text files landed under ``root/dt=YYYY-MM-DD/``.
 
-    Returns ``dt``, ``path`` and ``value`` (one row per text line).  Only the
-    ``dt`` partitions inside [start, end] are listed; ``name_glob`` is applied
-    by the file lister.  Lines get no number here: text files carry no row
-    index, so numbering is a separate, optional step
-    (:func:`kerf.operators.lines.number_file_lines`).
+    Returns ``dt``, ``path`` and ``value`` (one row per text line) plus the
+    scan's ``_metadata``.  Only the ``dt`` partitions inside [start, end] are
+    listed; ``name_glob`` is applied by the file lister.  Text files carry no
+    row index, so line numbers are a separate step
+    (:func:`kerf.operators.lines.number_file_lines`, or :func:`read_log_lines`).
     """
     df = (spark.read.option("pathGlobFilter", name_glob)
           .option("basePath", root).text(root))
@@ -74,4 +74,13 @@ def read_log_files(spark: SparkSession, root: str, start=None, end=None,
     if _day(end) is not None:
         df = df.where(F.col("dt") <= F.lit(_day(end)))
     return df.select(F.col("dt").cast("date").alias("dt"),
-                     F.col("_metadata.file_path").alias("path"), "value")
+                     F.col("_metadata.file_path").alias("path"), "value", "_metadata")
+
+
+def read_log_lines(spark: SparkSession, root: str, start=None, end=None,
+                   name_glob: str = "*.log") -> DataFrame:
+    """Landed log files as a log-line table: ``dt``, ``path``, ``line_no``, ``value``."""
+    from kerf.operators.lines import number_file_lines
+
+    raw = read_log_files(spark, root, start, end, name_glob)
+    return number_file_lines(raw).select("dt", "path", "line_no", "value")
