@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerf.functions.envelope import ARRAY_KEY, parse_envelopes
 from kerf.functions.text import is_utf8, utf8_text
-from kerf.operators.documents import doc_json, parse_documents
+from kerf.operators.documents import parse_documents, without_member
 from kerf.operators.envelopes import name_positions
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -124,11 +124,15 @@ def quarantine_telemetry(records: DataFrame, topic: str = TELEMETRY_TOPIC) -> Da
             .select("topic", "partition", "offset", "value", "reason").dropDuplicates(RECORD_KEY))
 
 
-def document_ids(parsed: DataFrame) -> DataFrame:
-    """``_id`` (topic-partition-offset) and document text of parsed records."""
+def document_ids(parsed: DataFrame, stamp_name: str = "log_time") -> DataFrame:
+    """``_id`` (topic-partition-offset) and document text of parsed records.
+
+    The text leaves out a top-level ``stamp_name`` member: the stored
+    document's stamp replaces it.
+    """
     return parsed.select(
         F.concat_ws("-", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("_id"),
-        "topic", "partition", "offset", doc_json(F.col("doc")).alias("doc"))
+        "topic", "partition", "offset", F.to_json(without_member(F.col("doc"), stamp_name)).alias("doc"))
 
 
 # ------------------------------------------------------- envelope messages

@@ -27,12 +27,6 @@ def _clock(clock) -> Column:
     return F.to_timestamp(F.lit(c.strftime("%Y-%m-%d %H:%M:%S")) if isinstance(c, _dt.datetime) else F.lit(c))
 
 
-def _utc(spark: SparkSession, clock) -> Column:
-    """Clock value read as UTC wall time, whatever the session time zone."""
-    return F.to_utc_timestamp(_clock(clock), "UTC") if spark is None else F.to_utc_timestamp(
-        _clock(clock), "UTC")
-
-
 def parsed_bodies(spark: SparkSession, tables: str) -> DataFrame:
     return D.parse_documents(read_table(spark, tables, "doc_texts"), "body")
 
@@ -74,7 +68,7 @@ def documents_batch_write(spark: SparkSession, tables: str, collection: str | No
     result = write_collection(read_table(spark, tables, "doc_texts"), target)
     if result.written != result.stored:
         raise RuntimeError(f"stored {result.stored} documents, wrote {result.written}")
-    back = D.read_stored_lines(read_json_lines(spark, target))
+    back = D.read_stored_lines(read_json_lines(spark, target), stamped=False)
     return back.select(F.col("_id").alias("doc_no"), "doc")
 
 
