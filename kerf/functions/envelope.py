@@ -51,11 +51,6 @@ PARSED_COLUMNS = (
 )
 
 
-def _path_to(key: str) -> str:
-    """Variant path of a top-level member of the first wrapped value."""
-    return "$[0]['" + key.replace("'", "\\'") + "']"
-
-
 def _single_object(chk: Column, value: Column) -> Column:
     """True when ``chk`` (the wrapped parse) shows exactly one JSON object."""
     starts_obj = F.coalesce(value.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
@@ -172,10 +167,9 @@ def flatten_declared_fields(
     """Flatten good envelopes straight into one row per item, by name.
 
     The fast path for a declared column list: one struct parse reads only
-    the declared names (Catalyst prunes nothing further from it) and the
-    strictness gate decides which lines are good.  Envelope names are read
-    from the top level, item names from the items; a name absent from its
-    section is null.  Returns ``keep`` columns, ``item_pos`` (0-based), then
+    the declared names and the strictness gate decides which lines are
+    good.  Envelope names are read from the top level, item names from the
+    items; a name absent from its section is null.  Returns ``keep`` columns, ``item_pos`` (0-based), then
     the envelope and item names.  Lines that are blank or bad give no rows;
     lines with an empty, missing or null array give none either.
     """
@@ -196,11 +190,13 @@ def flatten_declared_fields(
     )
     env, chk = F.col("_env"), F.col("_chk")
     arr = env.getField(array_key)
-    rows_v = F.try_variant_get(chk, _path_to(array_key), "variant")
-    real_arr = rows_v.isNotNull() & ~F.coalesce(F.is_variant_null(rows_v), F.lit(False))
+    # Only lines that give items matter here.  A struct parse yields a
+    # non-null array only for a real array of objects (a string, object or
+    # scalar under the array key gives null), so a line that passes the gate
+    # with such an array is exactly a good line with items.
     arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
-    good = _single_object(chk, F.col("_v")) & env.isNotNull() & (~real_arr | arr_ok)
-    exploded = staged.where(good & real_arr).select(
+    gives_items = _single_object(chk, F.col("_v")) & env.isNotNull() & arr_ok
+    exploded = staged.where(gives_items).select(
         *keep,
         *[env.getField(n).alias("_e_" + str(i)) for i, n in enumerate(envelope_names)],
         F.posexplode(arr).alias("item_pos", "_item"),

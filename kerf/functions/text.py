@@ -15,9 +15,14 @@ def is_blank(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*$"), F.lit(False))
 
 
+# White space removed around numeric text: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+SPACE_CHARS = " \t\n\r\f\u000b"
+
+
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(SPACE_CHARS))
 
 
 def numeric_text_above(text: Column, threshold: float) -> Column:
@@ -32,7 +37,8 @@ def numeric_text_above(text: Column, threshold: float) -> Column:
     t = strip_space(text)
     well_formed = F.coalesce(t.rlike(DECIMAL_TEXT), F.lit(False))
     as_double = t.try_cast("double")
-    finite = as_double.isNotNull() & ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
+    # NaN sorts above infinity in Spark, so this also rules out NaN.
+    finite = F.abs(as_double) < F.lit(float("inf"))
     as_decimal = t.try_cast("decimal(38,18)")
     above = F.coalesce(as_decimal > F.lit(threshold).cast("decimal(38,18)"), as_double > F.lit(threshold))
     return well_formed & F.coalesce(finite & above, F.lit(False))

@@ -19,12 +19,15 @@ NUMBERING_BLOCK = 1 << 20
 
 
 def dedupe_lines(lines: DataFrame, key=LINE_KEY) -> DataFrame:
-    """One row per line identity.  Copies are identical, so any one is kept.
+    """One row per line identity.
 
-    Planned as a partial (map-side) aggregate before the shuffle, so even a
-    file landed many times ships each line once per map task.
+    Rows sharing ``key`` are whole copies, so removing identical rows keeps
+    exactly one per identity.  Grouping on every column needs no aggregate
+    buffer, so Spark plans a hash aggregate with a partial (map-side) step:
+    a file landed many times ships each line once per map task, and no
+    input is sorted.
     """
-    return lines.dropDuplicates(list(key))
+    return lines.distinct()
 
 
 def number_records(lines: DataFrame, block: int = NUMBERING_BLOCK) -> DataFrame:
