@@ -8,7 +8,8 @@ output sees.
 
 Keyed outputs (documents, flattened items, quarantine, the message ledger)
 are written per micro-batch with ``foreachBatch`` into a folder named by the
-batch id, replacing any earlier attempt of that batch; readers resolve a
+batch id (one partitioned write per batch), replacing any earlier attempt of
+that batch; readers resolve a
 record seen in several batches (a redelivery) to its latest copy.  Every
 write of a batch finishes before the batch commits, so a stopped or killed
 query loses nothing and, restarted from its checkpoint, duplicates nothing.
@@ -21,14 +22,15 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerf.functions.envelope import ARRAY_KEY
 from kerf.functions.text import numeric_text_above, utf8_text
 from kerf.operators import messages as M
-from kerf.streaming.sinks import (JsonLinesRowWriter, await_with_reports, latest_by_key, read_batches,
-                                  start_append, to_row_writer, write_batch)
+from kerf.operators.documents import without_member
+from kerf.streaming.sinks import (JsonLinesRowWriter, await_with_reports, batch_folder, latest_by_key,
+                                  read_batches, start_append, to_row_writer, write_batch)
 
 def decoded(records: DataFrame, with_key: bool = True) -> DataFrame:
     """Record identity, timestamp, and key/value decoded as UTF-8 text."""
@@ -91,27 +93,34 @@ def show_batches(records: DataFrame, checkpoint: str, columns: Sequence[str] = (
 
 @dataclass
 class DocumentStore:
-    """Folders of the message-to-document stream."""
-    collection: str
-    quarantine: str
-    ledger: str
+    """Folders of the message-to-document stream.
+
+    Each micro-batch writes one row per distinct record into
+    ``<folder>/batch_id=<n>/kind=<doc|bad>``: good records carry the stored
+    document, bad ones the raw value and a reason, and every row its number
+    of copies in the batch (the ledger the counts come from).
+    """
+    folder: str
     checkpoint: str
     totals: dict[int, tuple[int, int, int]] = field(default_factory=dict)
 
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, self.folder)
+
     def documents(self, spark: SparkSession) -> DataFrame:
         """Stored documents, one per ``_id`` (latest write wins)."""
-        df = read_batches(spark, self.collection)
+        df = self._records(spark).where(F.col("kind") == "doc")
         return latest_by_key(df, ["_id"]).select("_id", "topic", "partition", "offset", "doc", "log_time")
 
     def bad(self, spark: SparkSession) -> DataFrame:
-        df = read_batches(spark, self.quarantine)
+        df = self._records(spark).where(F.col("kind") == "bad")
         return latest_by_key(df, M.RECORD_KEY).select("topic", "partition", "offset", "value", "reason")
 
     def counts(self, spark: SparkSession) -> DataFrame:
-        """Final totals from the durable ledger: rows read (copies included),
-        distinct records, and distinct good and bad records."""
-        led = read_batches(spark, self.ledger)
-        per = led.groupBy(*M.RECORD_KEY).agg(F.sum("copies").alias("copies"), F.max("good").alias("good"))
+        """Final totals from the durable per-batch rows: rows read (copies
+        included), distinct records, and distinct good and bad records."""
+        per = self._records(spark).groupBy(*M.RECORD_KEY).agg(
+            F.sum("copies").alias("copies"), F.max(F.col("kind") == "doc").alias("good"))
         return per.agg(
             F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n_rows"),
             F.count(F.lit(1)).alias("n_records"),
@@ -129,30 +138,39 @@ def documents_writer(store: DocumentStore, topic: str = M.TELEMETRY_TOPIC,
     """``foreachBatch`` function: parse, stamp and store one micro-batch.
 
     Every batch gets one ingest time (the driver's clock when the batch is
-    written, or ``clock``).  Documents, bad records and the ledger of record
-    keys are written into the batch's own folders; the parsed batch is
-    persisted so all three come from one parse.
+    written, or ``clock``).  Copies inside the batch collapse to one row per
+    record; documents, bad records and copy counts go out in a single
+    partitioned write, and the batch totals are observed on that write, so
+    the batch is read and parsed once.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
         stamp = clock or _dt.datetime.now(_dt.timezone.utc)
         if stamp.tzinfo is None:
             stamp = stamp.replace(tzinfo=_dt.timezone.utc)
-        parsed = M.parse_telemetry(batch.where(F.col("topic") == topic)).persist()
-        try:
-            good = parsed.where(F.col("doc").isNotNull()).dropDuplicates(M.RECORD_KEY)
-            docs = M.document_ids(good).withColumn("log_time", F.lit(stamp))
-            write_batch(docs, store.collection, batch_id)
-            bad = (parsed.where(F.col("doc").isNull())
-                   .select("topic", "partition", "offset", "value", "reason").dropDuplicates(M.RECORD_KEY))
-            write_batch(bad, store.quarantine, batch_id)
-            ledger = parsed.groupBy(*M.RECORD_KEY).agg(
-                F.count(F.lit(1)).alias("copies"), F.max(F.col("doc").isNotNull()).alias("good"))
-            write_batch(ledger, store.ledger, batch_id)
-            n = parsed.agg(F.count(F.lit(1)), F.count("doc")).first()
-            store.totals[batch_id] = (n[0], n[1], n[0] - n[1])
-        finally:
-            parsed.unpersist()
+        parsed = M.parse_telemetry(batch.where(F.col("topic") == topic))
+        good = F.col("doc").isNotNull()
+        rows = parsed.select(
+            *M.RECORD_KEY,
+            F.when(good, F.to_json(without_member(F.col("doc"), "log_time"))).alias("doc"),
+            F.when(~good, F.col("value")).alias("value"),
+            F.col("reason"))
+        per = rows.groupBy(*M.RECORD_KEY).agg(
+            F.count(F.lit(1)).alias("copies"), F.first("doc").alias("doc"),
+            F.first("value").alias("value"), F.first("reason").alias("reason"))
+        out = per.select(
+            F.when(F.col("doc").isNotNull(), "doc").otherwise("bad").alias("kind"),
+            F.concat_ws("-", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("_id"),
+            *M.RECORD_KEY, "doc",
+            F.when(F.col("doc").isNotNull(), F.lit(stamp)).alias("log_time"),
+            "value", "reason", "copies")
+        obs = Observation(f"documents-{batch_id}")
+        out = out.observe(obs, F.sum("copies").alias("rows"),
+                          F.sum(F.when(F.col("kind") == "doc", F.col("copies"))).alias("good"))
+        out.write.mode("overwrite").partitionBy("kind").parquet(batch_folder(store.folder, batch_id))
+        m = obs.get
+        n, g = int(m.get("rows") or 0), int(m.get("good") or 0)
+        store.totals[batch_id] = (n, g, n - g)
 
     return each
 
@@ -219,49 +237,54 @@ def count_messages(records: DataFrame, store: DocumentStore, report_every_s: flo
 
 @dataclass
 class EnvelopeTable:
-    """Folders of the envelope-record stream."""
-    items: str
-    quarantine: str
+    """Folder of the envelope-record stream: per batch, ``kind=item`` rows
+    (flattened items) beside ``kind=bad`` rows (rejected records)."""
+    folder: str
     checkpoint: str
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        df = read_batches(spark, self.items)
-        return latest_by_key(df, ["partition", "offset", "item_pos"]).drop("batch_id")
+        df = read_batches(spark, self.folder).where(F.col("kind") == "item")
+        cols = [c for c in df.columns if c not in ("kind", "batch_id", "value", "reason")]
+        return latest_by_key(df, ["partition", "offset", "item_pos"]).select(*cols)
 
     def bad(self, spark: SparkSession) -> DataFrame:
-        df = read_batches(spark, self.quarantine)
-        return latest_by_key(df, ["partition", "offset"]).drop("batch_id")
+        df = read_batches(spark, self.folder).where(F.col("kind") == "bad")
+        return latest_by_key(df, ["partition", "offset"]).select("partition", "offset", "value", "reason")
 
 
 def envelopes_writer(table: EnvelopeTable, envelope_names: Sequence[str], item_names: Sequence[str],
                      topic: str = M.CUTPARAM_TOPIC, array_key: str = ARRAY_KEY,
-                     keep_item: Callable[[DataFrame], DataFrame] | None = None):
-    """``foreachBatch`` function flattening envelope records of one batch."""
+                     keep_item: Callable[[Callable], Column] | None = None):
+    """``foreachBatch`` function flattening the envelope records of one batch.
+
+    One generator turns each record into its item rows (good records) or a
+    single quarantine row (bad records); copies inside the batch collapse,
+    and both kinds go out in one partitioned write.
+    """
+    names = [*envelope_names, *item_names]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.parse_envelope_messages(batch.where(F.col("topic") == topic), array_key).persist()
-        try:
-            good = parsed.where(F.col("good")).dropDuplicates(["partition", "offset"])
-            items = good.select("partition", "offset", "envelope", F.posexplode("items").alias("item_pos", "_it"))
-            flat = items.select(
-                "partition", "offset", F.col("item_pos").cast("int").alias("item_pos"),
-                *[F.try_element_at("envelope", F.lit(n)).alias(n) for n in envelope_names],
-                *[F.try_element_at("_it", F.lit(n)).alias(n) for n in item_names])
-            if keep_item is not None:
-                flat = keep_item(flat)
-            write_batch(flat, table.items, batch_id)
-            bad = (parsed.where(~F.col("good")).select("partition", "offset", "value", "reason")
-                   .dropDuplicates(["partition", "offset"]))
-            write_batch(bad, table.quarantine, batch_id)
-        finally:
-            parsed.unpersist()
+        p = M.parse_envelope_messages(batch.where(F.col("topic") == topic), array_key)
+        item_rows = F.transform("items", lambda it, i: F.struct(
+            F.lit("item").alias("kind"), i.alias("item_pos"),
+            *[F.try_element_at("envelope", F.lit(n)).alias(n) for n in envelope_names],
+            *[F.try_element_at(it, F.lit(n)).alias(n) for n in item_names],
+            F.lit(None).cast("binary").alias("value"), F.lit(None).cast("string").alias("reason")))
+        bad_row = F.array(F.struct(
+            F.lit("bad").alias("kind"), F.lit(None).cast("int").alias("item_pos"),
+            *[F.lit(None).cast("string").alias(n) for n in names],
+            F.col("value").alias("value"), F.col("reason").alias("reason")))
+        rows = p.select("partition", "offset", F.inline(F.when(F.col("good"), item_rows).otherwise(bad_row)))
+        if keep_item is not None:
+            rows = rows.where((F.col("kind") == "bad") | keep_item(F.col))
+        rows.distinct().write.mode("overwrite").partitionBy("kind").parquet(batch_folder(table.folder, batch_id))
 
     return each
 
 
 def envelopes_to_table(records: DataFrame, table: EnvelopeTable, envelope_names: Sequence[str],
                        item_names: Sequence[str], runs: int = 1,
-                       keep_item: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                       keep_item: Callable[[Callable], Column] | None = None) -> DataFrame:
     """Stream envelope records into flat item rows (and a quarantine beside
     them); ``runs`` > 1 restarts from the checkpoint, adding nothing."""
     for _ in range(runs):
@@ -274,9 +297,9 @@ def envelopes_to_table(records: DataFrame, table: EnvelopeTable, envelope_names:
     return table.rows(records.sparkSession)
 
 
-def items_above(column: str = "CompleteRate", threshold: float = 20) -> Callable[[DataFrame], DataFrame]:
+def items_above(column: str = "CompleteRate", threshold: float = 20) -> Callable[[Callable], Column]:
     """Item filter for :func:`envelopes_to_table`: numeric text above a threshold."""
-    return lambda flat: flat.where(numeric_text_above(F.col(column), threshold))
+    return lambda col: numeric_text_above(col(column), threshold)
 
 
 # ---------------------------------------------------------------- row sink

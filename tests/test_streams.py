@@ -57,7 +57,7 @@ def landing(spark, scratch):
 
 
 def store(scratch):
-    return J.DocumentStore(f"{scratch}/c", f"{scratch}/q", f"{scratch}/l", f"{scratch}/ck")
+    return J.DocumentStore(f"{scratch}/records", f"{scratch}/ck")
 
 
 def test_append_exactly_once(spark, landing, scratch):
@@ -110,14 +110,14 @@ def test_resume_equals_uninterrupted(spark, landing, scratch):
 
 def test_envelope_stream_and_quarantine(spark, landing, scratch):
     recs = read_record_files(spark, landing)
-    table = J.EnvelopeTable(f"{scratch}/items", f"{scratch}/bad", f"{scratch}/ck")
+    table = J.EnvelopeTable(f"{scratch}/rows", f"{scratch}/ck")
     rows = J.envelopes_to_table(recs, table, ["MachineID", "CutID"], ["Program", "CompleteRate"], runs=2)
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [(0, 10, 0, "L1", None, "P", "25"), (0, 10, 1, "L1", None, "Q", "20"),
                    (0, 11, 0, "L2", "C2", "R", " 30 ")]
     bad = {(r.partition, r.offset) for r in table.bad(spark).collect()}
     assert bad == {(1, 10), (1, 11)}
-    above = J.EnvelopeTable(f"{scratch}/a_items", f"{scratch}/a_bad", f"{scratch}/a_ck")
+    above = J.EnvelopeTable(f"{scratch}/a_rows", f"{scratch}/a_ck")
     kept = J.envelopes_to_table(recs, above, ["MachineID"], ["CompleteRate"], keep_item=J.items_above())
     assert sorted((r.offset, r.item_pos) for r in kept.collect()) == [(10, 0), (11, 0)]
 
