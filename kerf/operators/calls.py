@@ -20,8 +20,12 @@ CALL_RECORD_NAMES = ["callId", "oCallId", "callTime", "duration", "calltype", "s
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per record identity (map-side combined before the shuffle)."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per record identity.
+
+    Rows sharing the identity are whole copies, so removing identical rows
+    is enough; that plans as a hash aggregate combined map-side.
+    """
+    return records.distinct()
 
 
 def _n_fields(fields: str = "fields"):
@@ -59,5 +63,5 @@ def arity_profile(records: DataFrame, fields: str = "fields") -> DataFrame:
         *RECORD_KEY,
         _n_fields(fields).alias("n_fields"),
         F.when(F.col(fields).isNotNull(), F.exists(fields, lambda x: x.isNull())).alias("has_null"),
-    ).dropDuplicates(RECORD_KEY)
+    ).distinct()
     return facts.groupBy("n_fields", "has_null").agg(F.count(F.lit(1)).alias("n_records"))

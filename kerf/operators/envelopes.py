@@ -157,7 +157,8 @@ def line_facts(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """
     p = parse_envelopes(lines, array_key=array_key)
     facts = p.select("dt", "path", "line_no", "blank", "good", "layout", "n_items")
-    return facts.dropDuplicates(LINE_KEY)
+    # Copies give identical facts: removing identical rows is a hash aggregate.
+    return facts.distinct()
 
 
 def layout_profile(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
@@ -214,7 +215,7 @@ def _names_by_source(p: DataFrame, array_key: str) -> DataFrame:
 def column_drift_by_day(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Per day, source (envelope/item) and name: good distinct lines having it."""
     p = parse_envelopes(lines, array_key=array_key).where(F.col("good"))
-    pairs = _names_by_source(p, array_key).dropDuplicates(["path", "line_no", "source", "name"])
+    pairs = _names_by_source(p, array_key).distinct()
     return pairs.groupBy("dt", "source", "name").agg(F.count(F.lit(1)).alias("n_lines"))
 
 

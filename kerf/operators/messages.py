@@ -34,8 +34,12 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per record identity; copies are identical."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per record identity.
+
+    Copies repeat the whole record, so removing identical rows is enough;
+    that plans as a hash aggregate combined map-side.
+    """
+    return records.distinct()
 
 
 def counts_by_partition(records: DataFrame) -> DataFrame:
@@ -112,16 +116,30 @@ def telemetry_fields(parsed: DataFrame) -> DataFrame:
 
 
 def telemetry_documents(records: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFrame:
-    """Distinct good telemetry records with their parsed document."""
+    """Distinct good telemetry records with their parsed document.
+
+    Copies are removed on the raw records (the documents carry the payload
+    anyway), then each distinct record is parsed once.
+    """
+    t = records.where(F.col("topic") == topic).select(*RECORD_KEY, "value").distinct()
+    return parse_telemetry(t).where(F.col("doc").isNotNull())
+
+
+def telemetry_field_table(records: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFrame:
+    """Main fields of distinct good telemetry records.
+
+    Every stored row is parsed and reduced to its few fields first; copies
+    give identical rows, which are removed without shipping payloads.
+    """
     t = records.where(F.col("topic") == topic)
-    return parse_telemetry(t).where(F.col("doc").isNotNull()).dropDuplicates(RECORD_KEY)
+    return telemetry_fields(parse_telemetry(t).where(F.col("doc").isNotNull())).distinct()
 
 
 def quarantine_telemetry(records: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFrame:
     """Distinct telemetry records that cannot become documents, raw bytes kept."""
     t = records.where(F.col("topic") == topic)
     return (parse_telemetry(t).where(F.col("doc").isNull())
-            .select("topic", "partition", "offset", "value", "reason").dropDuplicates(RECORD_KEY))
+            .select("topic", "partition", "offset", "value", "reason").distinct())
 
 
 def document_ids(parsed: DataFrame, stamp_name: str = "log_time") -> DataFrame:
@@ -159,7 +177,7 @@ def parse_envelope_messages(records: DataFrame, array_key: str = ARRAY_KEY) -> D
 def envelope_layouts(records: DataFrame, topic: str = CUTPARAM_TOPIC) -> DataFrame:
     """Distinct envelope records counted by layout (``bad`` included)."""
     p = parse_envelope_messages(records.where(F.col("topic") == topic))
-    facts = p.select("partition", "offset", "layout").dropDuplicates(["partition", "offset"])
+    facts = p.select("partition", "offset", "layout").distinct()
     return facts.groupBy("layout").agg(F.count(F.lit(1)).alias("n_records"))
 
 

@@ -46,7 +46,7 @@ def message_counts_by_partition(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Main scalar fields of good telemetry documents, one row per record."""
-    return M.telemetry_fields(M.telemetry_documents(_records(spark, tables)))
+    return M.telemetry_field_table(_records(spark, tables))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:

@@ -155,9 +155,9 @@ def documents_writer(store: DocumentStore, topic: str = M.TELEMETRY_TOPIC,
             F.when(good, F.to_json(without_member(F.col("doc"), "log_time"))).alias("doc"),
             F.when(~good, F.col("value")).alias("value"),
             F.col("reason"))
-        per = rows.groupBy(*M.RECORD_KEY).agg(
-            F.count(F.lit(1)).alias("copies"), F.first("doc").alias("doc"),
-            F.first("value").alias("value"), F.first("reason").alias("reason"))
+        # Copies are identical rows: grouping on every column counts them
+        # with a hash aggregate.
+        per = rows.groupBy(*M.RECORD_KEY, "doc", "value", "reason").agg(F.count(F.lit(1)).alias("copies"))
         out = per.select(
             F.when(F.col("doc").isNotNull(), "doc").otherwise("bad").alias("kind"),
             F.concat_ws("-", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("_id"),
