@@ -65,3 +65,14 @@ def arity_profile(records: DataFrame, fields: str = "fields") -> DataFrame:
         F.when(F.col(fields).isNotNull(), F.exists(fields, lambda x: x.isNull())).alias("has_null"),
     ).distinct()
     return facts.groupBy("n_fields", "has_null").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+def legs_per_call(named: DataFrame) -> DataFrame:
+    """Per ``callId``: distinct call-record legs and distinct switches.
+
+    The switch count is an exact distinct count, planned as two partial
+    aggregates, so a call id shared by very many records never gathers its
+    switches in one buffer.
+    """
+    return named.groupBy("callId").agg(
+        F.count(F.lit(1)).alias("n_legs"), F.countDistinct("swId").alias("n_switches"))

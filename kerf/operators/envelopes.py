@@ -276,3 +276,10 @@ def order_columns(pos: DataFrame) -> DataFrame:
         F.when(F.col("_env_name").isNotNull(), F.concat(F.lit("item_"), F.col("name")))
         .otherwise(F.col("name")).alias("column_name"),
         "source", "name")
+
+
+def bad_lines_by_reason(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
+    """Per day and reason: distinct bad lines, to see which fault dominates."""
+    p = parse_envelopes(lines, array_key=array_key).where(~F.col("blank") & ~F.col("good"))
+    facts = p.select("dt", "path", "line_no", "reason").distinct()
+    return facts.groupBy("dt", "reason").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -146,3 +146,11 @@ def in_source_order(flat: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> Dat
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return (ranged.join(F.broadcast(off), "_pid")
             .select((F.col("_off") + local).alias("row_pos"), *flat.columns))
+
+
+def machine_daily_items(flat: DataFrame, column: str = "CompleteRate", threshold: float = 20) -> DataFrame:
+    """Per machine and day: items and items whose ``column`` exceeds the
+    threshold (partial aggregate, so a busy machine is combined map-side)."""
+    hit = numeric_text_above(F.col(column), threshold)
+    return flat.groupBy("MachineID", "dt").agg(
+        F.count(F.lit(1)).alias("n_items"), F.count(F.when(hit, 1)).alias("n_above"))

@@ -193,3 +193,9 @@ def envelope_message_names(records: DataFrame, topic: str = CUTPARAM_TOPIC) -> D
     ).groupBy("path", "line_no", "source", "name").agg(F.min("p").alias("p"))
     return per_record.groupBy("source", "name").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("p").cast("int").alias("first_pos"))
+
+
+def events_by_machine(fields: DataFrame) -> DataFrame:
+    """Per machine and event: distinct good telemetry records and alarms."""
+    return fields.groupBy("machine", "event").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count(F.when(F.col("has_alarm"), 1)).alias("n_alarms"))

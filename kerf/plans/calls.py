@@ -38,6 +38,13 @@ FROM (SELECT DISTINCT source, line_no, fields FROM call_records) AS r
 GROUP BY ALL
 """
 
+# Per call id: legs (distinct named records) and distinct switches.
+CALL_LEGS_SQL = f"""
+SELECT callId, count(*) AS n_legs, count(DISTINCT swId) AS n_switches
+FROM ({NAMED_CALL_RECORDS_SQL}) AS n
+GROUP BY callId
+"""
+
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "call_records")
@@ -48,6 +55,11 @@ def call_records_to_table(spark: SparkSession, tables: str) -> DataFrame:
     return C.name_positions(_records(spark, tables), field_list(spark, tables, "call_record"))
 
 
+def call_legs_per_call(spark: SparkSession, tables: str) -> DataFrame:
+    """Per call id, distinct call-record legs and switches."""
+    return C.legs_per_call(call_records_to_table(spark, tables))
+
+
 def quarantine_bad_call_records(spark: SparkSession, tables: str) -> DataFrame:
     return C.quarantine_bad_records(_records(spark, tables), field_list(spark, tables, "call_record"))
 

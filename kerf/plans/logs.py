@@ -240,5 +240,16 @@ def save_flat_table(spark: SparkSession, tables: str, name: str | None = None) -
     return save_table(flat_table(spark, tables), name or f"cutparam_flat_{uuid.uuid4().hex[:12]}")
 
 
+def bad_lines_by_reason(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and reason, distinct bad log lines."""
+    return E.bad_lines_by_reason(log_lines(spark, tables))
+
+
+def machine_daily_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Per machine and log day, flat items and items with CompleteRate above 20."""
+    flat = FL.flatten(log_lines(spark, tables), ["MachineID"], ["CompleteRate"], keep=("path", "line_no", "dt"))
+    return FL.machine_daily_items(flat, "CompleteRate", 20)
+
+
 def count_rows(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]

@@ -53,6 +53,11 @@ def quarantine_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     return M.quarantine_telemetry(_records(spark, tables))
 
 
+def telemetry_events_by_machine(spark: SparkSession, tables: str) -> DataFrame:
+    """Per machine and event type, distinct good telemetry records and alarms."""
+    return M.events_by_machine(M.telemetry_field_table(_records(spark, tables)))
+
+
 def topic_layout_profile(spark: SparkSession, tables: str) -> DataFrame:
     return M.envelope_layouts(_records(spark, tables))
 

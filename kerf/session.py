@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -12,10 +11,11 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none -- a local test session -- a fresh local
+    When a local-mode session (tests, a laptop) names none, a fresh local
     folder is created and registered as the checkpoint folder, so that
-    ``DataFrame.checkpoint`` and stream checkpoints work there too.  On a
-    cluster the setting must point at shared storage.
+    ``DataFrame.checkpoint`` and stream checkpoints work there too.  A
+    cluster session must name shared storage: executors on other machines
+    cannot see a local folder, so an unset setting is an error there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for this cluster")
     local = tempfile.mkdtemp(prefix="kerf-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -32,8 +34,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, kind: str) -> str:
     """A fresh, unused folder path under the shared folder."""
     return f"{shared_dir(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
-
-
-def as_uri(path: str) -> str:
-    """Local absolute paths as file URIs; other URIs unchanged."""
-    return "file://" + path if path.startswith(os.sep) else path
