@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerf.operators import calls as C
 from kerf.sources.tables import field_list, read_table
 
-# Reference SQL (DuckDB dialect) for the call-record jobs.
+# Expected-result SQL (DuckDB dialect) for the call-record jobs.
 
 # Distinct records, arrays unchanged.
 DISTINCT_CALL_RECORDS_SQL = "SELECT DISTINCT source, line_no, fields FROM call_records"

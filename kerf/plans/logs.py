@@ -38,7 +38,7 @@ WHERE rate_text RLIKE '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'
   AND try_cast(rate_text AS DOUBLE) < double('Infinity')
 """
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# Expected-result SQL (DuckDB dialect, tables as views under their names) for the
 # jobs whose answer plain SQL can state exactly.
 
 # One row per distinct (path, line_no), day and text unchanged.

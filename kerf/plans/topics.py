@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerf.operators import messages as M
 from kerf.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect) for the record-level jobs.
+# Expected-result SQL (DuckDB dialect) for the record-level jobs.
 
 # One row per distinct (topic, partition, offset); copies are identical.
 DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM topic_messages"

@@ -230,3 +230,14 @@ def test_envelope_message_layouts_and_names(spark, odd):
     assert {r.layout: r.n_records for r in topics.topic_layout_profile(spark, odd).collect()} == dict(layouts)
     got = {(r.source, r.name): (r.n_records, r.first_pos) for r in topics.topic_discover_columns(spark, odd).collect()}
     assert got == {k: (names[k], first[k]) for k in names}
+
+
+def test_write_documents_typed_and_lines(spark, scratch):
+    from kerf.sinks.documents import write_documents
+    docs = spark.createDataFrame([('{"test":1}',), ('{"test":2,"x":"a"}',)], "doc string")
+    write_documents(docs, f"{scratch}/typed", fmt="parquet", schema="test int, x string")
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/typed").collect()) == [(1, None), (2, "a")]
+    write_documents(docs, f"{scratch}/lines")
+    assert sorted(json.loads(r.value)["test"] for r in spark.read.text(f"{scratch}/lines").collect()) == [1, 2]
+    with pytest.raises(ValueError):
+        write_documents(docs, f"{scratch}/x", fmt="parquet")
