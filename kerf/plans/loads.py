@@ -75,6 +75,26 @@ def logs_to_table(spark: SparkSession, tables: str, start=None, end=None,
     return spark.table(result.table)
 
 
+def logs_to_table_from_files(spark: SparkSession, root: str, start=None, end=None, table: str | None = None,
+                             out_dir: str | None = None, name_glob: str = "cutparam-*.log",
+                             envelope_names: Sequence[str] | None = None,
+                             item_names: Sequence[str] | None = None) -> DataFrame:
+    """Batch load straight from landed log files under ``root/dt=YYYY-MM-DD/``.
+
+    Only the ``dt`` folders inside [start, end] are listed and read; lines
+    are numbered per file as they are read.  Column names default to the
+    cut-parameter envelope and item fields.  Returns the saved table.
+    """
+    from kerf.operators.flat import CUTPARAM_ENVELOPE, CUTPARAM_ITEM
+    from kerf.sources.logs import read_log_lines
+
+    lines = read_log_lines(spark, root, start, end, name_glob)
+    name = table or f"cutparam_{uuid.uuid4().hex[:12]}"
+    result = load_logs(lines, envelope_names or CUTPARAM_ENVELOPE, item_names or CUTPARAM_ITEM, name,
+                       out_dir or new_location(spark, "load"))
+    return spark.table(result.table)
+
+
 # ------------------------------------------------------------ incremental
 
 
