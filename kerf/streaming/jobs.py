@@ -29,8 +29,9 @@ from kerf.functions.envelope import ARRAY_KEY
 from kerf.functions.text import numeric_text_above, utf8_text
 from kerf.operators import messages as M
 from kerf.operators.documents import without_member
-from kerf.streaming.sinks import (JsonLinesRowWriter, await_with_reports, batch_folder, latest_by_key,
-                                  read_batches, start_append, to_row_writer, write_batch)
+from kerf.streaming.sinks import (JsonLinesRowWriter, ProgressCounter, await_with_reports, batch_folder,
+                                  latest_by_key, observe_rows, read_batches, start_append, to_row_writer,
+                                  write_batch)
 
 def decoded(records: DataFrame, with_key: bool = True) -> DataFrame:
     """Record identity, timestamp, and key/value decoded as UTF-8 text."""
@@ -44,19 +45,24 @@ def decoded(records: DataFrame, with_key: bool = True) -> DataFrame:
 # ------------------------------------------------------------ append & show
 
 
-def append_messages_to_files(records: DataFrame, folder: str, checkpoint: str,
-                             runs: int = 1) -> DataFrame:
+def append_messages_to_files(records: DataFrame, folder: str, checkpoint: str, runs: int = 1,
+                             report_every_s: float = 60.0, report: Callable[[str], None] = print,
+                             counter: ProgressCounter | None = None) -> DataFrame:
     """Append decoded records to Parquet files (exactly once), then read back.
 
-    ``runs`` > 1 restarts the query from the same checkpoint, which must and
-    does add no rows.
+    A running count of appended rows is reported every ``report_every_s``
+    seconds from committed batches.  ``runs`` > 1 restarts the query from
+    the same checkpoint, which must and does add no rows.
     """
     spark = records.sparkSession
-    for _ in range(runs):
-        q = start_append(decoded(records), folder, checkpoint)
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+    counter = counter or ProgressCounter("appended")
+    spark.streams.addListener(counter)
+    try:
+        for _ in range(runs):
+            q = start_append(observe_rows(decoded(records), counter.name), folder, checkpoint)
+            await_with_reports(q, report_every_s, lambda: report(f"appended rows: {counter.totals.get('rows', 0)}"))
+    finally:
+        spark.streams.removeListener(counter)
     return spark.read.parquet(folder).select("topic", "partition", "offset", "timestamp", "key", "value")
 
 

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 BATCH_COL = "batch_id"
 
@@ -89,6 +89,45 @@ def latest_by_key(df: DataFrame, key: list[str], order: str = BATCH_COL) -> Data
     return df.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
 
 
+class ProgressCounter(StreamingQueryListener):
+    """Running totals of an observed metric over committed micro-batches.
+
+    Attach the metric with :func:`observe_rows`; progress events are posted
+    only after a batch commits, and each (query, batch) is counted once, so a
+    retried batch is not counted twice.  Totals are a few numbers on the
+    driver.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+        self.totals: dict[str, int] = {}
+        self._seen: set[tuple[str, int]] = set()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        p = event.progress
+        metrics = p.observedMetrics.get(self.name)
+        key = (str(p.id), p.batchId)
+        if metrics is None or key in self._seen:
+            return
+        self._seen.add(key)
+        for k, v in metrics.asDict().items():
+            self.totals[k] = self.totals.get(k, 0) + int(v or 0)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
+
+
+def observe_rows(df: DataFrame, name: str) -> DataFrame:
+    """Attach a per-batch row count, named ``name``, to a streaming DataFrame."""
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
 def await_with_reports(query: StreamingQuery, every_s: float, report: Callable[[], None],
                        timeout_s: float | None = None) -> None:
     """Block until ``query`` ends, calling ``report`` every ``every_s`` seconds."""

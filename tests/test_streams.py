@@ -129,3 +129,27 @@ def test_console_and_row_sink(spark, landing, scratch):
     rows = J.custom_row_sink(recs, f"{scratch}/rows", f"{scratch}/ck2", writer=JsonLinesRowWriter(f"{scratch}/rows"))
     assert rows.count() == sum(len(f) for f in FILES)
     assert rows.where(F.col("key").isNull()).count() == 2
+
+
+def test_running_count_from_committed_batches(spark, landing, scratch):
+    import time
+    from kerf.streaming.sinks import ProgressCounter
+    recs = read_record_files(spark, landing)
+    counter = ProgressCounter("appended-test")
+    messages = []
+    J.append_messages_to_files(recs, f"{scratch}/out", f"{scratch}/ck", runs=2, report_every_s=0.5,
+                               report=messages.append, counter=counter)
+    deadline = time.monotonic() + 30
+    while counter.totals.get("rows", 0) < sum(len(f) for f in FILES) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert counter.totals["rows"] == sum(len(f) for f in FILES)
+    assert messages
+
+
+def test_console_sink_prints_every_batch(spark, landing, scratch):
+    from kerf.streaming.sinks import to_console
+    q = to_console(J.decoded(spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)),
+                   checkpoint=f"{scratch}/ck", available_now=True)
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sum(p["numInputRows"] for p in q.recentProgress) == sum(len(f) for f in FILES)
