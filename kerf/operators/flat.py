@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerf.functions.envelope import ARRAY_KEY, flatten_declared_fields
 from kerf.functions.text import numeric_text_above
 from kerf.operators.envelopes import discover_columns, good_lines
-from kerf.operators.lines import LINE_KEY, dedupe_lines
+from kerf.operators.lines import dedupe_lines
 
 # Names of the cut-parameter envelope and item fields, in table order.
 CUTPARAM_ENVELOPE = ["MachineID", "CutID", "StartTime", "EndTime", "Status", "Operator"]
