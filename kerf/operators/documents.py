@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LENIENT = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true"}
+# Hand-typed names are allowed; anything else must be plain JSON (no NaN or
+# Infinity, no leading zeros, no unescaped control characters).
+LENIENT = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true",
+           "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
 VARIANT_MAP = T.MapType(T.StringType(), T.VariantType())
 
 # JSON rendering of an ingest time, as an extended-JSON date in UTC.

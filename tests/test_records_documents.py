@@ -63,6 +63,7 @@ BODIES = [
     (4, '{"log_time":"old","x":{"log_time":5}}'), (5, "{}"), (6, "[1]"), (7, "nope"), (8, None),
     (9, ""), (10, "{'single': 1}"), (11, '{"a":1,"a":2}'), (12, '{"a":{"b":1,"b":2}}'),
     (13, '{"a":1} extra'), (14, '{"t":"caf\\u00e9","u":"☕"}'), (15, '{"big":123456789012345678901}'),
+    (16, '{"x":NaN}'), (17, '{"x":-Infinity}'), (18, '{"x":012}'), (19, ' {a: [1, {b: "c"}]} '),
 ]
 
 
