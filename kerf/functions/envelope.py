@@ -88,8 +88,9 @@ def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = AR
     * ``header_keys`` / ``trailer_keys`` -- envelope names before / after
       the array (all names are header names when the array is missing or
       null);
-    * ``layout`` -- ``header``, ``trailer``, ``both``, ``none`` (no name
-      besides the array) or ``bad``; null for blank text.
+    * ``layout`` -- ``header``, ``trailer``, ``both``, ``none`` (the array
+      key is the only name) or ``bad``; null for blank text.  A line with
+      no array key at all (``{}`` included) is ``header``.
     """
     v = F.col(value_col)
     item_schema = T.StructType([T.StructField(array_key, T.ArrayType(TEXT_MAP))])
@@ -133,7 +134,7 @@ def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = AR
     layout = (
         F.when(blank, F.lit(None).cast("string"))
         .when(~good, "bad")
-        .when(n_other == 0, "none")
+        .when(has_arr & (n_other == 0), "none")
         .when(~real_arr | (after == 0), "header")
         .when(pos == 0, "trailer")
         .otherwise("both")

@@ -117,7 +117,7 @@ def parse_line(value: str, key: str = "RowsData"):
         header, trailer = keys[:pos], keys[pos + 1:]
     else:
         header, trailer = [k for k, _ in env], []
-    if not env:
+    if not env and key in top:
         layout = "none"
     elif not has_real or not trailer:
         layout = "header"

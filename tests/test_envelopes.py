@@ -48,6 +48,8 @@ CASES = [
     ('"text"', "bad", "bad"),
     ("null", "bad", "bad"),
     ("junk", "bad", "bad"),
+    ("{}", "good", "header"),
+    ('{"RowsData":null}', "good", "none"),
     ('{"m":NaN}', "bad", "bad"),
     ("", "blank", None),
     ("   \t ", "blank", None),
