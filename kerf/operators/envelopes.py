@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerf.functions.envelope import ARRAY_KEY, parse_envelopes
-from kerf.operators.lines import LINE_KEY, dedupe_lines
+from kerf.operators.lines import LINE_KEY, dedupe_lines, number_rows
 
 VARIANT_MAP = T.MapType(T.StringType(), T.VariantType())
 
@@ -268,14 +268,12 @@ def order_columns(pos: DataFrame) -> DataFrame:
     env_names = agg.where(F.col("source") == "envelope").select(F.col("name").alias("_env_name"))
     ranked = agg.join(env_names,
                       (F.col("source") == "item") & (F.col("name") == F.col("_env_name")), "left")
-    # One row per distinct name: the ordering window is over a handful of
-    # rows (the width of the flat table), not over the data.
-    w = Window.orderBy(env_rank, sec_rank, sec_pos, "name")
-    return ranked.select(
-        F.row_number().over(w).cast("int").alias("col_no"),
+    keyed = ranked.select(
+        env_rank.alias("_r1"), sec_rank.alias("_r2"), sec_pos.alias("_r3"), "name", "source",
         F.when(F.col("_env_name").isNotNull(), F.concat(F.lit("item_"), F.col("name")))
-        .otherwise(F.col("name")).alias("column_name"),
-        "source", "name")
+        .otherwise(F.col("name")).alias("column_name"))
+    numbered = number_rows(keyed, ["_r1", "_r2", "_r3", "name"], "_pos")
+    return numbered.select((F.col("_pos") + 1).cast("int").alias("col_no"), "column_name", "source", "name")
 
 
 def bad_lines_by_reason(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerf.functions.envelope import ARRAY_KEY, flatten_declared_fields
 from kerf.functions.text import numeric_text_above
 from kerf.operators.envelopes import discover_columns, good_lines
-from kerf.operators.lines import dedupe_lines
+from kerf.operators.lines import dedupe_lines, number_rows
 
 # Names of the cut-parameter envelope and item fields, in table order.
 CUTPARAM_ENVELOPE = ["MachineID", "CutID", "StartTime", "EndTime", "Status", "Operator"]
@@ -117,40 +117,14 @@ def first_rows(flat: DataFrame, n: int = 20, order: Sequence[str] = SOURCE_ORDER
     ``n`` rows per task), never a full sort.
     """
     top = flat.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
-    return top.select((F.row_number().over(w) - 1).cast("bigint").alias("row_pos"), *flat.columns)
+    rest = [c for c in flat.columns if c not in order]
+    # At most n rows: sorting them as one array is bounded by the limit.
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct(*order, *rest))).alias("_rows"))
+    return ranked.select(F.posexplode("_rows").alias("row_pos", "_r")).select(
+        F.col("row_pos").cast("bigint").alias("row_pos"), *[F.col("_r")[c].alias(c) for c in flat.columns])
 
 
 def in_source_order(flat: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """All rows with ``row_pos``, their 0-based position in source order.
-
-    Range-partitions on the sort key (a hot file is split across tasks),
-    sorts inside each range, and checkpoints the ranges to the shared folder
-    so row ids are fixed.  Per-range counts -- one row per partition, a
-    proven small bound -- give each range's first position, broadcast back.
-    """
-    from kerf.session import shared_dir
-
-    spark = flat.sparkSession
-    shared_dir(spark)
-    ranged = (flat.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).orderBy("_pid").collect()
-    offsets, total = [], 0
-    for r in counts:
-        offsets.append((r["_pid"], total))
-        total += r["_n"]
-    off = spark.createDataFrame(offsets, "_pid int, _off bigint")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (ranged.join(F.broadcast(off), "_pid")
-            .select((F.col("_off") + local).alias("row_pos"), *flat.columns))
-
-
-def machine_daily_items(flat: DataFrame, column: str = "CompleteRate", threshold: float = 20) -> DataFrame:
-    """Per machine and day: items and items whose ``column`` exceeds the
-    threshold (partial aggregate, so a busy machine is combined map-side)."""
-    hit = numeric_text_above(F.col(column), threshold)
-    return flat.groupBy("MachineID", "dt").agg(
-        F.count(F.lit(1)).alias("n_items"), F.count(F.when(hit, 1)).alias("n_above"))
+    """All rows with ``row_pos``, their 0-based position in source order
+    (see :func:`kerf.operators.lines.number_rows`)."""
+    return number_rows(flat, list(order), "row_pos")

@@ -92,3 +92,32 @@ def number_file_lines(text: DataFrame) -> DataFrame:
     return (t.join(starts, ["path", "_chunk"])
             .withColumn("line_no", (F.col("_start") + F.col("_id") - F.col("_first") + 1).cast("bigint"))
             .drop("_chunk", "_id", "_first", "_start"))
+
+
+def number_rows(df: DataFrame, order: list, name: str = "row_pos") -> DataFrame:
+    """Add ``name``, each row's 0-based position in ``order`` (a unique key).
+
+    A global ``row_number()`` would sort everything in one task.  Instead the
+    rows are range-partitioned on the key (a hot file or value is split
+    across tasks), sorted inside each range, and checkpointed to the shared
+    folder so row ids stay fixed if a task is retried.  Per-range counts --
+    one row per partition, a proven small bound -- give each range's first
+    position, which is broadcast back.
+    """
+    from kerf.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    cols = df.columns
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).orderBy("_pid").collect()
+    offsets, total = [], 0
+    for r in counts:
+        offsets.append((r["_pid"], total))
+        total += r["_n"]
+    off = spark.createDataFrame(offsets, "_pid int, _off bigint")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return ranged.join(F.broadcast(off), "_pid").select((F.col("_off") + local).alias(name), *cols)
