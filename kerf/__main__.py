@@ -3,7 +3,8 @@
 Commands:
 
 * ``console``   -- stream broker records and print each micro-batch's values
-  (optionally keys) as text; replays from the earliest record by default.
+  as text, replaying from the earliest record; with ``--with-key``, keys and
+  values of records arriving after the start.
 * ``documents`` -- stream telemetry records into the document store with a
   running message count.
 * ``load-logs`` -- flatten landed log files of a day range into a managed
@@ -33,7 +34,8 @@ def _records(spark: SparkSession, args) -> DataFrame:
 def _stream_args(p: argparse.ArgumentParser, starting: str) -> None:
     p.add_argument("--servers", help="comma-separated broker list")
     p.add_argument("--topic", help="topic (or comma-separated topics) to subscribe to")
-    p.add_argument("--starting", default=starting, choices=[topics.EARLIEST, topics.LATEST])
+    p.add_argument("--starting", default=starting, choices=[topics.EARLIEST, topics.LATEST],
+                   help="first run's start position (a restart resumes from the checkpoint)")
     p.add_argument("--files", help="folder of record files instead of a broker")
     p.add_argument("--files-per-batch", type=int, default=1)
     p.add_argument("--checkpoint", required=True)
@@ -45,7 +47,7 @@ def parser() -> argparse.ArgumentParser:
     sub = top.add_subparsers(dest="command", required=True)
 
     c = sub.add_parser("console", help="print every micro-batch of decoded records")
-    _stream_args(c, topics.EARLIEST)
+    _stream_args(c, None)
     c.add_argument("--with-key", action="store_true")
     c.add_argument("--rows", type=int, default=20)
     c.add_argument("--interval", default=None, help="processing-time trigger, e.g. '5 seconds'")
@@ -72,6 +74,10 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"kerf-{args.command}").getOrCreate()
+    if args.command == "console" and args.starting is None:
+        # The value replay starts from the earliest record; the key-and-value
+        # view shows only records that arrive after it starts.
+        args.starting = topics.LATEST if args.with_key else topics.EARLIEST
     if args.command == "console":
         cols = ("topic", "partition", "offset", "key", "value") if args.with_key else (
             "topic", "partition", "offset", "value")

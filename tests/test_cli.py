@@ -9,7 +9,9 @@ from kerf.streaming.topics import RECORD_SCHEMA
 
 def test_parser_defaults():
     args = parser().parse_args(["console", "--servers", "b:9092", "--topic", "t", "--checkpoint", "c"])
-    assert args.starting == "earliest" and not args.once
+    assert args.starting is None and not args.once
+    args = parser().parse_args(["documents", "--files", "f", "--checkpoint", "c", "--folder", "d"])
+    assert args.starting == "earliest"
 
 
 def test_console_and_documents_commands(spark, scratch, capsys):
