@@ -31,7 +31,7 @@ def _records(spark: SparkSession, args) -> DataFrame:
     return topics.read_topic(spark, args.servers, args.topic, starting=args.starting)
 
 
-def _stream_args(p: argparse.ArgumentParser, starting: str) -> None:
+def _stream_args(p: argparse.ArgumentParser, starting: str | None) -> None:
     p.add_argument("--servers", help="comma-separated broker list")
     p.add_argument("--topic", help="topic (or comma-separated topics) to subscribe to")
     p.add_argument("--starting", default=starting, choices=[topics.EARLIEST, topics.LATEST],

@@ -251,12 +251,19 @@ def discover_columns(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     Minimum positions do not change when a line repeats, so no line dedupe
     (and no shuffle of line text) is needed; the aggregate is tiny.
     """
-    p = parse_envelopes(lines, array_key=array_key).where(F.col("good"))
-    return order_columns(name_positions(p, array_key))
+    keyed = column_order_keys(name_positions(parse_envelopes(lines, array_key=array_key).where(F.col("good")),
+                                             array_key))
+    numbered = number_rows(keyed, list(COLUMN_ORDER), "_pos")
+    return numbered.select((F.col("_pos") + 1).cast("int").alias("col_no"), "column_name", "source", "name")
+
 
+# Sort key of discovered names: envelope before item, header before trailer,
+# smallest position in the section, then the name itself.
+COLUMN_ORDER = ("_r1", "_r2", "_r3", "name")
 
-def order_columns(pos: DataFrame) -> DataFrame:
-    """Number discovered names; see :func:`discover_columns`."""
+
+def column_order_keys(pos: DataFrame) -> DataFrame:
+    """One row per (source, name) with its sort key and column name."""
     agg = pos.groupBy("source", "name").agg(
         F.max(F.when(F.col("section") == "header", 1).otherwise(0)).alias("_in_header"),
         F.min(F.when(F.col("section").isin("header", "item"), F.col("pos"))).alias("_hpos"),
@@ -266,14 +273,11 @@ def order_columns(pos: DataFrame) -> DataFrame:
     sec_rank = F.when(F.col("source") == "item", 0).when(F.col("_in_header") == 1, 0).otherwise(1)
     sec_pos = F.when(sec_rank == 0, F.col("_hpos")).otherwise(F.col("_tpos"))
     env_names = agg.where(F.col("source") == "envelope").select(F.col("name").alias("_env_name"))
-    ranked = agg.join(env_names,
-                      (F.col("source") == "item") & (F.col("name") == F.col("_env_name")), "left")
-    keyed = ranked.select(
+    ranked = agg.join(env_names, (F.col("source") == "item") & (F.col("name") == F.col("_env_name")), "left")
+    return ranked.select(
         env_rank.alias("_r1"), sec_rank.alias("_r2"), sec_pos.alias("_r3"), "name", "source",
         F.when(F.col("_env_name").isNotNull(), F.concat(F.lit("item_"), F.col("name")))
         .otherwise(F.col("name")).alias("column_name"))
-    numbered = number_rows(keyed, ["_r1", "_r2", "_r3", "name"], "_pos")
-    return numbered.select((F.col("_pos") + 1).cast("int").alias("col_no"), "column_name", "source", "name")
 
 
 def bad_lines_by_reason(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:

@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerf.functions.envelope import ARRAY_KEY, flatten_declared_fields
+from kerf.functions.envelope import ARRAY_KEY, flatten_declared_fields, parse_envelopes
 from kerf.functions.text import numeric_text_above
-from kerf.operators.envelopes import discover_columns, good_lines
+from kerf.operators.envelopes import COLUMN_ORDER, column_order_keys, good_lines, name_positions
 from kerf.operators.lines import dedupe_lines, number_rows
 
 # Names of the cut-parameter envelope and item fields, in table order.
@@ -65,9 +65,15 @@ def flatten_discovered(lines: DataFrame, array_key: str = ARRAY_KEY,
     ``max_columns``.  The second pass binds values by exact name; an item
     name that clashes with an envelope name is ``item_<name>``.
     """
-    names = discover_columns(lines, array_key).orderBy("col_no").limit(max_columns + 1).collect()
+    good = parse_envelopes(lines, array_key=array_key).where(F.col("good"))
+    keyed = column_order_keys(name_positions(good, array_key))
+    # The names become table columns, so they reach the driver anyway; the
+    # list is refused beyond max_columns before it is sorted there.
+    names = keyed.limit(max_columns + 1).collect()
     if len(names) > max_columns:
         raise ValueError(f"more than {max_columns} distinct field names; declare the columns instead")
+    # Same order as Spark's ascending sort: nulls first, names by code point.
+    names.sort(key=lambda r: tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in COLUMN_ORDER))
     g = good_lines(lines, array_key)
     rows = g.select("path", "line_no", "envelope", F.posexplode("items").alias("item_pos", "_it"))
     cols = []
