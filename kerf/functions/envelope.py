@@ -43,6 +43,8 @@ from kerf.functions.text import is_blank
 ARRAY_KEY = "RowsData"
 
 TEXT_MAP = T.MapType(T.StringType(), T.StringType())
+# Values kept with their JSON types (numbers, booleans, nesting).
+TYPED_MAP = T.MapType(T.StringType(), T.VariantType())
 
 # Columns added by ``parse_envelopes``.
 PARSED_COLUMNS = (
@@ -71,7 +73,8 @@ def _dup_names(names: Column) -> Column:
     return F.size(names) != F.size(F.array_distinct(names))
 
 
-def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KEY) -> DataFrame:
+def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KEY,
+                    typed: bool = False) -> DataFrame:
     """Add the parsed form of an envelope text column to every row.
 
     Added columns (null where not applicable):
@@ -91,13 +94,17 @@ def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = AR
     * ``layout`` -- ``header``, ``trailer``, ``both``, ``none`` (the array
       key is the only name) or ``bad``; null for blank text.  A line with
       no array key at all (``{}`` included) is ``header``.
+
+    With ``typed`` the maps hold ``variant`` values that keep their JSON
+    types instead of value text.
     """
     v = F.col(value_col)
-    item_schema = T.StructType([T.StructField(array_key, T.ArrayType(TEXT_MAP))])
+    value_map = TYPED_MAP if typed else TEXT_MAP
+    item_schema = T.StructType([T.StructField(array_key, T.ArrayType(value_map))])
     staged = df.select(
         "*",
         F.inline(F.array(F.struct(
-            F.from_json(v, TEXT_MAP).alias("_top"),
+            F.from_json(v, value_map).alias("_top"),
             F.from_json(v, item_schema).getField(array_key).alias("_arr"),
             strict_gate(v).alias("_chk"),
         ))),
@@ -107,7 +114,12 @@ def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = AR
     keys = F.map_keys(top)
     single = _single_object(chk, v) & top.isNotNull()
     has_arr = F.coalesce(F.array_contains(keys, array_key), F.lit(False))
-    arr_null = has_arr & F.try_element_at(top, F.lit(array_key)).isNull()
+    arr_value = F.try_element_at(top, F.lit(array_key))
+    if typed:
+        # A JSON null is a variant null inside a variant-valued map.
+        arr_null = has_arr & (arr_value.isNull() | F.coalesce(F.is_variant_null(arr_value), F.lit(False)))
+    else:
+        arr_null = has_arr & arr_value.isNull()
     real_arr = has_arr & ~arr_null
     arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
     good = ~blank & single & (~real_arr | arr_ok)
@@ -139,7 +151,7 @@ def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = AR
         .when(pos == 0, "trailer")
         .otherwise("both")
     )
-    items = F.coalesce(arr, F.array().cast(T.ArrayType(TEXT_MAP)))
+    items = F.coalesce(arr, F.array().cast(T.ArrayType(value_map)))
     out = staged.select(
         *[F.col(c) for c in df.columns],
         blank.alias("blank"),

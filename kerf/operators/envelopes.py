@@ -15,14 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kerf.functions.envelope import ARRAY_KEY, parse_envelopes
 from kerf.operators.lines import LINE_KEY, dedupe_lines, number_rows
 
-VARIANT_MAP = T.MapType(T.StringType(), T.VariantType())
-
-
 def parsed_lines(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Distinct lines with their parsed envelope (blank lines dropped)."""
     return parse_envelopes(dedupe_lines(lines), array_key=array_key).where(~F.col("blank"))
@@ -109,19 +105,12 @@ def envelope_segments(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame
     absent), then one object per item.  Values keep their JSON types; names
     keep their written order.
     """
-    g = good_lines(lines, array_key)
-    item_schema = T.StructType([T.StructField(array_key, T.ArrayType(VARIANT_MAP))])
-    typed = g.select(
-        "path", "line_no", "header_keys", "trailer_keys",
-        F.inline(F.array(F.struct(
-            F.from_json("value", VARIANT_MAP).alias("_top"),
-            F.from_json("value", item_schema).getField(array_key).alias("_arr"))))
-    )
-    header = F.to_json(F.map_filter("_top", lambda k, _: F.array_contains("header_keys", k)))
-    trailer = F.to_json(F.map_filter("_top", lambda k, _: F.array_contains("trailer_keys", k)))
-    items = F.transform(F.coalesce("_arr", F.array().cast(T.ArrayType(VARIANT_MAP))), lambda m: F.to_json(m))
-    return typed.select("path", "line_no", F.posexplode(F.concat(F.array(header, trailer), items))
-                        .alias("seg_pos", "seg")).select(
+    g = parse_envelopes(dedupe_lines(lines), array_key=array_key, typed=True).where(F.col("good"))
+    header = F.to_json(F.map_filter("envelope", lambda k, _: F.array_contains("header_keys", k)))
+    trailer = F.to_json(F.map_filter("envelope", lambda k, _: F.array_contains("trailer_keys", k)))
+    items = F.transform("items", lambda m: F.to_json(m))
+    return g.select("path", "line_no", F.posexplode(F.concat(F.array(header, trailer), items))
+                    .alias("seg_pos", "seg")).select(
         "path", "line_no", F.col("seg_pos").cast("int").alias("seg_pos"), "seg")
 
 
@@ -263,21 +252,32 @@ COLUMN_ORDER = ("_r1", "_r2", "_r3", "name")
 
 
 def column_order_keys(pos: DataFrame) -> DataFrame:
-    """One row per (source, name) with its sort key and column name."""
-    agg = pos.groupBy("source", "name").agg(
-        F.max(F.when(F.col("section") == "header", 1).otherwise(0)).alias("_in_header"),
-        F.min(F.when(F.col("section").isin("header", "item"), F.col("pos"))).alias("_hpos"),
-        F.min(F.when(F.col("section") == "trailer", F.col("pos"))).alias("_tpos"),
+    """One row per (source, name) with its sort key and column name.
+
+    A single partial aggregate per name covers both sources, so the clash
+    test (an item name that is also an envelope name) needs no join.
+    """
+    sec, src, p = F.col("section"), F.col("source"), F.col("pos")
+    agg = pos.groupBy("name").agg(
+        F.max((src == "envelope").cast("int")).alias("_env"),
+        F.max((src == "item").cast("int")).alias("_item"),
+        F.max((sec == "header").cast("int")).alias("_hdr"),
+        F.min(F.when(sec == "header", p)).alias("_hpos"),
+        F.min(F.when(sec == "trailer", p)).alias("_tpos"),
+        F.min(F.when(sec == "item", p)).alias("_ipos"),
     )
-    env_rank = F.when(F.col("source") == "envelope", 0).otherwise(1)
-    sec_rank = F.when(F.col("source") == "item", 0).when(F.col("_in_header") == 1, 0).otherwise(1)
-    sec_pos = F.when(sec_rank == 0, F.col("_hpos")).otherwise(F.col("_tpos"))
-    env_names = agg.where(F.col("source") == "envelope").select(F.col("name").alias("_env_name"))
-    ranked = agg.join(env_names, (F.col("source") == "item") & (F.col("name") == F.col("_env_name")), "left")
-    return ranked.select(
-        env_rank.alias("_r1"), sec_rank.alias("_r2"), sec_pos.alias("_r3"), "name", "source",
-        F.when(F.col("_env_name").isNotNull(), F.concat(F.lit("item_"), F.col("name")))
-        .otherwise(F.col("name")).alias("column_name"))
+    env_row = F.struct(
+        F.lit(0).alias("_r1"), F.when(F.col("_hdr") == 1, 0).otherwise(1).alias("_r2"),
+        F.when(F.col("_hdr") == 1, F.col("_hpos")).otherwise(F.col("_tpos")).alias("_r3"),
+        F.lit("envelope").alias("source"), F.col("name").alias("column_name"))
+    item_row = F.struct(
+        F.lit(1).alias("_r1"), F.lit(0).alias("_r2"), F.col("_ipos").alias("_r3"),
+        F.lit("item").alias("source"),
+        F.when(F.col("_env") == 1, F.concat(F.lit("item_"), F.col("name"))).otherwise(F.col("name"))
+        .alias("column_name"))
+    rows = F.filter(F.array(F.when(F.col("_env") == 1, env_row), F.when(F.col("_item") == 1, item_row)),
+                    lambda r: r.isNotNull())
+    return agg.select("name", F.inline(rows)).select("_r1", "_r2", "_r3", "name", "source", "column_name")
 
 
 def bad_lines_by_reason(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:

@@ -161,3 +161,20 @@ def test_segments_keep_types_and_order(spark):
     assert list(json.loads(rows[0].seg)) == ["MachineID", "n"]
     assert json.loads(rows[1].seg) == {"CutID": "C3"}
     assert list(json.loads(rows[2].seg)) == ["b", "a"] and json.loads(rows[2].seg) == {"b": True, "a": 2}
+
+
+def test_typed_parse_classifies_like_text_parse(spark, odd):
+    cases = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(CASES)], "i int, value string")
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet").select(F.col("line_no").alias("i"), "value")
+    for df in (cases, lines):
+        cols = ["i", "value", "blank", "good", "layout", "keys", "header_keys", "trailer_keys", "n_items"]
+        text = sorted(tuple(r) for r in parse_envelopes(df).select(*cols).collect())
+        typed = sorted(tuple(r) for r in parse_envelopes(df, typed=True).select(*cols).collect())
+        assert text == typed
+
+
+def test_segments_of_null_array_line(spark):
+    v = '{"MachineID":"M1","RowsData":null,"Status":"OK"}'
+    df = spark.createDataFrame([("p", 1, v)], "path string, line_no long, value string")
+    rows = E.envelope_segments(df).orderBy("seg_pos").collect()
+    assert [json.loads(r.seg) for r in rows] == [{"MachineID": "M1", "Status": "OK"}, {}]
