@@ -176,15 +176,18 @@ def flatten_declared_fields(
     value_col: str = "value",
     array_key: str = ARRAY_KEY,
     keep: Sequence[str] = (),
+    item_aliases: Sequence[str] | None = None,
 ) -> DataFrame:
     """Flatten good envelopes straight into one row per item, by name.
 
     The fast path for a declared column list: one struct parse reads only
     the declared names and the strictness gate decides which lines are
     good.  Envelope names are read from the top level, item names from the
-    items; a name absent from its section is null.  Returns ``keep`` columns, ``item_pos`` (0-based), then
-    the envelope and item names.  Lines that are blank or bad give no rows;
-    lines with an empty, missing or null array give none either.
+    items; a name absent from its section is null.  Returns ``keep``
+    columns, ``item_pos`` (0-based), then the envelope and item names (item
+    columns take the names in ``item_aliases`` when given, for item names
+    that also occur in the envelope).  Lines that are blank or bad give no
+    rows; lines with an empty, missing or null array give none either.
     """
     v = F.col(value_col)
     item_struct = T.StructType([T.StructField(n, T.StringType()) for n in item_names])
@@ -218,5 +221,5 @@ def flatten_declared_fields(
         *keep,
         F.col("item_pos").cast("int").alias("item_pos"),
         *[F.col("_e_" + str(i)).alias(n) for i, n in enumerate(envelope_names)],
-        *[F.col("_item").getField(n).alias(n) for n in item_names],
+        *[F.col("_item").getField(n).alias(a) for n, a in zip(item_names, item_aliases or item_names)],
     )

@@ -60,10 +60,11 @@ def flatten_discovered(lines: DataFrame, array_key: str = ARRAY_KEY,
                        max_columns: int = MAX_DISCOVERED_COLUMNS) -> DataFrame:
     """Flatten into one column per name discovered anywhere in the data.
 
-    A first pass derives the ordered names (:func:`discover_columns`); only
-    that name list reaches the driver, and it is refused beyond
-    ``max_columns``.  The second pass binds values by exact name; an item
-    name that clashes with an envelope name is ``item_<name>``.
+    A first pass derives the ordered names (as :func:`discover_columns`);
+    only that name list reaches the driver, and it is refused beyond
+    ``max_columns``.  The second pass reads exactly those names with the
+    declared-field parse; an item name that clashes with an envelope name
+    is ``item_<name>``.
     """
     good = parse_envelopes(lines, array_key=array_key).where(F.col("good"))
     keyed = column_order_keys(name_positions(good, array_key))
@@ -74,13 +75,11 @@ def flatten_discovered(lines: DataFrame, array_key: str = ARRAY_KEY,
         raise ValueError(f"more than {max_columns} distinct field names; declare the columns instead")
     # Same order as Spark's ascending sort: nulls first, names by code point.
     names.sort(key=lambda r: tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in COLUMN_ORDER))
-    g = good_lines(lines, array_key)
-    rows = g.select("path", "line_no", "envelope", F.posexplode("items").alias("item_pos", "_it"))
-    cols = []
-    for r in names:
-        src = "envelope" if r["source"] == "envelope" else "_it"
-        cols.append(F.try_element_at(src, F.lit(r["name"])).alias(r["column_name"]))
-    return rows.select("path", "line_no", F.col("item_pos").cast("int").alias("item_pos"), *cols)
+    env = [r["name"] for r in names if r["source"] == "envelope"]
+    items = [r for r in names if r["source"] == "item"]
+    # With the names known, the declared-field fast path reads them.
+    return flatten_declared_fields(dedupe_lines(lines), env, [r["name"] for r in items], array_key=array_key,
+                                   keep=["path", "line_no"], item_aliases=[r["column_name"] for r in items])
 
 
 def where_above(flat: DataFrame, column: str, threshold: float) -> DataFrame:
