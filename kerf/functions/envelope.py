@@ -223,3 +223,33 @@ def flatten_declared_fields(
         *[F.col("_e_" + str(i)).alias(n) for i, n in enumerate(envelope_names)],
         *[F.col("_item").getField(n).alias(a) for n, a in zip(item_names, item_aliases or item_names)],
     )
+
+
+def declared_envelopes(
+    df: DataFrame,
+    envelope_names: Sequence[str],
+    value_col: str = "value",
+    array_key: str = ARRAY_KEY,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Declared envelope fields of every good line, one row per line.
+
+    One struct parse reads the declared names and the item array (items as
+    empty structs: only their being objects is checked), and the strictness
+    gate decides goodness; a missing or null array is good.  Returns
+    ``keep`` columns then the names (null when absent).
+    """
+    v = F.col(value_col)
+    schema = T.StructType(
+        [T.StructField(n, T.StringType()) for n in envelope_names]
+        + [T.StructField(array_key, T.ArrayType(T.StructType([])))]
+    )
+    staged = df.select(*keep, v.alias("_v"), F.inline(F.array(F.struct(
+        F.from_json(v, schema).alias("_env"), strict_gate(v).alias("_chk")))))
+    env, chk = F.col("_env"), F.col("_chk")
+    arr = env.getField(array_key)
+    rows_v = F.try_variant_get(chk, "$[0]['" + array_key.replace("'", "\\'") + "']", "variant")
+    no_array = rows_v.isNull() | F.coalesce(F.is_variant_null(rows_v), F.lit(False))
+    arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
+    good = _single_object(chk, F.col("_v")) & env.isNotNull() & (no_array | arr_ok)
+    return staged.where(good).select(*keep, *[env.getField(n).alias(n) for n in envelope_names])

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerf.functions.envelope import ARRAY_KEY, parse_envelopes
+from kerf.functions.envelope import ARRAY_KEY, declared_envelopes, flatten_declared_fields, parse_envelopes
 from kerf.operators.lines import LINE_KEY, dedupe_lines, number_rows
 
 def parsed_lines(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
@@ -126,12 +126,12 @@ def join_envelopes_items(envelopes: DataFrame, items: DataFrame) -> DataFrame:
 
 def split_envelopes_items(lines: DataFrame, envelope_names: Sequence[str], item_names: Sequence[str],
                           array_key: str = ARRAY_KEY) -> tuple[DataFrame, DataFrame]:
-    """Envelope part and item part of the good lines, as two tables."""
-    g = good_lines(lines, array_key)
-    env = g.select("path", "line_no", *[F.try_element_at("envelope", F.lit(n)).alias(n) for n in envelope_names])
-    its = g.select("path", "line_no", F.posexplode("items").alias("item_pos", "_it")).select(
-        "path", "line_no", F.col("item_pos").cast("int").alias("item_pos"),
-        *[F.try_element_at("_it", F.lit(n)).alias(n) for n in item_names])
+    """Envelope part (one row per good line) and item part (one row per item)
+    of the good lines, as two tables, each read with the declared-field
+    parse."""
+    distinct = dedupe_lines(lines)
+    env = declared_envelopes(distinct, envelope_names, array_key=array_key, keep=LINE_KEY)
+    its = flatten_declared_fields(distinct, [], item_names, array_key=array_key, keep=LINE_KEY)
     return env, its
 
 

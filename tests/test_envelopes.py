@@ -178,3 +178,16 @@ def test_segments_of_null_array_line(spark):
     df = spark.createDataFrame([("p", 1, v)], "path string, line_no long, value string")
     rows = E.envelope_segments(df).orderBy("seg_pos").collect()
     assert [json.loads(r.seg) for r in rows] == [{"MachineID": "M1", "Status": "OK"}, {}]
+
+
+def test_declared_envelopes_are_the_good_lines(spark, odd):
+    from kerf.functions.envelope import declared_envelopes
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet").dropDuplicates(["path", "line_no"])
+    cases = spark.createDataFrame([("case", i, v) for i, (v, _, _) in enumerate(CASES)],
+                                  "path string, line_no long, value string")
+    for df in (lines, cases):
+        fast = sorted(tuple(r) for r in declared_envelopes(df, ["MachineID", "m"], keep=["path", "line_no"]).collect())
+        g = parse_envelopes(df).where("good")
+        slow = sorted(tuple(r) for r in g.select("path", "line_no", F.col("envelope")["MachineID"],
+                                                 F.col("envelope")["m"]).collect())
+        assert fast == slow
