@@ -253,3 +253,22 @@ def declared_envelopes(
     arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
     good = _single_object(chk, F.col("_v")) & env.isNotNull() & (no_array | arr_ok)
     return staged.where(good).select(*keep, *[env.getField(n).alias(n) for n in envelope_names])
+
+
+def item_maps(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KEY,
+              keep: Sequence[str] = ()) -> DataFrame:
+    """One row per item of every good line: ``item_pos`` and the item as a
+    map of name to value text, in array order.
+
+    Only lines that give items matter, so the gate and one struct parse of
+    the array decide them exactly (see :func:`flatten_declared_fields`).
+    """
+    v = F.col(value_col)
+    schema = T.StructType([T.StructField(array_key, T.ArrayType(TEXT_MAP))])
+    staged = df.select(*keep, v.alias("_v"), F.inline(F.array(F.struct(
+        F.from_json(v, schema).alias("_env"), strict_gate(v).alias("_chk")))))
+    arr = F.col("_env").getField(array_key)
+    arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
+    good = _single_object(F.col("_chk"), F.col("_v")) & F.col("_env").isNotNull() & arr_ok
+    return staged.where(good).select(*keep, F.posexplode(arr).alias("item_pos", "item")).select(
+        *keep, F.col("item_pos").cast("int").alias("item_pos"), "item")

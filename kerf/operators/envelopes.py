@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerf.functions.envelope import ARRAY_KEY, declared_envelopes, flatten_declared_fields, parse_envelopes
+from kerf.functions.envelope import (ARRAY_KEY, declared_envelopes, flatten_declared_fields, item_maps,
+                                     parse_envelopes)
 from kerf.operators.lines import LINE_KEY, dedupe_lines, number_rows
 
 def parsed_lines(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
@@ -74,10 +75,9 @@ def merge_header_trailer(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFr
 
 
 def item_rows(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
-    """One row per item, in array order, as a name-to-text map."""
-    g = good_lines(lines, array_key)
-    return g.select("path", "line_no", F.posexplode("items").alias("item_pos", "item")).select(
-        "path", "line_no", F.col("item_pos").cast("int").alias("item_pos"), "item")
+    """One row per item of every good line, in array order, as a
+    name-to-text map."""
+    return item_maps(dedupe_lines(lines), array_key=array_key, keep=LINE_KEY)
 
 
 def field_pairs(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:

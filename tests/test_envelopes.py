@@ -191,3 +191,12 @@ def test_declared_envelopes_are_the_good_lines(spark, odd):
         slow = sorted(tuple(r) for r in g.select("path", "line_no", F.col("envelope")["MachineID"],
                                                  F.col("envelope")["m"]).collect())
         assert fast == slow
+
+
+def test_item_rows_on_edge_cases(spark):
+    cases = spark.createDataFrame([("case", i, v) for i, (v, _, _) in enumerate(CASES)],
+                                  "path string, line_no long, value string")
+    fast = sorted((r.line_no, r.item_pos, sorted(r.item.items())) for r in E.item_rows(cases).collect())
+    g = parse_envelopes(cases).where("good").select("line_no", F.posexplode("items").alias("item_pos", "item"))
+    slow = sorted((r.line_no, r.item_pos, sorted(r.item.items())) for r in g.collect())
+    assert fast == slow and fast
