@@ -73,6 +73,22 @@ def _dup_names(names: Column) -> Column:
     return F.size(names) != F.size(F.array_distinct(names))
 
 
+def _bad_reason(v: Column, top: Column, arr: Column, chk: Column, single: Column, array_key: str) -> Column:
+    """Short text naming why a non-blank line is bad (for bad lines only)."""
+    return (
+        F.when(~v.rlike(r"^[ \t\r\n]*\{"), "not a JSON object")
+        .when(top.isNull(), "malformed or truncated JSON")
+        .when(_dup_names(F.map_keys(top)), "repeated envelope key")
+        .when(F.coalesce(F.exists(arr, lambda m: _dup_names(F.map_keys(m))), F.lit(False)),
+              "repeated key in an item")
+        .when(chk.isNull() & F.try_parse_json(v).isNotNull(), "text after the JSON object")
+        .when(chk.isNull(), "invalid JSON or repeated nested key")
+        .when(~single, "text after the JSON object")
+        .when(arr.isNull(), f"{array_key} is not an array of objects")
+        .otherwise(f"{array_key} holds an element that is not an object")
+    )
+
+
 def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KEY,
                     typed: bool = False) -> DataFrame:
     """Add the parsed form of an envelope text column to every row.
@@ -123,19 +139,8 @@ def parse_envelopes(df: DataFrame, value_col: str = "value", array_key: str = AR
     real_arr = has_arr & ~arr_null
     arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
     good = ~blank & single & (~real_arr | arr_ok)
-    reason = (
-        F.when(blank | good, F.lit(None).cast("string"))
-        .when(~v.rlike(r"^[ \t\r\n]*\{"), "not a JSON object")
-        .when(top.isNull(), "malformed or truncated JSON")
-        .when(_dup_names(keys), "repeated envelope key")
-        .when(F.coalesce(F.exists(arr, lambda m: _dup_names(F.map_keys(m))), F.lit(False)),
-              "repeated key in an item")
-        .when(chk.isNull() & F.try_parse_json(v).isNotNull(), "text after the JSON object")
-        .when(chk.isNull(), "invalid JSON or repeated nested key")
-        .when(~single, "text after the JSON object")
-        .when(arr.isNull(), f"{array_key} is not an array of objects")
-        .otherwise(f"{array_key} holds an element that is not an object")
-    )
+    reason = F.when(blank | good, F.lit(None).cast("string")).otherwise(
+        _bad_reason(v, top, arr, chk, single, array_key))
     pos = F.when(real_arr, F.array_position(keys, array_key).cast("int") - 1)
     n_keys = F.size(keys)
     after = n_keys - pos - 1
@@ -272,3 +277,29 @@ def item_maps(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KE
     good = _single_object(F.col("_chk"), F.col("_v")) & F.col("_env").isNotNull() & arr_ok
     return staged.where(good).select(*keep, F.posexplode(arr).alias("item_pos", "item")).select(
         *keep, F.col("item_pos").cast("int").alias("item_pos"), "item")
+
+
+def bad_lines(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KEY) -> DataFrame:
+    """Rows whose text is non-blank and not a good envelope, with ``reason``.
+
+    Goodness needs only the strictness gate and one struct parse of the
+    item array (items as empty structs); the texts are parsed again for the
+    reason only after the filter, so only bad lines pay for it.
+    """
+    v = F.col(value_col)
+    schema = T.StructType([T.StructField(array_key, T.ArrayType(T.StructType([])))])
+    staged = df.select("*", F.inline(F.array(F.struct(
+        F.from_json(v, schema).alias("_shape"), strict_gate(v).alias("_chk")))))
+    shape, chk = F.col("_shape"), F.col("_chk")
+    arr = shape.getField(array_key)
+    rows_v = F.try_variant_get(chk, "$[0]['" + array_key.replace("'", "\\'") + "']", "variant")
+    no_array = rows_v.isNull() | F.coalesce(F.is_variant_null(rows_v), F.lit(False))
+    arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
+    good = _single_object(chk, v) & shape.isNotNull() & (no_array | arr_ok)
+    bad = staged.where(~is_blank(v) & ~good)
+    item_schema = T.StructType([T.StructField(array_key, T.ArrayType(TEXT_MAP))])
+    top = F.from_json(v, TEXT_MAP)
+    items = F.from_json(v, item_schema).getField(array_key)
+    single = _single_object(chk, v) & top.isNotNull()
+    return bad.select(*[F.col(c) for c in df.columns],
+                      _bad_reason(v, top, items, chk, single, array_key).alias("reason"))

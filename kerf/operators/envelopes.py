@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerf.functions.envelope import (ARRAY_KEY, declared_envelopes, flatten_declared_fields, item_maps,
-                                     parse_envelopes)
+from kerf.functions.envelope import (ARRAY_KEY, bad_lines, declared_envelopes, flatten_declared_fields,
+                                     item_maps, parse_envelopes)
 from kerf.operators.lines import LINE_KEY, dedupe_lines, number_rows
 
 def parsed_lines(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
@@ -38,7 +38,7 @@ def envelopes_table(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
 
 def quarantine_bad_lines(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Every distinct non-blank line the flatten rejects, with a reason."""
-    return parsed_lines(lines, array_key).where(~F.col("good")).select(
+    return bad_lines(dedupe_lines(lines), array_key=array_key).select(
         "dt", "path", "line_no", "value", "reason")
 
 
@@ -282,6 +282,5 @@ def column_order_keys(pos: DataFrame) -> DataFrame:
 
 def bad_lines_by_reason(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Per day and reason: distinct bad lines, to see which fault dominates."""
-    p = parse_envelopes(lines, array_key=array_key).where(~F.col("blank") & ~F.col("good"))
-    facts = p.select("dt", "path", "line_no", "reason").distinct()
+    facts = bad_lines(lines, array_key=array_key).select("dt", "path", "line_no", "reason").distinct()
     return facts.groupBy("dt", "reason").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -200,3 +200,15 @@ def test_item_rows_on_edge_cases(spark):
     g = parse_envelopes(cases).where("good").select("line_no", F.posexplode("items").alias("item_pos", "item"))
     slow = sorted((r.line_no, r.item_pos, sorted(r.item.items())) for r in g.collect())
     assert fast == slow and fast
+
+
+def test_bad_lines_match_general_parse(spark, odd):
+    from kerf.functions.envelope import bad_lines
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet").dropDuplicates(["path", "line_no"])
+    cases = spark.createDataFrame([("case", i, v) for i, (v, _, _) in enumerate(CASES)],
+                                  "path string, line_no long, value string")
+    for df in (lines, cases):
+        fast = sorted((r.path, r.line_no, r.reason) for r in bad_lines(df).collect())
+        slow = sorted((r.path, r.line_no, r.reason)
+                      for r in parse_envelopes(df).where("not blank and not good").collect())
+        assert fast == slow and fast
