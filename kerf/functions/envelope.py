@@ -64,6 +64,20 @@ def _single_object(chk: Column, value: Column) -> Column:
     )
 
 
+def _shape_ok(v: Column, shape: Column, chk: Column, array_key: str) -> tuple[Column, Column, Column]:
+    """(good, no_array, array) from the gate and a struct parse of the array.
+
+    ``no_array`` is true when the array key is missing or JSON null; the
+    struct parse yields a non-null array only for a real array of objects.
+    """
+    arr = shape.getField(array_key)
+    rows_v = F.try_variant_get(chk, "$[0]['" + array_key.replace("'", "\\'") + "']", "variant")
+    no_array = rows_v.isNull() | F.coalesce(F.is_variant_null(rows_v), F.lit(False))
+    arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
+    good = _single_object(chk, v) & shape.isNotNull() & (no_array | arr_ok)
+    return good, no_array, arr
+
+
 def strict_gate(value: Column) -> Column:
     """Variant of ``[value, 0]``: null unless valid JSON with unique names."""
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
@@ -251,12 +265,8 @@ def declared_envelopes(
     )
     staged = df.select(*keep, v.alias("_v"), F.inline(F.array(F.struct(
         F.from_json(v, schema).alias("_env"), strict_gate(v).alias("_chk")))))
-    env, chk = F.col("_env"), F.col("_chk")
-    arr = env.getField(array_key)
-    rows_v = F.try_variant_get(chk, "$[0]['" + array_key.replace("'", "\\'") + "']", "variant")
-    no_array = rows_v.isNull() | F.coalesce(F.is_variant_null(rows_v), F.lit(False))
-    arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
-    good = _single_object(chk, F.col("_v")) & env.isNotNull() & (no_array | arr_ok)
+    env = F.col("_env")
+    good, _, _ = _shape_ok(F.col("_v"), env, F.col("_chk"), array_key)
     return staged.where(good).select(*keep, *[env.getField(n).alias(n) for n in envelope_names])
 
 
@@ -290,12 +300,8 @@ def bad_lines(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KE
     schema = T.StructType([T.StructField(array_key, T.ArrayType(T.StructType([])))])
     staged = df.select("*", F.inline(F.array(F.struct(
         F.from_json(v, schema).alias("_shape"), strict_gate(v).alias("_chk")))))
-    shape, chk = F.col("_shape"), F.col("_chk")
-    arr = shape.getField(array_key)
-    rows_v = F.try_variant_get(chk, "$[0]['" + array_key.replace("'", "\\'") + "']", "variant")
-    no_array = rows_v.isNull() | F.coalesce(F.is_variant_null(rows_v), F.lit(False))
-    arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
-    good = _single_object(chk, v) & shape.isNotNull() & (no_array | arr_ok)
+    chk = F.col("_chk")
+    good, _, _ = _shape_ok(v, F.col("_shape"), chk, array_key)
     bad = staged.where(~is_blank(v) & ~good)
     item_schema = T.StructType([T.StructField(array_key, T.ArrayType(TEXT_MAP))])
     top = F.from_json(v, TEXT_MAP)
@@ -303,3 +309,22 @@ def bad_lines(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KE
     single = _single_object(chk, v) & top.isNotNull()
     return bad.select(*[F.col(c) for c in df.columns],
                       _bad_reason(v, top, items, chk, single, array_key).alias("reason"))
+
+
+def line_shape(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KEY) -> DataFrame:
+    """Add ``blank``, ``good`` and ``n_items`` (null unless good) to every row.
+
+    Two JSON passes: the strictness gate and one struct parse that reads the
+    items as empty structs, which checks that they are objects and counts
+    them without building their values.
+    """
+    v = F.col(value_col)
+    schema = T.StructType([T.StructField(array_key, T.ArrayType(T.StructType([])))])
+    staged = df.select("*", F.inline(F.array(F.struct(
+        F.from_json(v, schema).alias("_shape"), strict_gate(v).alias("_chk")))))
+    shape_good, no_array, arr = _shape_ok(v, F.col("_shape"), F.col("_chk"), array_key)
+    blank = is_blank(v)
+    good = ~blank & shape_good
+    n_items = F.when(good, F.when(no_array, F.lit(0)).otherwise(F.size(arr)))
+    return staged.select(*[F.col(c) for c in df.columns], blank.alias("blank"), good.alias("good"),
+                         n_items.alias("n_items"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.functions.envelope import (ARRAY_KEY, bad_lines, declared_envelopes, flatten_declared_fields,
-                                     item_maps, parse_envelopes)
+                                     item_maps, line_shape, parse_envelopes)
 from kerf.operators.lines import LINE_KEY, dedupe_lines, number_rows
 
 def parsed_lines(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
@@ -164,21 +164,27 @@ def layout_profile_by_file(lines: DataFrame, array_key: str = ARRAY_KEY) -> Data
         .select("dt", "path", "layout", "n_lines")
 
 
+def shape_facts(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
+    """Per distinct line: dt, blank, good and item count (two JSON passes)."""
+    s = line_shape(lines, array_key=array_key)
+    return s.select("dt", "path", "line_no", "blank", "good", "n_items").distinct()
+
+
 def item_count_histogram(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Number of good distinct lines per item count."""
-    f = line_facts(lines, array_key).where(F.col("good"))
+    f = shape_facts(lines, array_key).where(F.col("good"))
     return f.groupBy("n_items").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def count_flat_rows(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Total items over good distinct lines: the flat table's row count."""
-    f = line_facts(lines, array_key).where(F.col("good"))
+    f = shape_facts(lines, array_key).where(F.col("good"))
     return f.agg(F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 def lines_per_day(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Per day: stored rows, distinct lines, blank, bad and flattened items."""
-    p = parse_envelopes(lines, array_key=array_key).select(
+    p = line_shape(lines, array_key=array_key).select(
         "dt", "path", "line_no", "blank", "good", "n_items")
     per_line = p.groupBy("path", "line_no").agg(
         F.first("dt").alias("dt"), F.count(F.lit(1)).alias("_copies"),

@@ -212,3 +212,15 @@ def test_bad_lines_match_general_parse(spark, odd):
         slow = sorted((r.path, r.line_no, r.reason)
                       for r in parse_envelopes(df).where("not blank and not good").collect())
         assert fast == slow and fast
+
+
+def test_line_shape_matches_general_parse(spark, odd):
+    from kerf.functions.envelope import line_shape
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
+    cases = spark.createDataFrame([("case", i, v) for i, (v, _, _) in enumerate(CASES)],
+                                  "path string, line_no long, value string")
+    for df in (lines, cases):
+        cols = ["path", "line_no", "value", "blank", "good", "n_items"]
+        fast = sorted(tuple(r) for r in line_shape(df).select(*cols).collect())
+        slow = sorted(tuple(r) for r in parse_envelopes(df).select(*cols).collect())
+        assert fast == slow
