@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerf.operators.envelopes import quarantine_bad_lines
@@ -44,20 +44,23 @@ def load_logs(lines: DataFrame, envelope_names: Sequence[str], item_names: Seque
     table as header-less CSV to ``out_dir/csv``; both the table and the CSV
     folder must not exist yet.  The CSV is exported from the saved table, so
     the flatten runs once; the quarantine is a second, narrow pass.  Raises
-    when the saved table and the CSV read back disagree on row count.
+    unless the rows flattened (counted while writing), the table read back
+    and the CSV read back agree.
     """
     spark = lines.sparkSession
     scoped = scan_log_lines(lines, start, end)
-    flat = flatten(scoped, envelope_names, item_names)
+    written = Observation("flattened")
+    flat = flatten(scoped, envelope_names, item_names).observe(written, F.count(F.lit(1)).alias("rows"))
     saved = save_table(flat, table)
+    n_written = written.get["rows"]
     csv_path = f"{out_dir}/csv"
     write_csv(saved, csv_path)
     q_path = f"{out_dir}/quarantine"
     quarantine_bad_lines(scoped).write.mode("errorifexists").parquet(q_path)
     n_table = saved.count()
     n_csv = read_csv(spark, csv_path, saved.schema).count()
-    if n_table != n_csv:
-        raise RuntimeError(f"table {table} has {n_table} rows, its CSV export {n_csv}")
+    if not n_written == n_table == n_csv:
+        raise RuntimeError(f"flattened {n_written} rows; table {table} holds {n_table}, its CSV export {n_csv}")
     n_bad = spark.read.parquet(q_path).count()
     return LoadResult(table, csv_path, q_path, n_table, n_bad)
 
