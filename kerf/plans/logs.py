@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerf.operators import envelopes as E
 from kerf.operators import flat as FL
@@ -249,7 +248,3 @@ def machine_daily_items(spark: SparkSession, tables: str) -> DataFrame:
     """Per machine and log day, flat items and items with CompleteRate above 20."""
     flat = FL.flatten(log_lines(spark, tables), ["MachineID"], ["CompleteRate"], keep=("path", "line_no", "dt"))
     return FL.machine_daily_items(flat, "CompleteRate", 20)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
