@@ -8,7 +8,7 @@ the shuffle never carries payload bytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerf.functions.envelope import ARRAY_KEY, parse_envelopes
@@ -199,3 +199,34 @@ def events_by_machine(fields: DataFrame) -> DataFrame:
     """Per machine and event: distinct good telemetry records and alarms."""
     return fields.groupBy("machine", "event").agg(
         F.count(F.lit(1)).alias("n_records"), F.count(F.when(F.col("has_alarm"), 1)).alias("n_alarms"))
+
+
+# Offsets per block of the running-maximum computation: a window task never
+# holds more records than this, however large a topic partition grows.
+LATENESS_BLOCK = 1 << 20
+
+
+def late_records(records: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
+    """Per topic partition: distinct records, late records and the largest lag.
+
+    A record is late when its timestamp is earlier than the latest timestamp
+    of any record with a smaller offset in the same topic partition; its lag
+    is that difference in seconds.  The running maximum is computed per
+    fixed block of offsets (window tasks hold one block) and combined with
+    the maxima of earlier blocks, which form a small per-partition table.
+    """
+    part = ["topic", "partition"]
+    recs = (records.select(*part, "offset", "timestamp").distinct()
+            .withColumn("_blk", F.floor(F.col("offset") / F.lit(block))))
+    blocks = recs.groupBy(*part, "_blk").agg(F.max("timestamp").alias("_bmax"))
+    before = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = blocks.select(*part, "_blk", F.max("_bmax").over(before).alias("_prior"))
+    inside = Window.partitionBy(*part, "_blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    running = recs.join(prior, [*part, "_blk"]).select(
+        *part, "timestamp",
+        F.greatest(F.col("_prior"), F.max("timestamp").over(inside)).alias("_seen"))
+    lag = F.unix_micros(F.col("_seen")) - F.unix_micros(F.col("timestamp"))
+    return running.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(lag > 0, 1)).alias("n_late"),
+        F.coalesce(F.max(F.when(lag > 0, lag)) / F.lit(1e6), F.lit(0.0)).alias("max_lag_s"))

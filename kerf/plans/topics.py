@@ -57,6 +57,11 @@ def telemetry_events_by_machine(spark: SparkSession, tables: str) -> DataFrame:
     return M.events_by_machine(M.telemetry_field_table(_records(spark, tables)))
 
 
+def late_records_by_partition(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic partition, records whose timestamp is behind an earlier offset's."""
+    return M.late_records(_records(spark, tables))
+
+
 def topic_layout_profile(spark: SparkSession, tables: str) -> DataFrame:
     return M.envelope_layouts(_records(spark, tables))
 

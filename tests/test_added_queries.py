@@ -55,3 +55,28 @@ def test_call_legs_per_call_matches_sql(spark, odd):
     want = sorted(con.execute(calls.CALL_LEGS_SQL).fetchall(), key=repr)
     got = sorted((tuple(r) for r in calls.call_legs_per_call(spark, odd).collect()), key=repr)
     assert got == want
+
+
+def test_late_records_by_partition(spark, odd):
+    from kerf.operators.messages import late_records
+    rows = spark.read.parquet(f"{odd}/topic_messages.parquet").collect()
+    recs = defaultdict(dict)
+    for r in rows:
+        recs[(r.topic, r.partition)][r.offset] = r.timestamp
+    want = {}
+    for k, offs in recs.items():
+        seen, late, lag = None, 0, 0.0
+        for o in sorted(offs):
+            t = offs[o]
+            if seen is not None and t < seen:
+                late += 1
+                lag = max(lag, (seen - t).total_seconds())
+            seen = t if seen is None else max(seen, t)
+        want[k] = (len(offs), late, lag)
+    for block in (1 << 20, 7):
+        got = {(r.topic, r.partition): (r.n_records, r.n_late, r.max_lag_s)
+               for r in late_records(spark.read.parquet(f"{odd}/topic_messages.parquet"), block=block).collect()}
+        assert set(got) == set(want)
+        for k in want:
+            assert got[k][:2] == want[k][:2] and abs(got[k][2] - want[k][2]) < 1e-6
+    assert any(v[1] > 0 for v in want.values())
