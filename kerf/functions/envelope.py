@@ -328,3 +328,34 @@ def line_shape(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_K
     n_items = F.when(good, F.when(no_array, F.lit(0)).otherwise(F.size(arr)))
     return staged.select(*[F.col(c) for c in df.columns], blank.alias("blank"), good.alias("good"),
                          n_items.alias("n_items"))
+
+
+def flatten_envelope_first(df: DataFrame, names: Sequence[str], value_col: str = "value",
+                           array_key: str = ARRAY_KEY, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per item of every good line with one column per name: the
+    envelope's value when the envelope has the name (even a JSON null),
+    else the item's.
+
+    The gate and one struct parse (each name at both levels) do all the
+    work; whether the envelope has a name is read from the gate's variant,
+    so no third parse is needed.
+    """
+    v = F.col(value_col)
+    item_struct = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
+                          + [T.StructField(array_key, T.ArrayType(item_struct))])
+    staged = df.select(*keep, v.alias("_v"), F.inline(F.array(F.struct(
+        F.from_json(v, schema).alias("_env"), strict_gate(v).alias("_chk")))))
+    env, chk = F.col("_env"), F.col("_chk")
+    arr = env.getField(array_key)
+    arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
+    gives_items = _single_object(chk, F.col("_v")) & env.isNotNull() & arr_ok
+    has = [F.try_variant_get(chk, "$[0]['" + n.replace("'", "\\'") + "']", "variant").isNotNull() for n in names]
+    lines = staged.where(gives_items).select(
+        *keep, *[h.alias(f"_h{i}") for i, h in enumerate(has)],
+        *[env.getField(n).alias(f"_e{i}") for i, n in enumerate(names)],
+        F.posexplode(arr).alias("item_pos", "_item"))
+    return lines.select(
+        *keep, F.col("item_pos").cast("int").alias("item_pos"),
+        *[F.when(F.col(f"_h{i}"), F.col(f"_e{i}")).otherwise(F.col("_item").getField(n)).alias(n)
+          for i, n in enumerate(names)])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerf.functions.envelope import ARRAY_KEY, flatten_declared_fields, parse_envelopes
+from kerf.functions.envelope import ARRAY_KEY, flatten_declared_fields, flatten_envelope_first, parse_envelopes
 from kerf.functions.text import numeric_text_above
 from kerf.operators.envelopes import COLUMN_ORDER, column_order_keys, good_lines, name_positions
 from kerf.operators.lines import dedupe_lines, number_rows
@@ -49,11 +49,7 @@ def flatten_declared(lines: DataFrame, names: Sequence[str], array_key: str = AR
     Each name is taken from the envelope when the envelope has it, else from
     the item (an item name equal to an envelope name is ignored).
     """
-    g = good_lines(lines, array_key)
-    rows = g.select("path", "line_no", "envelope", F.posexplode("items").alias("item_pos", "_it"))
-    cols = [F.when(F.map_contains_key("envelope", F.lit(n)), F.try_element_at("envelope", F.lit(n)))
-            .otherwise(F.try_element_at("_it", F.lit(n))).alias(n) for n in names]
-    return rows.select("path", "line_no", F.col("item_pos").cast("int").alias("item_pos"), *cols)
+    return flatten_envelope_first(dedupe_lines(lines), names, array_key=array_key, keep=["path", "line_no"])
 
 
 def flatten_discovered(lines: DataFrame, array_key: str = ARRAY_KEY,

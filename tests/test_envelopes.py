@@ -224,3 +224,20 @@ def test_line_shape_matches_general_parse(spark, odd):
         fast = sorted(tuple(r) for r in line_shape(df).select(*cols).collect())
         slow = sorted(tuple(r) for r in parse_envelopes(df).select(*cols).collect())
         assert fast == slow
+
+
+def test_envelope_first_flatten_matches_general_parse(spark, odd):
+    from kerf.functions.envelope import flatten_envelope_first
+    names = ["MachineID", "CutID", "m", "a", "Program", "x y"]
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet").dropDuplicates(["path", "line_no"])
+    cases = spark.createDataFrame([("case", i, v) for i, (v, _, _) in enumerate(CASES)] +
+                                  [("case", 100, '{"m":null,"RowsData":[{"m":"item","a":"1"}]}')],
+                                  "path string, line_no long, value string")
+    for df in (lines, cases):
+        fast = sorted(tuple(r) for r in flatten_envelope_first(df, names, keep=["path", "line_no"]).collect())
+        g = parse_envelopes(df).where("good").select("path", "line_no", "envelope",
+                                                      F.posexplode("items").alias("item_pos", "it"))
+        cols = [F.when(F.map_contains_key("envelope", F.lit(n)), F.col("envelope")[n]).otherwise(F.col("it")[n])
+                for n in names]
+        slow = sorted(tuple(r) for r in g.select("path", "line_no", F.col("item_pos").cast("int"), *cols).collect())
+        assert fast == slow and fast
