@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from kerf.operators import documents as D
 from kerf.session import new_location
@@ -31,6 +32,14 @@ def parsed_bodies(spark: SparkSession, tables: str) -> DataFrame:
     return D.parse_documents(read_table(spark, tables, "doc_texts"), "body")
 
 
+def _stored_count(spark: SparkSession, collection: str) -> int:
+    """Documents in a JSON-lines collection; 0 when it does not exist yet."""
+    try:
+        return read_json_lines(spark, collection).count()
+    except AnalysisException:
+        return 0
+
+
 @dataclass
 class BatchWrite:
     """Outcome of one batch write to a document collection."""
@@ -44,17 +53,21 @@ def write_collection(bodies: DataFrame, collection: str) -> BatchWrite:
     """Append good documents (``doc_no`` as ``_id``) to a JSON-lines collection.
 
     The parsed batch is checkpointed first, so the documents written and the
-    bad bodies reported come from one parse of the input.
+    bad bodies reported come from one parse of the input.  ``stored`` is how
+    much the collection grew, so a collection that already holds documents
+    is checked just the same.
     """
     from kerf.session import shared_dir
 
-    shared_dir(bodies.sparkSession)
+    spark = bodies.sparkSession
+    shared_dir(spark)
+    before = _stored_count(spark, collection)
     parsed = D.parse_documents(bodies, "body").checkpoint(eager=True)
     good = parsed.where(F.col("doc").isNotNull())
     lines = good.select(D.stored_line(F.col("doc_no"), D.doc_json(F.col("doc"))).alias("doc"))
     write_json_lines(lines, collection, mode="append")
     written = good.count()
-    stored = read_json_lines(bodies.sparkSession, collection).count()
+    stored = _stored_count(spark, collection) - before
     bad = parsed.where(F.col("doc").isNull()).select("doc_no", "body", "reason")
     return BatchWrite(collection, written, stored, bad)
 

@@ -242,3 +242,11 @@ def test_write_documents_typed_and_lines(spark, scratch):
     assert sorted(json.loads(r.value)["test"] for r in spark.read.text(f"{scratch}/lines").collect()) == [1, 2]
     with pytest.raises(ValueError):
         write_documents(docs, f"{scratch}/x", fmt="parquet")
+
+
+def test_batch_write_appends_to_existing_collection(spark, bodies, scratch):
+    from kerf.plans.documents import write_collection
+    first = write_collection(bodies, f"{scratch}/coll")
+    second = write_collection(bodies, f"{scratch}/coll")
+    assert first.written == first.stored == second.written == second.stored > 0
+    assert first.bad.count() == len(BODIES) - first.written
