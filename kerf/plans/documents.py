@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -96,11 +96,13 @@ def documents_to_json_lines(spark: SparkSession, tables: str, folder: str | None
     """Stamped documents written as JSON lines (``_id``, ``log_time`` as an
     extended-JSON date, members), then read back and counted."""
     target = folder or new_location(spark, "doc-lines")
+    before = _stored_count(spark, target)
+    written = Observation("stamped")
     stamped = stamp_documents(spark, tables, clock)
     lines = stamped.select(D.stored_line(F.col("doc_no"), F.col("doc"), F.col("log_time")).alias("doc"))
-    write_json_lines(lines, target)
+    write_json_lines(lines.observe(written, F.count(F.lit(1)).alias("rows")), target)
     back = D.read_stored_lines(read_json_lines(spark, target))
-    n_back, n_good = back.count(), stamped.count()
-    if n_back != n_good:
-        raise RuntimeError(f"read back {n_back} lines, expected {n_good}")
+    n_new, n_good = back.count() - before, written.get["rows"]
+    if n_new != n_good:
+        raise RuntimeError(f"folder grew by {n_new} lines, wrote {n_good}")
     return back
