@@ -74,6 +74,26 @@ def merge_header_trailer(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFr
     return g.select("path", "line_no", "layout", F.col("envelope").alias("fields"))
 
 
+def merge_parts(headers: DataFrame, trailers: DataFrame) -> DataFrame:
+    """Merge separately stored header and trailer fields into one map per line.
+
+    Both inputs hold ``(path, line_no, pos, name, value)`` rows (as made by
+    :func:`envelope_headers` and :func:`envelope_trailers`).  Lines present
+    in either part give a row (a full merge, not an inner join); ``layout``
+    says which parts the line had.  A line's fields are gathered in one
+    group, which is bounded by that line's field count.
+    """
+    parts = (headers.select("path", "line_no", "name", "value", F.lit(1).alias("_h"), F.lit(0).alias("_t"))
+             .unionByName(trailers.select("path", "line_no", "name", "value", F.lit(0).alias("_h"),
+                                          F.lit(1).alias("_t"))))
+    merged = parts.groupBy("path", "line_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("fields"),
+        F.max("_h").alias("_h"), F.max("_t").alias("_t"))
+    layout = F.when((F.col("_h") == 1) & (F.col("_t") == 1), "both").when(F.col("_h") == 1, "header") \
+        .otherwise("trailer")
+    return merged.select("path", "line_no", layout.alias("layout"), "fields")
+
+
 def item_rows(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """One row per item of every good line, in array order, as a
     name-to-text map."""

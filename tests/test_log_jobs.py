@@ -315,3 +315,12 @@ def test_logs_to_table_and_daily_load(spark, odd, model, scratch):
     want_days = sorted(r for r in want if model["lines"][(r[0], r[1])][0] in days)
     assert got == want_days
     assert loads.loaded_days(spark, f"{root}/loaded") == days
+
+
+def test_merge_of_separately_stored_parts(spark, odd):
+    from kerf.operators import envelopes as E
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
+    merged = E.merge_parts(E.envelope_headers(lines), E.envelope_trailers(lines))
+    got = {(r.path, r.line_no): (r.layout, dict(r.fields)) for r in merged.collect()}
+    want = {(r.path, r.line_no): (r.layout, dict(r.fields)) for r in E.merge_header_trailer(lines).collect()}
+    assert got == want and got
