@@ -24,10 +24,16 @@ Three checks are combined, each a single JVM-side pass over the line:
   variant parser rejects repeated names at every depth and any malformed
   text, and the trailing sentinel proves that exactly one value was written.
 
-The three parses run inside one ``inline(array(struct(...)))`` generator.
-Filters over generated columns cannot be pushed beneath a generator, so
-Catalyst never copies a parse into a pushed-down predicate and each line is
-parsed exactly once per pass.
+``parse_envelopes`` runs all three.  Jobs that need neither key order nor
+every value use two: the gate and one struct parse reading only what they
+need (``flatten_declared_fields``, ``flatten_envelope_first``,
+``declared_envelopes``, ``item_maps``, ``line_shape``, ``bad_lines``).  Each
+of these is tested for equality with the three-pass parse.
+
+The parses of a line run inside one ``inline(array(struct(...)))``
+generator.  Filters over generated columns cannot be pushed beneath a
+generator, so Catalyst never copies a parse into a pushed-down predicate and
+each line is parsed exactly once per pass.
 """
 
 from __future__ import annotations
