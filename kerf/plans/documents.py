@@ -19,13 +19,17 @@ from kerf.session import new_location
 from kerf.sinks.files import read_json_lines, write_json_lines
 from kerf.sources.tables import read_table
 
-# Ingest clock of the stamping jobs when none is given.
-DEFAULT_CLOCK = _dt.datetime(2026, 4, 1, 0, 0, 0)
+# Ingest clock of the stamping jobs when none is given (UTC).
+DEFAULT_CLOCK = _dt.datetime(2026, 4, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 
 def _clock(clock) -> Column:
+    """The stamp as a timestamp literal; naive datetimes are taken as UTC,
+    so the instant does not depend on the session time zone."""
     c = clock or DEFAULT_CLOCK
-    return F.to_timestamp(F.lit(c.strftime("%Y-%m-%d %H:%M:%S")) if isinstance(c, _dt.datetime) else F.lit(c))
+    if isinstance(c, _dt.datetime):
+        return F.lit(c if c.tzinfo else c.replace(tzinfo=_dt.timezone.utc))
+    return F.to_timestamp(F.lit(c))
 
 
 def parsed_bodies(spark: SparkSession, tables: str) -> DataFrame:

@@ -250,3 +250,14 @@ def test_batch_write_appends_to_existing_collection(spark, bodies, scratch):
     second = write_collection(bodies, f"{scratch}/coll")
     assert first.written == first.stored == second.written == second.stored > 0
     assert first.bad.count() == len(BODIES) - first.written
+
+
+def test_stamp_clock_is_utc_in_any_session_zone(spark, odd):
+    import datetime as dt
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        row = documents.stamp_documents(spark, odd).select(F.unix_timestamp("log_time").alias("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row.t == int(dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc).timestamp())
