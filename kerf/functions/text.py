@@ -25,6 +25,16 @@ def strip_space(text: Column) -> Column:
     return F.trim(text, F.lit(SPACE_CHARS))
 
 
+def numeric_value(text: Column) -> Column:
+    """The number a text holds (trimmed plain decimal, finite) as a double;
+    null for anything else."""
+    t = strip_space(text)
+    as_double = t.try_cast("double")
+    ok = F.coalesce(t.rlike(DECIMAL_TEXT), F.lit(False)) & F.coalesce(F.abs(as_double) < F.lit(float("inf")),
+                                                                      F.lit(False))
+    return F.when(ok, as_double)
+
+
 def numeric_text_above(text: Column, threshold: float) -> Column:
     """True when ``text`` (trimmed) reads as a finite decimal number > threshold.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerf.functions.envelope import ARRAY_KEY, flatten_declared_fields, flatten_envelope_first, parse_envelopes
-from kerf.functions.text import numeric_text_above
+from kerf.functions.text import numeric_text_above, numeric_value
 from kerf.operators.envelopes import COLUMN_ORDER, column_order_keys, good_lines, name_positions
 from kerf.operators.lines import dedupe_lines, number_rows
 
@@ -137,3 +137,13 @@ def machine_daily_items(flat: DataFrame, column: str = "CompleteRate", threshold
     hit = numeric_text_above(F.col(column), threshold)
     return flat.groupBy("MachineID", "dt").agg(
         F.count(F.lit(1)).alias("n_items"), F.count(F.when(hit, 1)).alias("n_above"))
+
+
+def item_value_stats(flat: DataFrame, group: str = "Program", column: str = "ItemValue") -> DataFrame:
+    """Per ``group`` value: items, items whose ``column`` reads as a finite
+    number, and the minimum, maximum and mean of those numbers (a partial
+    aggregate, so a busy program is combined map-side)."""
+    num = numeric_value(F.col(column))
+    return flat.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_items"), F.count(num).alias("n_numeric"),
+        F.min(num).alias("min_value"), F.max(num).alias("max_value"), F.avg(num).alias("mean_value"))

@@ -244,6 +244,12 @@ def bad_lines_by_reason(spark: SparkSession, tables: str) -> DataFrame:
     return E.bad_lines_by_reason(log_lines(spark, tables))
 
 
+def program_item_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cutting program, flat items and statistics of numeric ItemValue text."""
+    flat = FL.flatten(log_lines(spark, tables), [], ["Program", "ItemValue"])
+    return FL.item_value_stats(flat, "Program", "ItemValue")
+
+
 def machine_daily_items(spark: SparkSession, tables: str) -> DataFrame:
     """Per machine and log day, flat items and items with CompleteRate above 20."""
     flat = FL.flatten(log_lines(spark, tables), ["MachineID"], ["CompleteRate"], keep=("path", "line_no", "dt"))

@@ -80,3 +80,31 @@ def test_late_records_by_partition(spark, odd):
         for k in want:
             assert got[k][:2] == want[k][:2] and abs(got[k][2] - want[k][2]) < 1e-6
     assert any(v[1] > 0 for v in want.values())
+
+
+def test_program_item_stats(spark, odd):
+    import math
+    rows = spark.read.parquet(f"{odd}/log_lines.parquet").collect()
+    lines = {(r.path, r.line_no): r.value for r in rows}
+    want = defaultdict(list)
+    counts = Counter()
+    for v in lines.values():
+        kind, p = R.parse_line(v)
+        if kind != "good":
+            continue
+        for it in p["items"]:
+            d = dict(it)
+            counts[d.get("Program")] += 1
+            t = d.get("ItemValue")
+            if t is not None and R.above(t, -math.inf):
+                want[d.get("Program")].append(float(t.strip(" \t\n\x0b\f\r")))
+    got = {r.Program: r for r in logs.program_item_stats(spark, odd).collect()}
+    assert set(got) == set(counts)
+    for prog, n in counts.items():
+        g, nums = got[prog], want.get(prog, [])
+        assert (g.n_items, g.n_numeric) == (n, len(nums))
+        if nums:
+            assert g.min_value == min(nums) and g.max_value == max(nums)
+            assert abs(g.mean_value - sum(nums) / len(nums)) < 1e-9 * max(1.0, abs(g.mean_value))
+        else:
+            assert g.min_value is None and g.mean_value is None
