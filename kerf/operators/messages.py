@@ -230,3 +230,22 @@ def late_records(records: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(lag > 0, 1)).alias("n_late"),
         F.coalesce(F.max(F.when(lag > 0, lag)) / F.lit(1e6), F.lit(0.0)).alias("max_lag_s"))
+
+
+def alarm_codes_by_day(records: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFrame:
+    """Per record day (UTC) and alarm code: distinct good telemetry records
+    whose ``alarm`` member is an object (``code`` null when it is not a
+    JSON string).
+
+    Every stored row is reduced to (record, day, code) before copies are
+    removed, so no payload is shuffled; the day comes from the epoch, so it
+    does not depend on the session time zone.
+    """
+    p = parse_telemetry(records.where(F.col("topic") == topic)).where(F.col("doc").isNotNull())
+    alarm = F.try_variant_get(F.col("doc"), "$.alarm", "variant")
+    code = F.try_variant_get(alarm, "$.code", "variant")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    facts = p.where(F.coalesce(_typeof(alarm).startswith("OBJECT"), F.lit(False))).select(
+        *RECORD_KEY, day.alias("day"),
+        F.when(_typeof(code) == "STRING", F.try_variant_get(code, "$", "string")).alias("code")).distinct()
+    return facts.groupBy("day", "code").agg(F.count(F.lit(1)).alias("n_records"))

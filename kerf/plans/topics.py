@@ -62,6 +62,11 @@ def late_records_by_partition(spark: SparkSession, tables: str) -> DataFrame:
     return M.late_records(_records(spark, tables))
 
 
+def alarm_codes_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Per record day and alarm code, distinct good telemetry records with that alarm."""
+    return M.alarm_codes_by_day(_records(spark, tables))
+
+
 def topic_layout_profile(spark: SparkSession, tables: str) -> DataFrame:
     return M.envelope_layouts(_records(spark, tables))
 

@@ -108,3 +108,19 @@ def test_program_item_stats(spark, odd):
             assert abs(g.mean_value - sum(nums) / len(nums)) < 1e-9 * max(1.0, abs(g.mean_value))
         else:
             assert g.min_value is None and g.mean_value is None
+
+
+def test_alarm_codes_by_day(spark, odd):
+    import datetime as dt
+    rows = spark.read.parquet(f"{odd}/topic_messages.parquet").collect()
+    good, _ = telemetry_model(rows)
+    stamp = {(r.topic, r.partition, r.offset): r.timestamp for r in rows}
+    want = Counter()
+    for k, d in good.items():
+        if isinstance(d.get("alarm"), dict):
+            code = d["alarm"].get("code")
+            ts = stamp[k]
+            day = (ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)).astimezone(dt.timezone.utc).date()
+            want[(day, code if isinstance(code, str) else None)] += 1
+    got = {(r.day, r.code): r.n_records for r in topics.alarm_codes_by_day(spark, odd).collect()}
+    assert got == dict(want) and got
