@@ -98,9 +98,10 @@ def number_rows(df: DataFrame, order: list, name: str = "row_pos") -> DataFrame:
     """Add ``name``, each row's 0-based position in ``order`` (a unique key).
 
     A global ``row_number()`` would sort everything in one task.  Instead the
-    rows are range-partitioned on the key (a hot file or value is split
-    across tasks), sorted inside each range, and checkpointed to the shared
-    folder so row ids stay fixed if a task is retried.  Per-range counts --
+    input is checkpointed to the shared folder (so the range sampling does
+    not recompute it), range-partitioned on the key (a hot file or value is
+    split across tasks), sorted inside each range, and checkpointed again so
+    row ids stay fixed if a task is retried.  Per-range counts --
     one row per partition, a proven small bound -- give each range's first
     position, which is broadcast back.
     """
@@ -109,7 +110,11 @@ def number_rows(df: DataFrame, order: list, name: str = "row_pos") -> DataFrame:
     spark = df.sparkSession
     shared_dir(spark)
     cols = df.columns
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Materialize the input once: range partitioning samples its input in a
+    # separate job, which would otherwise run the whole upstream (a JSON
+    # parse of every line) a second time.
+    base = df.checkpoint(eager=True)
+    ranged = (base.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
