@@ -329,6 +329,7 @@ def custom_row_sink(records: DataFrame, folder: str, checkpoint: str, writer=Non
 
 __all__ = [
     "DocumentStore", "EnvelopeTable", "append_messages_to_files", "count_messages",
-    "custom_row_sink", "decoded", "envelopes_to_table", "items_above", "resume_documents_stream",
-    "show_batches", "topic_to_documents",
+    "custom_row_sink", "decoded", "documents_writer", "envelopes_to_table", "envelopes_writer",
+    "items_above", "resume_documents_stream", "show_batches", "start_documents_stream",
+    "topic_to_documents",
 ]
