@@ -62,3 +62,14 @@ def test_no_cross_joins_or_sort_dedupe(spark, odd):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
         assert "SortAggregate" not in plan, job.__name__
         assert no_python(plan), job.__name__
+
+
+def test_library_defines_no_python_udfs():
+    import pathlib
+
+    import kerf
+    root = pathlib.Path(kerf.__file__).parent
+    for path in root.rglob("*.py"):
+        text = path.read_text()
+        for marker in ("F.udf(", "@udf", "pandas_udf", "mapInPandas", "applyInPandas", ".rdd."):
+            assert marker not in text, f"{path.name}: {marker}"
