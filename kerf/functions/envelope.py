@@ -27,8 +27,9 @@ Three checks are combined, each a single JVM-side pass over the line:
 ``parse_envelopes`` runs all three.  Jobs that need neither key order nor
 every value use two: the gate and one struct parse reading only what they
 need (``flatten_declared_fields``, ``flatten_envelope_first``,
-``declared_envelopes``, ``item_maps``, ``line_shape``, ``bad_lines``).  Each
-of these is tested for equality with the three-pass parse.
+``declared_envelopes``, ``item_maps``, ``line_shape``, ``bad_lines``);
+``line_layouts`` adds a name-listing pass (``json_object_keys``) for key
+order.  Each of these is tested for equality with the three-pass parse.
 
 The parses of a line run inside one ``inline(array(struct(...)))``
 generator.  Filters over generated columns cannot be pushed beneath a
@@ -365,3 +366,36 @@ def flatten_envelope_first(df: DataFrame, names: Sequence[str], value_col: str =
         *keep, F.col("item_pos").cast("int").alias("item_pos"),
         *[F.when(F.col(f"_h{i}"), F.col(f"_e{i}")).otherwise(F.col("_item").getField(n)).alias(n)
           for i, n in enumerate(names)])
+
+
+def line_layouts(df: DataFrame, value_col: str = "value", array_key: str = ARRAY_KEY) -> DataFrame:
+    """Add ``blank``, ``good`` and ``layout`` (as in :func:`parse_envelopes`).
+
+    Layout needs the order of the top-level names but none of the values, so
+    ``json_object_keys`` (which builds no values) replaces the value map; the
+    gate and the empty-struct item parse decide goodness.
+    """
+    v = F.col(value_col)
+    schema = T.StructType([T.StructField(array_key, T.ArrayType(T.StructType([])))])
+    staged = df.select("*", F.inline(F.array(F.struct(
+        F.from_json(v, schema).alias("_shape"), strict_gate(v).alias("_chk"),
+        F.json_object_keys(v).alias("_keys")))))
+    shape_good, no_array, _ = _shape_ok(v, F.col("_shape"), F.col("_chk"), array_key)
+    blank = is_blank(v)
+    good = ~blank & shape_good
+    keys = F.col("_keys")
+    has_arr = F.coalesce(F.array_contains(keys, array_key), F.lit(False))
+    real_arr = has_arr & ~no_array
+    pos = F.array_position(keys, array_key).cast("int") - 1
+    n_keys = F.size(keys)
+    n_other = n_keys - F.when(has_arr, 1).otherwise(0)
+    layout = (
+        F.when(blank, F.lit(None).cast("string"))
+        .when(~good, "bad")
+        .when(has_arr & (n_other == 0), "none")
+        .when(~real_arr | (n_keys - pos - 1 == 0), "header")
+        .when(pos == 0, "trailer")
+        .otherwise("both")
+    )
+    return staged.select(*[F.col(c) for c in df.columns], blank.alias("blank"), good.alias("good"),
+                         layout.alias("layout"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerf.functions.envelope import (ARRAY_KEY, bad_lines, declared_envelopes, flatten_declared_fields,
-                                     item_maps, line_shape, parse_envelopes)
+                                     item_maps, line_layouts, line_shape, parse_envelopes)
 from kerf.operators.lines import LINE_KEY, dedupe_lines, number_rows
 
 def parsed_lines(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
@@ -159,13 +159,13 @@ def split_envelopes_items(lines: DataFrame, envelope_names: Sequence[str], item_
 
 
 def line_facts(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
-    """Per distinct line: dt, blank, good, layout and item count.
+    """Per distinct line: dt, blank, good and layout.
 
     Rows are parsed before repeated lines are removed, so the shuffle moves
     only these few columns.  Copies of a line are identical and parse alike.
     """
-    p = parse_envelopes(lines, array_key=array_key)
-    facts = p.select("dt", "path", "line_no", "blank", "good", "layout", "n_items")
+    p = line_layouts(lines, array_key=array_key)
+    facts = p.select("dt", "path", "line_no", "blank", "good", "layout")
     # Copies give identical facts: removing identical rows is a hash aggregate.
     return facts.distinct()
 

@@ -241,3 +241,16 @@ def test_envelope_first_flatten_matches_general_parse(spark, odd):
                 for n in names]
         slow = sorted(tuple(r) for r in g.select("path", "line_no", F.col("item_pos").cast("int"), *cols).collect())
         assert fast == slow and fast
+
+
+def test_line_layouts_match_general_parse(spark, odd):
+    from kerf.functions.envelope import line_layouts
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
+    cases = spark.createDataFrame([("case", i, v) for i, (v, _, _) in enumerate(CASES)] +
+                                  [("case", 100, '{"a":1,"RowsData":null}'), ("case", 101, '{"RowsData":[],"a":1}')],
+                                  "path string, line_no long, value string")
+    for df in (lines, cases):
+        cols = ["path", "line_no", "value", "blank", "good", "layout"]
+        fast = sorted(tuple(r) for r in line_layouts(df).select(*cols).collect())
+        slow = sorted(tuple(r) for r in parse_envelopes(df).select(*cols).collect())
+        assert fast == slow
