@@ -1,0 +1,36 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From edges (a, b) of integer nodes to (node, component), the smallest node reachable.
+
+    Only nodes with an edge to another node appear, and no component's own
+    smallest node.  Each round points every node to the smallest neighbour
+    of its neighbours and then joins all smaller neighbours of a node to the
+    smallest, so paths halve; nodes with many edges are reduced by partial
+    minima.  Rounds are written to the shared checkpoint folder and end when
+    the edges no longer change.
+    """
+    edges = (edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint())
+    state = _digest(edges)
+    while state[0]:
+        near = (edges.select("u", "v").union(edges.select("v", "u")).groupBy("u").agg(F.min("v").alias("m"))
+                .select(F.col("u").alias("v"), F.least("u", "m").alias("m")))
+        edges = edges.join(near, "v").select("u", F.col("m").alias("v")).distinct()
+        lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+        joined = edges.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = joined.union(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        before, state = state, _digest(edges)
+        if state == before:
+            break
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def _digest(edges: DataFrame) -> tuple[int, int | None]:
+    row = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
+    return row[0], row[1]
