@@ -32,7 +32,9 @@ ANCHOR = 64
 CROWDED = 4096
 _PLACE = np.uint64((1 << 23) - 1)
 
-_STRETCH = "doc_id long, start long, length int, at int, anchor long, content long"
+_RANGE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+_STRETCH = ("doc_id long, start long, length int, at int, anchor long, content long, n int, "
+            "covered array<struct<doc_id: long, start: long, end: long>>")
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,6 +72,22 @@ def stretches(parts: list[bytes], length: int) -> np.ndarray:
     return np.stack((part, first - bounds[part], last - first + length, anchor - first, anchors[anchor].view(np.int64), hashes(first, last + length).view(np.int64)))
 
 
+def _one_of_each(doc_id: np.ndarray, start: np.ndarray, length: np.ndarray, at: np.ndarray, anchor: np.ndarray, content: np.ndarray) -> pa.RecordBatch:
+    """One row for equal stretches, with their number; the ranges of those that are not alone go with one of the rows."""
+    _, first, same, n = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(n[same] > 1)
+    covered: list[list[dict[str, int]] | None] = [None] * len(first)
+    if len(again):
+        key, begin, end = doc_id[again], start[again], (start + length)[again]
+        new = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (begin[1:] > end[:-1]))))
+        last = np.append(new[1:], len(key)) - 1
+        covered[same[again[0]]] = [{"doc_id": d, "start": b, "end": e} for d, b, e in zip(key[new].tolist(), begin[new].tolist(), end[last].tolist(), strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc_id[first]), pa.array(start[first]), pa.array(length[first].astype(np.int32)), pa.array(at[first].astype(np.int32)),
+         pa.array(anchor[first]), pa.array(content[first]), pa.array(n.astype(np.int32)), pa.array(covered, pa.list_(_RANGE))],
+        ["doc_id", "start", "length", "at", "anchor", "content", "n", "covered"])
+
+
 def _find_stretches(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +100,9 @@ def _find_stretches(length: int):
                         parts.append(text[start:start + PIECE_BYTES + length - 1])
                 step = 1 if sum(map(len, parts)) > 2 * PIECE_BYTES - length else max(len(parts), 1)  # one very long text: part by part
                 for k in range(0, len(parts), step):
-                    part, start, size, at, anchor, content = stretches(parts[k:k + step], length)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.array(keys, np.int64)[part + k]), pa.array(start + np.array(base, np.int64)[part + k]), pa.array(size.astype(np.int32)),
-                         pa.array(at.astype(np.int32)), pa.array(anchor), pa.array(content)],
-                        ["doc_id", "start", "length", "at", "anchor", "content"])
+                    part, *found = stretches(parts[k:k + step], length)
+                    found[0] = found[0] + np.array(base, np.int64)[part + k]
+                    yield _one_of_each(np.array(keys, np.int64)[part + k], *found)
 
     return run
 
@@ -176,13 +192,14 @@ def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def find_repeated_text(docs: DataFrame, length: int) -> DataFrame:
     """Byte ranges (doc_id, start, end) that strings of ``length`` bytes with another occurrence cover; they may overlap."""
-    all_ = docs.mapInArrow(_find_stretches(length), _STRETCH).repartition("anchor")  # one shuffle for the count and the join
-    often = all_.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    all_ = docs.mapInArrow(_find_stretches(length), _STRETCH)
+    often = all_.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1").select("anchor")
     repeated = all_.join(often, "anchor").checkpoint()
 
     same = ["anchor", "content"]
-    classes = repeated.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "length", "at")).alias("one")).checkpoint()
+    classes = repeated.groupBy(*same).agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "start", "length", "at")).alias("one")).checkpoint()
     whole = repeated.join(classes.where("n > 1").select(*same), same).select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+    whole = whole.union(repeated.where("covered is not null").select(F.inline("covered")))
     mixed = classes.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least")).where("variants > 1 and least = 1")
     wanted = classes.join(mixed, "anchor").select(*same, "one.*", (F.col("variants") > CROWDED).alias("crowded"))
     around = _surroundings(docs, wanted).checkpoint()
