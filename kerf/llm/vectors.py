@@ -156,7 +156,7 @@ def link_near_vectors(vectors: DataFrame, *, cosine: float = 0.95) -> DataFrame:
     n = classes.count()
     wanted = min(MOST_CENTRES, n // BLOCK_ROWS + 1)
     picked = classes.orderBy(F.xxhash64("rep"), "rep").limit(wanted).select("unit").toPandas()["unit"]
-    centres = np.frombuffer(b"".join(map(bytes, picked)), dtype=np.float64).reshape(len(picked), -1)
+    centres = np.frombuffer(b"".join(map(bytes, picked)), dtype=np.float64).reshape(max(len(picked), 1), -1)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
