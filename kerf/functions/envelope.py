@@ -78,16 +78,32 @@ def _shape_ok(v: Column, shape: Column, chk: Column, array_key: str) -> tuple[Co
     struct parse yields a non-null array only for a real array of objects.
     """
     arr = shape.getField(array_key)
-    rows_v = F.try_variant_get(chk, "$[0]['" + array_key.replace("'", "\\'") + "']", "variant")
+    rows_v = F.try_variant_get(chk, member_path(array_key, "$[0]"), "variant")
     no_array = rows_v.isNull() | F.coalesce(F.is_variant_null(rows_v), F.lit(False))
     arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
     good = _single_object(chk, v) & shape.isNotNull() & (no_array | arr_ok)
     return good, no_array, arr
 
 
+def closes_the_wrap(value: Column) -> Column:
+    """True for text that might end the array put around it, as in ``{...},0] junk``.
+
+    The parser ignores what follows a closed array, so such text needs a
+    second parse in a wrap that it cannot end in the same way.
+    """
+    return value.rlike(r"\}\s*,[^{}\[\]]*\]")
+
+
 def strict_gate(value: Column) -> Column:
     """Variant of ``[value, 0]``: null unless valid JSON with unique names."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    return F.when(~closes_the_wrap(value) | alone, F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]"))))
+
+
+def member_path(name: str, parent: str = "$") -> str:
+    """The variant path of a member with any name that does not hold both kinds of quotes."""
+    quote = '"' if "'" in name else "'"
+    return f"{parent}[{quote}{name}{quote}]"
 
 
 def _dup_names(names: Column) -> Column:
@@ -357,7 +373,7 @@ def flatten_envelope_first(df: DataFrame, names: Sequence[str], value_col: str =
     arr = env.getField(array_key)
     arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
     gives_items = _single_object(chk, F.col("_v")) & env.isNotNull() & arr_ok
-    has = [F.try_variant_get(chk, "$[0]['" + n.replace("'", "\\'") + "']", "variant").isNotNull() for n in names]
+    has = [F.try_variant_get(chk, member_path(n, "$[0]"), "variant").isNotNull() for n in names]
     lines = staged.where(gives_items).select(
         *keep, *[h.alias(f"_h{i}") for i, h in enumerate(has)],
         *[env.getField(n).alias(f"_e{i}") for i, n in enumerate(names)],

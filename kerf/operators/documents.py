@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerf.functions.envelope import closes_the_wrap, member_path
+
 # Hand-typed names are allowed; anything else must be plain JSON (no NaN or
 # Infinity, no leading zeros, no unescaped control characters).
 LENIENT = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "true",
@@ -26,7 +28,8 @@ DATE_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC
 def lenient_gate(text: Column) -> Column:
     """Variant of ``[text, 0]`` parsed leniently; null when malformed or a
     name repeats in any object."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "variant", LENIENT)
+    alone = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", LENIENT).isNotNull()
+    return F.when(~closes_the_wrap(text) | alone, F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "variant", LENIENT))
 
 
 def parse_document(text: Column) -> Column:
@@ -71,7 +74,7 @@ def without_member(doc: Column, name: str) -> Column:
 
 def has_member(doc: Column, name: str) -> Column:
     """True when the document has a top-level member ``name`` (any value)."""
-    return F.try_variant_get(doc, "$['" + name.replace("'", "\\'") + "']", "variant").isNotNull()
+    return F.try_variant_get(doc, member_path(name), "variant").isNotNull()
 
 
 def stamp(doc: Column, clock: Column, name: str = "log_time") -> Column:
@@ -88,7 +91,7 @@ def stamp(doc: Column, clock: Column, name: str = "log_time") -> Column:
 def _members_after(head: Column, doc_text: Column) -> Column:
     """JSON object text: ``head`` members followed by those of ``doc_text``."""
     return F.concat(F.lit("{"), head,
-                    F.when(doc_text == "{}", F.lit("")).otherwise(F.concat(F.lit(","), F.substring(doc_text, 2, 1 << 30))),
+                    F.when(doc_text == "{}", F.lit("")).otherwise(F.concat(F.lit(","), F.substr(doc_text, F.lit(2)))),
                     F.when(doc_text == "{}", F.lit("}")).otherwise(F.lit("")))
 
 

@@ -38,8 +38,8 @@ def envelopes_table(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
 
 def quarantine_bad_lines(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Every distinct non-blank line the flatten rejects, with a reason."""
-    return bad_lines(dedupe_lines(lines), array_key=array_key).select(
-        "dt", "path", "line_no", "value", "reason")
+    # copies of re-landed lines go after the parse, so only bad lines are shuffled
+    return bad_lines(lines, array_key=array_key).select("dt", "path", "line_no", "value", "reason").distinct()
 
 
 def _section_pairs(keys: Column, envelope: Column, section: str) -> Column:

@@ -27,9 +27,6 @@ CUTPARAM_REPORT = ["MachineID", "CutID", "Program", "ItemValue", "CompleteRate"]
 
 SOURCE_ORDER = ["path", "line_no", "item_pos"]
 
-# Upper bound on discovered column names turned into table columns.
-MAX_DISCOVERED_COLUMNS = 10_000
-
 
 def flatten(lines: DataFrame, envelope_names: Sequence[str] = CUTPARAM_ENVELOPE,
             item_names: Sequence[str] = CUTPARAM_ITEM, array_key: str = ARRAY_KEY,
@@ -52,23 +49,17 @@ def flatten_declared(lines: DataFrame, names: Sequence[str], array_key: str = AR
     return flatten_envelope_first(dedupe_lines(lines), names, array_key=array_key, keep=["path", "line_no"])
 
 
-def flatten_discovered(lines: DataFrame, array_key: str = ARRAY_KEY,
-                       max_columns: int = MAX_DISCOVERED_COLUMNS) -> DataFrame:
+def flatten_discovered(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Flatten into one column per name discovered anywhere in the data.
 
     A first pass derives the ordered names (as :func:`discover_columns`);
-    only that name list reaches the driver, and it is refused beyond
-    ``max_columns``.  The second pass reads exactly those names with the
-    declared-field parse; an item name that clashes with an envelope name
-    is ``item_<name>``.
+    only that name list, the schema of the result, reaches the driver.  The
+    second pass reads exactly those names with the declared-field parse; an
+    item name that clashes with an envelope name is ``item_<name>``.
     """
     good = parse_envelopes(lines, array_key=array_key).where(F.col("good"))
     keyed = column_order_keys(name_positions(good, array_key))
-    # The names become table columns, so they reach the driver anyway; the
-    # list is refused beyond max_columns before it is sorted there.
-    names = keyed.limit(max_columns + 1).collect()
-    if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct field names; declare the columns instead")
+    names = keyed.collect()
     # Same order as Spark's ascending sort: nulls first, names by code point.
     names.sort(key=lambda r: tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in COLUMN_ORDER))
     env = [r["name"] for r in names if r["source"] == "envelope"]

@@ -110,7 +110,8 @@ def telemetry_fields(parsed: DataFrame) -> DataFrame:
         F.when(_typeof(rpm).isin(*INTEGER_TYPES), F.try_variant_get(rpm, "$", "bigint")).alias("rpm"),
         F.when(num_type.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | num_type.startswith("DECIMAL"),
                F.try_variant_get(kpa, "$", "double")).alias("gas_kpa"),
-        F.size(F.try_variant_get(load, "$", "array<variant>")).cast("int").alias("n_load"),
+        F.when(F.try_variant_get(load, "$", "array<variant>").isNotNull(),
+               F.size(F.try_variant_get(load, "$", "array<variant>"))).cast("int").alias("n_load"),
         F.coalesce(_typeof(alarm).startswith("OBJECT"), F.lit(False)).alias("has_alarm"),
     )
 

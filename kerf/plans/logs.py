@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kerf.operators import envelopes as E
 from kerf.operators import flat as FL
@@ -227,11 +228,17 @@ def column_drift_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_flat_csv(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """Write the flat table as header-less CSV into a new folder; read it back."""
+    """Write the flat table as header-less CSV into a new folder; read it back and compare."""
     flat = flat_table(spark, tables)
     target = path or new_location(spark, "flat-csv")
-    write_csv(flat, target)
-    return read_csv(spark, target, flat.schema)
+    row = F.xxhash64(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\u0000")) for c in flat.columns])
+    sums = [F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("sum")]
+    written = Observation("exported")
+    write_csv(flat.observe(written, *sums), target)
+    back = read_csv(spark, target, flat.schema)
+    if back.agg(*sums).first().asDict() != written.get:
+        raise RuntimeError(f"the export in {target} does not read back as written")
+    return back
 
 
 def save_flat_table(spark: SparkSession, tables: str, name: str | None = None) -> DataFrame:

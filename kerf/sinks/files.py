@@ -3,9 +3,9 @@
 CSV options are chosen so text survives a round trip exactly: no trimming,
 RFC 4180 quote doubling (a backslash is plain text), multi-line values, a
 null written as an unquoted empty field and an empty string as ``""``.
-On read, the null marker is a NUL character, so an unquoted empty field is
-null and a quoted empty field stays an empty string (a value consisting of
-a single NUL character would read back as null).
+On read, the null marker is a text that no value equals, so an unquoted empty field is
+null and a quoted empty field stays an empty string.  Only a line feed ends a
+record, so carriage returns inside values survive.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ CSV_WRITE = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
-CSV_READ = dict(CSV_WRITE, multiLine="true", nullValue="\u0000", mode="FAILFAST")
+CSV_READ = dict(CSV_WRITE, multiLine="true", nullValue="\u0000kerf null\u0000", mode="FAILFAST")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -78,7 +78,8 @@ def show_batches(records: DataFrame, checkpoint: str, columns: Sequence[str] = (
     view = decoded(records).select(*columns)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        print(f"-------- batch {batch_id}")
+        n = batch.count()
+        print(f"-------- batch {batch_id}: {n} rows, {min(n, rows)} shown" + (f", all kept in {keep}" if keep else ""))
         batch.show(rows, truncate=False)
         if keep:
             write_batch(batch, keep, batch_id)
@@ -224,7 +225,8 @@ def resume_documents_stream(records: DataFrame, store: DocumentStore, stop_after
     started = time.monotonic()
     while q.isActive and len(store.totals) < stop_after_batches:
         if time.monotonic() - started > timeout_s:
-            break
+            q.stop()
+            raise TimeoutError(f"fewer than {stop_after_batches} batches committed in {timeout_s:.0f} s")
         time.sleep(0.2)
     q.stop()
     q.awaitTermination()

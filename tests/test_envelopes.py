@@ -254,3 +254,12 @@ def test_line_layouts_match_general_parse(spark, odd):
         fast = sorted(tuple(r) for r in line_layouts(df).select(*cols).collect())
         slow = sorted(tuple(r) for r in parse_envelopes(df).select(*cols).collect())
         assert fast == slow
+
+
+def test_text_that_closes_the_array_is_bad(spark):
+    # Malformed lines made up for the test: each ends early and goes on.
+    ends = ["0] junk", "false] junk", '"0"] x', "0.4]"]
+    rows = [(i, '{"m":"A","RowsData":[{"a":"1"}]},' + end) for i, end in enumerate(ends)]
+    rows.append((9, '{"m":[{"b":1},0],"RowsData":[{"a":"1"}]}'))
+    lines = spark.createDataFrame(rows, "line_no long, value string").selectExpr("'f' AS path", "date'2026-03-01' AS dt", "*")
+    assert {r.line_no for r in E.quarantine_bad_lines(lines).collect()} == {0, 1, 2, 3}

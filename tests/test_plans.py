@@ -25,7 +25,7 @@ def test_flagship_plan(spark, odd):
     assert plan.count("Exchange ") == 1
     assert "SortAggregate" not in plan and "Sort " not in plan
     assert no_python(plan)
-    assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 1
+    assert plan.count("from_json(") == 1 and plan.count("parseJson(") == 2
     schema = re.findall(r"ReadSchema: (struct<[^\n]*>)", formatted(df))
     assert schema == ["struct<path:string,dt:date,line_no:bigint,value:string>"]
 
@@ -35,7 +35,7 @@ def test_general_parse_parses_each_way_once(spark, odd):
     plan = physical(df)
     gen = [ln for ln in plan.split("\n") if "Generate inline" in ln]
     assert len(gen) == 1
-    assert gen[0].count("from_json(") == 2 and gen[0].count("parseJson(") == 1
+    assert gen[0].count("from_json(") == 2 and gen[0].count("parseJson(") == 2
     assert no_python(plan)
 
 

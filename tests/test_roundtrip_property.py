@@ -50,3 +50,9 @@ def test_nest_then_flatten_round_trip(spark, envs):
         ("p", i + 1, j, *[env[n] if n in env else it.get(n) for n in ENV], *[it.get(n) for n in ITEM])
         for i, (env, items, _) in enumerate(envs) for j, it in enumerate(items))
     assert declared == want_declared
+
+
+def test_line_ends_and_nul_inside_values_survive(spark, tmp_path):
+    df = spark.createDataFrame([("a\rb", "c\r\nd"), ("\0", "\r"), (None, "")], "x string, y string")
+    write_csv(df, f"{tmp_path}/out")
+    assert set(read_csv(spark, f"{tmp_path}/out", df.schema).collect()) == set(df.collect())
