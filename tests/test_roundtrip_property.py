@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from kerf.operators.flat import flatten, flatten_declared
+from kerf.sinks.files import read_csv, write_csv
 
 TRICKY = st.sampled_from(['"', ",", "}]", "[{", "\\", "é", "☕", "압력", " ", "\t", "{", ":", "\n", "RowsData"])
 TEXT = st.lists(st.one_of(TRICKY, st.text(max_size=4)), max_size=6).map("".join)
