@@ -160,7 +160,7 @@ def train_language_model(labelled: DataFrame, *, per_language: int = 1000) -> La
         _term_frequencies, "lang string, buckets array<int>, tf array<float>").toPandas()
     sample = sample.sort_values("lang", kind="stable", ignore_index=True)
     labels = np.searchsorted(languages, sample["lang"])
-    rows = [(b, v * idf[b]) for b, v in zip(sample["buckets"], sample["tf"], strict=True)]
+    rows = [(b, v * idf[b].astype(np.float32)) for b, v in zip(sample.pop("buckets"), sample.pop("tf"), strict=True)]
     held = np.arange(len(rows)) % 5 == 4
     w, bias = fit_leader([r for r, h in zip(rows, held, strict=True) if not h], labels[~held], len(languages))
     logits = np.array([v @ w[b] + bias for (b, v), h in zip(rows, held, strict=True) if h]).reshape(-1, len(languages))
