@@ -246,25 +246,20 @@ def flatten_declared_fields(
             chk.alias("_chk"),
         ))),
     )
-    env, chk = F.col("_env"), F.col("_chk")
-    arr = env.getField(array_key)
+    # Fields are taken by position: names may differ only by case.
+    env_cols = [f"_e_{i}" for i in range(len(envelope_names))]
+    opened = staged.select(*keep, "_v", "_chk", "_env.*").toDF(*keep, "_v", "_chk", *env_cols, "_arr")
+    arr = F.col("_arr")
     # Only lines that give items matter here.  A struct parse yields a
     # non-null array only for a real array of objects (a string, object or
     # scalar under the array key gives null), so a line that passes the gate
     # with such an array is exactly a good line with items.
     arr_ok = arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
-    gives_items = _single_object(chk, F.col("_v")) & env.isNotNull() & arr_ok
-    exploded = staged.where(gives_items).select(
-        *keep,
-        *[env.getField(n).alias("_e_" + str(i)) for i, n in enumerate(envelope_names)],
-        F.posexplode(arr).alias("item_pos", "_item"),
-    )
+    gives_items = _single_object(F.col("_chk"), F.col("_v")) & arr_ok
+    exploded = opened.where(gives_items).select(*keep, *env_cols, F.posexplode(arr).alias("item_pos", "_item"))
     return exploded.select(
-        *keep,
-        F.col("item_pos").cast("int").alias("item_pos"),
-        *[F.col("_e_" + str(i)).alias(n) for i, n in enumerate(envelope_names)],
-        *[F.col("_item").getField(n).alias(a) for n, a in zip(item_names, item_aliases or item_names)],
-    )
+        *keep, F.col("item_pos").cast("int").alias("item_pos"), *env_cols, *(["_item.*"] if item_names else []),
+    ).toDF(*keep, "item_pos", *envelope_names, *(item_aliases or item_names))
 
 
 def declared_envelopes(

@@ -109,14 +109,16 @@ def read_stored_lines(lines: DataFrame, id_type: str = "bigint", stamped: bool =
     """Split stored document lines into ``_id``, ``log_time`` and ``doc``.
 
     With ``stamped`` the ``log_time`` member is the ingest stamp and is taken
-    out of ``doc``; otherwise it is part of the document and stays.
+    out of ``doc``; otherwise it is part of the document and stays.  Other
+    columns of ``lines`` are kept.
     """
-    parsed = lines.select(F.inline(F.array(F.struct(F.from_json("doc", VARIANT_MAP).alias("_m")))))
+    others = [c for c in lines.columns if c != "doc"]
+    parsed = lines.select(*others, F.inline(F.array(F.struct(F.from_json("doc", VARIANT_MAP).alias("_m")))))
     m = F.col("_m")
     drop = ["_id", "log_time"] if stamped else ["_id"]
     date = F.try_variant_get(F.try_element_at(m, F.lit("log_time")), "$['$date']", "string")
     return parsed.select(
-        F.try_variant_get(F.try_element_at(m, F.lit("_id")), "$", id_type).alias("_id"),
+        *others, F.try_variant_get(F.try_element_at(m, F.lit("_id")), "$", id_type).alias("_id"),
         (F.to_timestamp(date, DATE_JSON["timestampFormat"]) if stamped
          else F.lit(None).cast("timestamp")).alias("log_time"),
         F.to_json(F.map_filter(m, lambda k, _: ~k.isin(*drop))).alias("doc"),

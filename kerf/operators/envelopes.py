@@ -15,8 +15,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kerf.functions.envelope import (ARRAY_KEY, bad_lines, declared_envelopes, flatten_declared_fields,
+from kerf.functions.envelope import (ARRAY_KEY, TEXT_MAP, bad_lines, declared_envelopes, flatten_declared_fields,
                                      item_maps, line_layouts, line_shape, parse_envelopes)
 from kerf.operators.lines import LINE_KEY, dedupe_lines, number_rows
 
@@ -118,17 +119,32 @@ def field_pairs(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
         F.col("pos").cast("int").alias("pos"), "name", "value")
 
 
+def _object_text(values: Column, texts: Column) -> Column:
+    """JSON text of a map of typed values.  Nested objects and arrays are taken
+    from ``texts``, which has them as written: typed values sort their names."""
+    def member(k: Column, v: Column) -> Column:
+        name = F.regexp_replace(F.to_json(F.create_map(k, F.lit(0))), r"^\{|0\}$", "")
+        plain = F.coalesce(F.to_json(v), F.lit("null"))
+        return F.concat(name, F.when(plain.rlike(r"^[\[{]"), F.try_element_at(texts, k)).otherwise(plain))
+
+    members = F.transform(F.map_entries(values), lambda e: member(e["key"], e["value"]))
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
 def envelope_segments(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     """Each good line as segments of JSON text: header, trailer, then items.
 
     ``seg_pos`` 0 is the header object, 1 the trailer object (``{}`` when
     absent), then one object per item.  Values keep their JSON types; names
-    keep their written order.
+    keep their written order, also in nested objects.
     """
     g = parse_envelopes(dedupe_lines(lines), array_key=array_key, typed=True).where(F.col("good"))
-    header = F.to_json(F.map_filter("envelope", lambda k, _: F.array_contains("header_keys", k)))
-    trailer = F.to_json(F.map_filter("envelope", lambda k, _: F.array_contains("trailer_keys", k)))
-    items = F.transform("items", lambda m: F.to_json(m))
+    texts = F.from_json("value", TEXT_MAP)
+    item_texts = F.from_json("value", T.StructType([T.StructField(array_key, T.ArrayType(TEXT_MAP))])).getField(array_key)
+    g = g.select("*", F.inline(F.array(F.struct(texts.alias("_texts"), item_texts.alias("_item_texts")))))
+    header = _object_text(F.map_filter("envelope", lambda k, _: F.array_contains("header_keys", k)), F.col("_texts"))
+    trailer = _object_text(F.map_filter("envelope", lambda k, _: F.array_contains("trailer_keys", k)), F.col("_texts"))
+    items = F.transform("items", lambda m, i: _object_text(m, F.get("_item_texts", i)))
     return g.select("path", "line_no", F.posexplode(F.concat(F.array(header, trailer), items))
                     .alias("seg_pos", "seg")).select(
         "path", "line_no", F.col("seg_pos").cast("int").alias("seg_pos"), "seg")

@@ -55,7 +55,9 @@ def flatten_discovered(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFram
     A first pass derives the ordered names (as :func:`discover_columns`);
     only that name list, the schema of the result, reaches the driver.  The
     second pass reads exactly those names with the declared-field parse; an
-    item name that clashes with an envelope name is ``item_<name>``.
+    item name that clashes with an envelope name is ``item_<name>``.  Column
+    names do not depend on case, so a name that equals an earlier column but
+    for case (``note`` after ``Note``, or a field ``path``) ends in ``_2``.
     """
     good = parse_envelopes(lines, array_key=array_key).where(F.col("good"))
     keyed = column_order_keys(name_positions(good, array_key))
@@ -65,8 +67,20 @@ def flatten_discovered(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFram
     env = [r["name"] for r in names if r["source"] == "envelope"]
     items = [r for r in names if r["source"] == "item"]
     # With the names known, the declared-field fast path reads them.
-    return flatten_declared_fields(dedupe_lines(lines), env, [r["name"] for r in items], array_key=array_key,
-                                   keep=["path", "line_no"], item_aliases=[r["column_name"] for r in items])
+    flat = flatten_declared_fields(dedupe_lines(lines), env, [r["name"] for r in items], array_key=array_key,
+                                   keep=["path", "line_no"])
+    return flat.toDF(*distinct_names([*SOURCE_ORDER, *env, *(r["column_name"] for r in items)]))
+
+
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Column names that differ by more than case; later ones get a number."""
+    seen: dict[str, str] = {}
+    for name in names:
+        new, k = name, 2
+        while new.lower() in seen:
+            new, k = f"{name}_{k}", k + 1
+        seen[new.lower()] = new
+    return list(seen.values())
 
 
 def where_above(flat: DataFrame, column: str, threshold: float) -> DataFrame:

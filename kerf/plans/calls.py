@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerf.operators import calls as C
+from kerf.session import new_location
 from kerf.sources.tables import field_list, read_table
 
 # Expected-result SQL (DuckDB dialect) for the call-record jobs.
@@ -50,14 +51,23 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "call_records")
 
 
-def call_records_to_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Positional arrays named by the declared ``call_record`` field list."""
+def _named(spark: SparkSession, tables: str) -> DataFrame:
     return C.name_positions(_records(spark, tables), field_list(spark, tables, "call_record"))
 
 
+def call_records_to_table(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Positional arrays named by the declared ``call_record`` field list.
+
+    Records that cannot be named are written to the new folder ``quarantine``
+    with a reason.
+    """
+    quarantine_bad_call_records(spark, tables).write.parquet(quarantine or new_location(spark, "bad-call-records"))
+    return _named(spark, tables)
+
+
 def call_legs_per_call(spark: SparkSession, tables: str) -> DataFrame:
     """Per call id, distinct call-record legs and switches."""
-    return C.legs_per_call(call_records_to_table(spark, tables))
+    return C.legs_per_call(_named(spark, tables))
 
 
 def quarantine_bad_call_records(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,14 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerf.operators.envelopes import quarantine_bad_lines
+from kerf.operators.envelopes import quarantine_bad_lines, shape_facts
 from kerf.operators.flat import flatten
 from kerf.plans.logs import cutparam_names, log_lines
-from kerf.session import new_location
+from kerf.session import new_location, shared_dir
 from kerf.sinks.files import read_csv, save_table, write_csv
 from kerf.sources.logs import scan_log_lines
+from kerf.sources.tables import read_or_empty
 
 FLAT_KEY = ["path", "line_no", "item_pos"]
+LEDGER = "dt date, loaded_at timestamp, n_rows bigint"
 
 
 @dataclass
@@ -98,17 +100,44 @@ def logs_to_table_from_files(spark: SparkSession, root: str, start=None, end=Non
     return spark.table(result.table)
 
 
+def strict_file_load(spark: SparkSession, tables: str, table: str | None = None, on_error: str = "fail",
+                     quarantine: str | None = None) -> DataFrame:
+    """Load each log file whole or not at all into the new managed table ``table``.
+
+    With ``on_error="fail"`` a file with a bad line puts no row there; with
+    ``"quarantine"`` its good lines are loaded and bad ones go to the new
+    folder ``quarantine``.  Returns per file: path, loaded, n_items (rows in
+    the table), n_bad (distinct bad lines) and first_bad_line.
+    """
+    if on_error not in ("fail", "quarantine"):
+        raise ValueError(f"on_error is 'fail' or 'quarantine', not {on_error!r}")
+    shared_dir(spark)
+    lines = log_lines(spark, tables)
+    bad = F.col("n_bad") > 0
+    files = shape_facts(lines).withColumn("bad", ~F.col("blank") & ~F.col("good")).groupBy("path").agg(
+        F.count_if("bad").alias("n_bad"), F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line")).checkpoint()
+    if on_error == "fail":
+        lines = lines.join(files.where(bad).select("path"), "path", "left_anti")
+    else:
+        quarantine_bad_lines(lines).write.parquet(quarantine or new_location(spark, "bad-lines"))
+    saved = save_table(flatten(lines, *cutparam_names(spark, tables)), table or f"cutparam_{uuid.uuid4().hex[:12]}")
+    loaded = ~bad if on_error == "fail" else F.lit(True)
+    return files.join(saved.groupBy("path").agg(F.count("*").alias("n_items")), "path", "left").select(
+        "path", loaded.alias("loaded"), F.coalesce("n_items", F.lit(0)).alias("n_items"), "n_bad", "first_bad_line")
+
+
 # ------------------------------------------------------------ incremental
 
 
 def load_log_day(lines: DataFrame, day: _dt.date, envelope_names: Sequence[str], item_names: Sequence[str],
-                 table_dir: str, quarantine_dir: str, ledger_dir: str) -> None:
+                 table_dir: str, quarantine_dir: str, ledger_dir: str, n_rows: int) -> None:
     """Load one ``dt`` into the ``dt``-partitioned flat table at ``table_dir``.
 
     The day's partition folder (and its quarantine folder) is overwritten as
     a whole, so a rerun or a run after an interruption replaces the day's
     rows; an empty result still clears the partition.  When both writes
-    finish, a row (dt, load time) is appended to the ledger of loaded days.
+    finish, a row (dt, load time, ``n_rows``) is appended to the ledger of
+    loaded days; ``n_rows`` is how many log rows the day held.
     """
     spark = lines.sparkSession
     day_lines = lines.where(F.col("dt") == F.lit(day))
@@ -117,34 +146,35 @@ def load_log_day(lines: DataFrame, day: _dt.date, envelope_names: Sequence[str],
     flat.write.mode("overwrite").parquet(part)
     bad = quarantine_bad_lines(day_lines).drop("dt")
     bad.write.mode("overwrite").parquet(f"{quarantine_dir}/dt={day.isoformat()}")
-    entry = spark.createDataFrame([(day, _dt.datetime.now(_dt.timezone.utc))], "dt date, loaded_at timestamp")
+    entry = spark.createDataFrame([(day, _dt.datetime.now(_dt.timezone.utc), n_rows)], LEDGER)
     entry.coalesce(1).write.mode("append").parquet(ledger_dir)
 
 
-def loaded_days(spark: SparkSession, ledger_dir: str) -> list[_dt.date]:
-    """Days recorded as loaded (each listed once)."""
-    try:
-        rows = spark.read.parquet(ledger_dir).select("dt").distinct().orderBy("dt").collect()
-    except Exception:
-        return []
-    return [r[0] for r in rows]
+def loaded_days(spark: SparkSession, ledger_dir: str) -> dict[_dt.date, int]:
+    """Days recorded as loaded, ascending, with the log rows that each held at its last load."""
+    days = read_or_empty(spark, ledger_dir, LEDGER).groupBy("dt").agg(F.max_by("n_rows", "loaded_at"))
+    return dict(map(tuple, days.orderBy("dt").collect()))
 
 
 def daily_log_load(spark: SparkSession, tables: str, root: str | None = None,
                    days: Sequence[_dt.date] | None = None) -> DataFrame:
-    """Load every ``dt`` of the log table in ascending order, one at a time.
+    """Load new and changed days of the log table in ascending order, one ``dt`` at a time.
 
-    ``days`` defaults to every ``dt`` present (a short list: one value per
-    day).  Returns the partitioned table read back, ``dt`` last.
+    A day is loaded if it is not in the ledger, or again if its number of log
+    rows has changed since, as when a file lands late.  ``days`` names days
+    to load in any case.  Returns the partitioned table read back, ``dt``
+    last.
     """
     env, items = cutparam_names(spark, tables)
     lines = log_lines(spark, tables)
     base = root or new_location(spark, "daily")
     table_dir, q_dir, ledger = f"{base}/table", f"{base}/quarantine", f"{base}/loaded"
-    todo = days if days is not None else [
-        r[0] for r in lines.select("dt").distinct().orderBy("dt").collect()]
-    for day in todo:
-        load_log_day(lines, day, env, items, table_dir, q_dir, ledger)
+    present = dict(map(tuple, lines.groupBy("dt").count().orderBy("dt").collect()))
+    if days is None:
+        done = loaded_days(spark, ledger)
+        days = [day for day, n in present.items() if done.get(day) != n]
+    for day in days:
+        load_log_day(lines, day, env, items, table_dir, q_dir, ledger, present.get(day, 0))
     schema = ", ".join(["path string", "line_no bigint", "item_pos int"]
                        + [f"`{n}` string" for n in [*env, *items]] + ["dt date"])
-    return spark.read.schema(schema).parquet(table_dir)
+    return read_or_empty(spark, table_dir, schema)

@@ -95,9 +95,14 @@ def scan_log_lines(spark: SparkSession, tables: str, start=SCAN_START, end=SCAN_
     return _scan(log_lines(spark, tables), start, end, name_glob)
 
 
-def parse_envelopes(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per good line: envelope map, item maps, item count."""
-    return E.envelopes_table(log_lines(spark, tables))
+def parse_envelopes(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """One row per good line: envelope map, item maps, item count.
+
+    Bad lines are written to the new folder ``quarantine`` with a reason.
+    """
+    lines = log_lines(spark, tables)
+    E.quarantine_bad_lines(lines).write.parquet(quarantine or new_location(spark, "bad-lines"))
+    return E.envelopes_table(lines)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,8 +24,8 @@ def write_documents(docs: DataFrame, target: str | None = None, fmt: str = "json
 
     ``fmt="jsonl"`` writes JSON lines under ``target``.  Any other format is
     handed to ``DataFrameWriter.format(fmt)`` with ``options`` after the
-    text is parsed with ``schema`` (required there); ``target`` is passed as
-    the save path when given.
+    text is parsed with ``schema`` (required there) into columns beside the
+    other ones of ``docs``; ``target`` is passed as the save path when given.
     """
     if fmt == "jsonl":
         if target is None:
@@ -34,7 +34,8 @@ def write_documents(docs: DataFrame, target: str | None = None, fmt: str = "json
         return
     if schema is None:
         raise ValueError(f"format {fmt!r} writes typed rows: give the document schema")
-    typed = docs.select(F.from_json("doc", schema).alias("_d")).select("_d.*")
+    others = [c for c in docs.columns if c != "doc"]
+    typed = docs.select(*others, F.from_json("doc", schema).alias("_d")).select(*others, "_d.*")
     w = typed.write.format(fmt).mode(mode).options(**(options or {}))
     if target is None:
         w.save()

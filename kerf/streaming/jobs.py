@@ -24,14 +24,16 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerf.functions.envelope import ARRAY_KEY
 from kerf.functions.text import numeric_text_above, utf8_text
 from kerf.operators import messages as M
 from kerf.operators.documents import without_member
+from kerf.sources.tables import read_or_empty
 from kerf.streaming.sinks import (JsonLinesRowWriter, ProgressCounter, await_with_reports, batch_folder,
-                                  latest_by_key, observe_rows, read_batches, start_append, to_row_writer,
-                                  write_batch)
+                                  latest_by_key, observe_rows, read_batches, read_row_files, start_append,
+                                  to_row_writer, write_batch)
 
 def decoded(records: DataFrame, with_key: bool = True) -> DataFrame:
     """Record identity, timestamp, and key/value decoded as UTF-8 text."""
@@ -63,7 +65,7 @@ def append_messages_to_files(records: DataFrame, folder: str, checkpoint: str, r
             await_with_reports(q, report_every_s, lambda: report(f"appended rows: {counter.totals.get('rows', 0)}"))
     finally:
         spark.streams.removeListener(counter)
-    return spark.read.parquet(folder).select("topic", "partition", "offset", "timestamp", "key", "value")
+    return read_or_empty(spark, folder, "topic string, partition int, offset bigint, timestamp timestamp, key string, value string")
 
 
 def show_batches(records: DataFrame, checkpoint: str, columns: Sequence[str] = ("topic", "partition", "offset", "value"),
@@ -91,7 +93,7 @@ def show_batches(records: DataFrame, checkpoint: str, columns: Sequence[str] = (
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     if keep:
-        return read_batches(spark, keep).select(*columns)
+        return read_batches(spark, keep, view.schema).select(*columns)
     return None
 
 
@@ -106,13 +108,20 @@ class DocumentStore:
     ``<folder>/batch_id=<n>/kind=<doc|bad>``: good records carry the stored
     document, bad ones the raw value and a reason, and every row its number
     of copies in the batch (the ledger the counts come from).
+
+    ``deliver`` is called with each batch's documents (_id, log_time, doc)
+    before the batch commits, to store them elsewhere too, for example with
+    :func:`kerf.sinks.documents.write_documents` in any format.  A retried
+    batch is delivered again, so the target should replace by ``_id``.
     """
     folder: str
     checkpoint: str
+    deliver: Callable[[DataFrame], None] | None = None
     totals: dict[int, tuple[int, int, int]] = field(default_factory=dict)
 
     def _records(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.folder)
+        return read_batches(spark, self.folder, "kind string, _id string, topic string, partition int, offset bigint, doc string, "
+                            "log_time timestamp, value binary, reason string, copies bigint")
 
     def documents(self, spark: SparkSession) -> DataFrame:
         """Stored documents, one per ``_id`` (latest write wins)."""
@@ -177,6 +186,9 @@ def documents_writer(store: DocumentStore, topic: str = M.TELEMETRY_TOPIC,
         out.write.mode("overwrite").partitionBy("kind").parquet(batch_folder(store.folder, batch_id))
         m = obs.get
         n, g = int(m.get("rows") or 0), int(m.get("good") or 0)
+        if store.deliver is not None:
+            written = store._records(batch.sparkSession).where((F.col("batch_id") == batch_id) & (F.col("kind") == "doc"))
+            store.deliver(written.select("_id", "log_time", "doc"))
         store.totals[batch_id] = (n, g, n - g)
 
     return each
@@ -196,9 +208,9 @@ def topic_to_documents(records: DataFrame, store: DocumentStore, report_every_s:
                        report: Callable[[str], None] = print) -> DataFrame:
     """Stream telemetry records into documents until the input is consumed.
 
-    Prints the running message count every ``report_every_s`` seconds, and
-    checks at the end that the reported good count equals the stored
-    documents.
+    Reports the running message count of this run every ``report_every_s``
+    seconds.  The last report counts what the store holds, earlier runs
+    included and copies left out, and is checked against the documents.
     """
     spark = records.sparkSession
     q = start_documents_stream(records, store)
@@ -210,14 +222,15 @@ def topic_to_documents(records: DataFrame, store: DocumentStore, report_every_s:
     await_with_reports(q, report_every_s, say)
     docs = store.documents(spark)
     n_docs = docs.count()
-    n_good = store.counts(spark).first()["n_good"]
-    if n_docs != n_good:
-        raise RuntimeError(f"stored {n_docs} documents but counted {n_good} good records")
+    total = store.counts(spark).first()
+    if n_docs != total["n_good"]:
+        raise RuntimeError(f"stored {n_docs} documents but counted {total['n_good']} good records")
+    report(f"{_dt.datetime.now():%Y-%m-%d %H:%M:%S} stored documents={n_docs} bad={total['n_bad']}")
     return docs
 
 
 def resume_documents_stream(records: DataFrame, store: DocumentStore, stop_after_batches: int = 2,
-                            timeout_s: float = 600.0) -> DataFrame:
+                            timeout_s: float = 600.0, report: Callable[[str], None] = print) -> DataFrame:
     """Run the document stream, stop it after some committed batches, then
     restart it from the same checkpoint until the input is consumed."""
     spark = records.sparkSession
@@ -230,7 +243,7 @@ def resume_documents_stream(records: DataFrame, store: DocumentStore, stop_after
         time.sleep(0.2)
     q.stop()
     q.awaitTermination()
-    return topic_to_documents(records, store, report_every_s=5.0, report=lambda _m: None)
+    return topic_to_documents(records, store, report=report)
 
 
 def count_messages(records: DataFrame, store: DocumentStore, report_every_s: float = 60.0,
@@ -250,13 +263,17 @@ class EnvelopeTable:
     folder: str
     checkpoint: str
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        df = read_batches(spark, self.folder).where(F.col("kind") == "item")
-        cols = [c for c in df.columns if c not in ("kind", "batch_id", "value", "reason")]
-        return latest_by_key(df, ["partition", "offset", "item_pos"]).select(*cols)
+    def rows(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """Item rows with the columns ``names``."""
+        schema = T.StructType.fromDDL("kind string, partition int, offset bigint, item_pos int")
+        for name in names:
+            schema = schema.add(name, "string")
+        df = read_batches(spark, self.folder, schema).where(F.col("kind") == "item")
+        return latest_by_key(df, ["partition", "offset", "item_pos"]).select(*schema.names[1:])
 
     def bad(self, spark: SparkSession) -> DataFrame:
-        df = read_batches(spark, self.folder).where(F.col("kind") == "bad")
+        schema = "kind string, partition int, offset bigint, value binary, reason string"
+        df = read_batches(spark, self.folder, schema).where(F.col("kind") == "bad")
         return latest_by_key(df, ["partition", "offset"]).select("partition", "offset", "value", "reason")
 
 
@@ -302,7 +319,7 @@ def envelopes_to_table(records: DataFrame, table: EnvelopeTable, envelope_names:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
-    return table.rows(records.sparkSession)
+    return table.rows(records.sparkSession, [*envelope_names, *item_names])
 
 
 def items_above(column: str = "CompleteRate", threshold: float = 20) -> Callable[[Callable], Column]:
@@ -325,8 +342,7 @@ def custom_row_sink(records: DataFrame, folder: str, checkpoint: str, writer=Non
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    schema = "topic string, partition int, offset bigint, key string, value string"
-    return spark.read.schema(schema).json(folder + "/*/*.jsonl")
+    return read_row_files(spark, folder, "topic string, partition int, offset bigint, key string, value string")
 
 
 __all__ = [

@@ -13,17 +13,21 @@ Replay safety rests on two mechanisms:
 from __future__ import annotations
 
 import json
-import os
+import re
 import sys
 import time
 import uuid
 from collections.abc import Callable
 
+from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from kerf.sources.tables import read_or_empty
+
 BATCH_COL = "batch_id"
 
 
@@ -71,22 +75,26 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """All per-batch folders under ``root`` with a ``batch_id`` column."""
-    r = spark.read.format(fmt)
-    if schema is not None:
-        r = r.schema(schema)
-    return r.load(root)
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """All per-batch folders under ``root`` with a ``batch_id`` column.
+
+    The schema is given, so a stream that has written no row yet reads as an
+    empty table.
+    """
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    return read_or_empty(spark, root, T.StructType([*fields, T.StructField(BATCH_COL, T.LongType())]), fmt)
 
 
 def latest_by_key(df: DataFrame, key: list[str], order: str = BATCH_COL) -> DataFrame:
     """One row per key: the one from the latest batch (replace by key).
 
-    Rows of one key share a window partition; a key is written at most a
-    handful of times (redeliveries), so no partition grows with the data.
+    Keys that occur in several batches (redeliveries) are found from the key
+    columns alone; usually few, they then remove their older rows.  Within a
+    batch a key is unique.
     """
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
-    return df.withColumn("_rk", F.row_number().over(w)).where("_rk = 1").drop("_rk")
+    seen = df.groupBy(*key).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    again = seen.where("_first < _last").drop("_first")
+    return df.join(again, key, "left").where(F.col("_last").isNull() | (F.col(order) == F.col("_last"))).drop("_last")
 
 
 class ProgressCounter(StreamingQueryListener):
@@ -144,38 +152,48 @@ def await_with_reports(query: StreamingQuery, every_s: float, report: Callable[[
 
 class JsonLinesRowWriter:
     """Example row writer for ``writeStream.foreach``: one JSON-lines file
-    per (partition, epoch) under a shared folder.
+    per (partition, epoch) under a shared folder, given as a path or a URI.
 
     ``open`` runs once per partition and epoch on an executor, ``process``
-    once per row, ``close`` once at the end.  Re-running an epoch rewrites
-    the same file, so retries do not duplicate rows.  On failure the writer
-    removes the file it created in that attempt.
+    once per row, ``close`` once at the end.  A task that runs again replaces
+    its own file.  A restarted stream may cut an unfinished epoch into other
+    partitions, so each writer has its own ``run`` folder in an epoch and
+    :func:`read_row_files` takes the latest: make a new writer per start.
+    On failure the writer removes the file it created in that attempt.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = re.sub("^file:/(?=[^/])", "file:///", folder)
+        self.run = time.time_ns()
         self._fh = None
-        self._path = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        d = os.path.join(self.folder, f"epoch={epoch_id}")
-        os.makedirs(d, exist_ok=True)
-        self._path = os.path.join(d, f"part-{partition_id:05d}.jsonl")
-        self._tmp = f"{self._path}.{uuid.uuid4().hex}.tmp"
-        self._fh = open(self._tmp, "w", encoding="utf-8")
+        self._fs, root = fs.FileSystem.from_uri(self.folder)
+        folder = f"{root}/epoch={epoch_id}/run={self.run}"
+        self._fs.create_dir(folder)
+        self._path = f"{folder}/part-{partition_id:05d}.jsonl"
+        self._tmp = f"{folder}/_{partition_id:05d}-{uuid.uuid4().hex}"  # readers skip names with this first character
+        self._fh = self._fs.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
-        self._fh.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
+        self._fh.write((json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n").encode())
 
     def close(self, error) -> None:
         if self._fh is None:
             return
         self._fh.close()
         if error is None:
-            os.replace(self._tmp, self._path)
+            self._fs.move(self._tmp, self._path)
         else:
-            os.remove(self._tmp)
+            self._fs.delete_file(self._tmp)
+
+
+def read_row_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that :class:`JsonLinesRowWriter` stored: of each epoch, its latest run."""
+    rows = read_or_empty(spark, folder, f"{schema}, epoch bigint, run bigint", "json")
+    last = rows.groupBy("epoch").agg(F.max("run").alias("run"))
+    return rows.join(last, ["epoch", "run"], "left_semi").drop("epoch", "run")
 
 
 def to_row_writer(df: DataFrame, writer, checkpoint: str, available_now: bool = True,

@@ -314,7 +314,7 @@ def test_logs_to_table_and_daily_load(spark, odd, model, scratch):
     got = sorted(tuple(r)[:-1] for r in again.collect())
     want_days = sorted(r for r in want if model["lines"][(r[0], r[1])][0] in days)
     assert got == want_days
-    assert loads.loaded_days(spark, f"{root}/loaded") == days
+    assert list(loads.loaded_days(spark, f"{root}/loaded")) == days
 
 
 def test_merge_of_separately_stored_parts(spark, odd):
