@@ -5,7 +5,14 @@ a document's score is the sum of the log-probabilities of all its words.  The
 network adds up one table row per neighbour, and predicts a word in two
 steps: its group, then its place in the group.
 
-The vocabulary comes from the counts of all words.  Training passes over the
+The vocabulary comes from the counts of all words.  The most frequent words,
+more of them the larger the corpus, have places of their own.  Each other
+word shares a place with the words as long as it; its probability among them
+is its share of their occurrences.  The counts of these words can be too many
+for one machine, so they are joined to the documents rather than sent to all
+tasks.
+
+Training passes over the
 whole corpus: each task starts from the same weights and learns from its own
 documents, predicting another quarter of all positions in each round, and the
 weights are averaged by the words they have seen.
@@ -24,27 +31,45 @@ from pyspark.sql import functions as F
 from kerf.llm.batches import pieces
 from kerf.llm.words import word_hashes
 
-GROUPS, PLACES, HIDDEN = 16, 32, 32
+HIDDEN = 32
+LEAST_SIDE = 24
 NEIGHBOURS = (-2, -1, 1, 2)
 EDGE = 0  # stands beyond both ends of a document
-RARE = 31  # words without a number of their own, by length
-FREQUENT = GROUPS * PLACES - 1 - RARE
+RARE = 31  # places for words without one of their own, by length
 MASKED = 4  # each round predicts one position in so many
 BATCH = 4096
 COUNTED = 1 << 20
 
 
+def network_side(n_words: int) -> int:
+    """How many groups, and places in each, suit a corpus of so many words.
+
+    Numbers then grow with the cube root of the corpus, and the work per word with its sixth root.
+    """
+    return max(LEAST_SIDE, int(np.ceil(4 * n_words ** (1 / 6))))
+
+
+def _length_class(sizes: np.ndarray) -> np.ndarray:
+    return np.minimum(np.maximum(sizes, 1), RARE)
+
+
 @dataclass
 class Vocabulary:
     """Numbers for words: frequent ones have their own, others share one with words as long."""
 
     hashes: np.ndarray  # ascending
     numbers: np.ndarray
+    side: int
+    shared: np.ndarray  # by length, how often words without a number of their own occur
+
+    @property
+    def frequent(self) -> int:
+        return self.side ** 2 - 1 - RARE
 
-    def stream(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words of some texts with two edges around each text: numbers, places of words, text of each word."""
+    def stream(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All words of some texts with two edges around each text: numbers, places of words, text and hash of each word."""
         hashes, at, sizes = word_hashes(texts)
-        numbers = FREQUENT + np.minimum(np.maximum(sizes, 1), RARE)
+        numbers = self.frequent + _length_class(sizes)
         if len(self.hashes):
             found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             numbers = np.where(self.hashes[found] == hashes, self.numbers[found], numbers)
@@ -52,124 +77,146 @@ class Vocabulary:
         places = np.arange(len(numbers)) + 2 * (text + 1)
         stream = np.full(len(numbers) + 2 * (len(texts) + 1), EDGE)
         stream[places] = numbers
-        return stream, places, text
+        return stream, places, text, hashes
+
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    x /= x.sum(axis=1, keepdims=True)
+    return x
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
+
+def _log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The logarithm of the softmax of each row at one column."""
     x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    return x[np.arange(len(x)), at] - np.log(np.exp(x).sum(axis=1))
 
 
 class WindowNetwork:
-    """All weights in one matrix: a table per neighbour, two output layers, group biases, and three bias rows."""
-
-    def __init__(self, weights: np.ndarray | None = None):
-        if weights is None:
-            weights = np.random.Generator(np.random.PCG64(3)).normal(0, 0.1, (len(NEIGHBOURS) * GROUPS * PLACES + 2 * HIDDEN + GROUPS + 3, HIDDEN))
-        self.weights = weights.astype(np.float32)
-        cuts = np.cumsum([0, *[GROUPS * PLACES] * len(NEIGHBOURS), HIDDEN, HIDDEN, GROUPS, 3])
-        parts = [self.weights[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        self.tables, (self.to_group, self.to_place, self.by_group, self.bias), self.cuts = parts[:len(NEIGHBOURS)], parts[len(NEIGHBOURS):], cuts
-        self._seen = np.full_like(self.weights, 1e-3)  # squared slopes so far
+    """All weights in one vector: a table per neighbour, two output layers, biases of places by group, and three biases."""
+
+    def __init__(self, side: int, weights: np.ndarray | None = None):
+        shapes = [*[(side * side, HIDDEN)] * len(NEIGHBOURS), (HIDDEN, side), (HIDDEN, side), (side, side), (HIDDEN,), (side,), (side,)]
+        cuts = np.cumsum([0, *(int(np.prod(s)) for s in shapes)])
+        if weights is None:  # in whole rows of HIDDEN
+            weights = np.random.Generator(np.random.PCG64(3)).normal(0, 0.1, -(-cuts[-1] // HIDDEN) * HIDDEN)
+        self.side, self.weights = side, weights.astype(np.float32)
+        seen = np.full_like(self.weights, 1e-3)  # squared slopes so far
+        parts, seen_parts = ([x[a:b].reshape(s) for a, b, s in zip(cuts[:-1], cuts[1:], shapes, strict=True)] for x in (self.weights, seen))
+        n = len(NEIGHBOURS)
+        self.tables, self.layers, self._seen_tables, self._seen_layers = parts[:n], parts[n:], seen_parts[:n], seen_parts[n:]
 
     def _forward(self, stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hidden = self.bias[0] + sum(table[stream[at + k]] for table, k in zip(self.tables, NEIGHBOURS, strict=True))
-        hidden = np.maximum(hidden, 0.1 * hidden)
-        groups = _log_softmax(hidden @ self.to_group[:, :GROUPS] + self.bias[1, :GROUPS])
-        places = _log_softmax(hidden @ self.to_place + self.bias[2] + self.by_group[stream[at] // PLACES])
-        return hidden, groups, places
+        to_group, to_place, by_group, bias, group_bias, place_bias = self.layers
+        hidden = bias + sum(table[stream[at + k]] for table, k in zip(self.tables, NEIGHBOURS, strict=True))
+        hidden = np.maximum(hidden, np.float32(0.1) * hidden)
+        return hidden, hidden @ to_group + group_bias, hidden @ to_place + place_bias + by_group[stream[at] // self.side]
 
     def log_probabilities(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The log-probability of the word at each place, given its neighbours."""
+        """The log-probability of the number at each place, given its neighbours."""
         out = np.empty(len(at))
         for start in range(0, len(at), BATCH):
             here = at[start:start + BATCH]
             _, groups, places = self._forward(stream, here)
-            row, words = np.arange(len(here)), stream[here]
-            out[start:start + BATCH] = groups[row, words // PLACES] + places[row, words % PLACES]
+            words = stream[here]
+            out[start:start + BATCH] = _log_share(groups, words // self.side) + _log_share(places, words % self.side)
         return out
 
     def learn(self, stream: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
         """One step of gradient descent with rates by weight (AdaGrad) for the words at some places."""
         hidden, groups, places = self._forward(stream, at)
         row, words = np.arange(len(at)), stream[at]
-        to_groups, to_places = np.exp(groups), np.exp(places)
-        to_groups[row, words // PLACES] -= 1
-        to_places[row, words % PLACES] -= 1
-        slope = np.zeros_like(self.weights)
-        parts = [slope[a:b] for a, b in zip(self.cuts[:-1], self.cuts[1:], strict=True)]
-        back = (to_groups @ self.to_group[:, :GROUPS].T + to_places @ self.to_place.T) * np.where(hidden > 0, 1, 0.1).astype(np.float32)
-        for part, k in zip(parts, NEIGHBOURS, strict=False):
-            _add_rows(part, stream[at + k], back)
-        parts[-4][:, :GROUPS], parts[-3][:] = hidden.T @ to_groups, hidden.T @ to_places
-        _add_rows(parts[-2], words // PLACES, to_places)
-        parts[-1][0], parts[-1][1, :GROUPS], parts[-1][2] = back.sum(axis=0), to_groups.sum(axis=0), to_places.sum(axis=0)
-        slope /= len(at)
-        self._seen += slope * slope
-        self.weights -= rate * slope / np.sqrt(self._seen)
-
-
-def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+        to_groups, to_places = _softmax(groups), _softmax(places)
+        to_groups[row, words // self.side] -= 1
+        to_places[row, words % self.side] -= 1
+        to_groups /= len(at)
+        to_places /= len(at)
+        back = (to_groups @ self.layers[0].T + to_places @ self.layers[1].T) * np.where(hidden > 0, np.float32(1), np.float32(0.1))
+        by_group = np.zeros_like(self.layers[2])
+        rows, sums = _sum_rows(words // self.side, to_places)
+        by_group[rows] = sums
+        slopes = [hidden.T @ to_groups, hidden.T @ to_places, by_group, back.sum(axis=0), to_groups.sum(axis=0), to_places.sum(axis=0)]
+        for part, seen, slope in zip(self.layers, self._seen_layers, slopes, strict=True):
+            seen += slope * slope
+            part -= rate * slope / np.sqrt(seen)
+        for table, seen, k in zip(self.tables, self._seen_tables, NEIGHBOURS, strict=True):
+            rows, slope = _sum_rows(stream[at + k], back)  # other rows have no slope
+            squares = seen[rows] + slope * slope
+            seen[rows] = squares
+            table[rows] -= rate * slope / np.sqrt(squares)
+
+
+def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``at`` and the sums of their rows."""
     order = np.argsort(at, kind="stable")
     ranked = at[order]
     first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    to[ranked[first]] = np.add.reduceat(rows[order], first, axis=0)
+    return ranked[first], np.add.reduceat(rows[order], first, axis=0)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """How often each word occurs in all texts: (word, a 64-bit hash; n)."""
+    """How often each word occurs in all texts: (word, a 64-bit hash; length, its class by length; n)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        seen, lengths, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(counts)], ["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(lengths.astype(np.int32)), pa.array(counts)], ["word", "length", "n"])
 
         for batch in batches:
             for piece in pieces(batch):
-                new, n = np.unique(word_hashes(piece.column("text").cast(pa.binary()).to_pylist())[0], return_counts=True)
-                seen, at = np.unique(np.concatenate((seen, new)), return_inverse=True)
-                counts = np.bincount(at, np.concatenate((counts, n)), len(seen)).astype(np.int64)
+                hashes, _, sizes = word_hashes(piece.column("text").cast(pa.binary()).to_pylist())
+                new, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                lengths = np.concatenate((lengths, _length_class(sizes[first])))
+                seen, first, at = np.unique(np.concatenate((seen, new)), return_index=True, return_inverse=True)
+                lengths, counts = lengths[first], np.bincount(at, np.concatenate((counts, n)), len(seen)).astype(np.int64)
                 if len(seen) > COUNTED:
                     yield out()
-                    seen, counts = seen[:0], counts[:0]
+                    seen, lengths, counts = seen[:0], lengths[:0], counts[:0]
         yield out()
 
-    return docs.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "word long, length int, n long").groupBy("word", "length").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(docs: DataFrame) -> Vocabulary:
-    """The most frequent words of all texts; of equally frequent ones those with the smaller hash."""
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+def build_vocabulary(counts: DataFrame) -> Vocabulary:
+    """Number the most frequent of the counted words; of equally frequent ones those with the smaller hash."""
+    shared = np.zeros(RARE + 1, np.int64)
+    for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():
+        shared[row["length"]] = row["n"]
+    words = Vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int64), network_side(int(shared.sum())), shared)
+    top = counts.orderBy(F.desc("n"), "word").limit(words.frequent).toPandas()
+    np.subtract.at(shared, top["length"].to_numpy(np.int64), top["n"].to_numpy(np.int64))
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order + 1)
+    words.hashes, words.numbers = hashes[order], order + 1
+    return words
 
 
 def train_network(docs: DataFrame, words: Vocabulary, *, rounds: int = 2) -> WindowNetwork:
     """Train on every text; ``rounds`` (up to 4) passes predict a quarter of all positions each."""
-    network = WindowNetwork()
+    network = WindowNetwork(words.side)
     columns = [f"w{k}" for k in range(HIDDEN)]
     for round_ in range(rounds):
         start = network.weights
 
         def run(batches: Iterator[pa.RecordBatch], start: np.ndarray = start, round_: int = round_) -> Iterator[pa.RecordBatch]:
-            own, n = WindowNetwork(start.copy()), 0
+            own, n = WindowNetwork(words.side, start.copy()), 0
             for batch in batches:
                 for piece in pieces(batch):
-                    stream, places, _ = words.stream(piece.column("text").cast(pa.binary()).to_pylist())
+                    stream, places, *_ = words.stream(piece.column("text").cast(pa.binary()).to_pylist())
                     for k in range(round_, len(places), MASKED * BATCH):
                         at = places[k:k + MASKED * BATCH:MASKED]
                         own.learn(stream, at)
                         n += len(at)
             if n:
-                rows = len(own.weights)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(rows, dtype=np.int32)), pa.array(np.full(rows, n)), *(pa.array(c) for c in own.weights.T.copy())],
+                table = own.weights.reshape(-1, HIDDEN)
+                rows = len(table)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(rows, dtype=np.int32)), pa.array(np.full(rows, n)), *(pa.array(c) for c in table.T.copy())],
                                                  ["row", "n", *columns])
 
         learned = docs.mapInArrow(run, "row int, n long, " + ", ".join(f"{c} float" for c in columns))
         mean = learned.groupBy("row").agg(*[(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in columns]).orderBy("row").toPandas()
         if len(mean):
-            network = WindowNetwork(mean[columns].to_numpy())
+            network = WindowNetwork(words.side, mean[columns].to_numpy().ravel())
     return network
 
 
@@ -184,17 +231,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
     time and score alike; other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    words = build_vocabulary(texts.select("text"))
-    network = train_network(texts.select("text"), words)
+    counts = count_words(texts.select("text")).checkpoint()
+    words = build_vocabulary(counts)
+    weights = train_network(texts.select("text"), words).weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = WindowNetwork(words.side, weights)
+        log_shared = np.log(np.maximum(words.shared, 1))
         for batch in batches:
             for piece in pieces(batch):
-                stream, places, text = words.stream(piece.column("text").cast(pa.binary()).to_pylist())
-                n = np.bincount(text, minlength=piece.num_rows)
-                total = np.bincount(text, network.log_probabilities(stream, places), piece.num_rows)
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)],
-                                                 ["doc_id", "n_words", "log_likelihood", "per_word"])
+                stream, places, text, hashes = words.stream(piece.column("text").cast(pa.binary()).to_pylist())
+                each, length = network.log_probabilities(stream, places), stream[places] - words.frequent
+                rare = length > 0
+                each[rare] -= log_shared[length[rare]]
+                ends = np.cumsum([0, *np.bincount(text[rare], minlength=piece.num_rows)])
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), pa.array(np.bincount(text, minlength=piece.num_rows)), pa.array(np.bincount(text, each, piece.num_rows)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
+                    ["doc_id", "n_words", "known", "rare"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {key}, n_words long, log_likelihood double, per_word double")
+    scored = (texts.mapInArrow(run, f"doc_id {key}, n_words long, known double, rare array<long>")
+              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    # a word that occurs once adds log 1, so it need not be found
+    joined = (scored.select("row", F.explode("rare").alias("word")).join(counts.where("n > 1").select("word", "n"), "word")
+              .groupBy("row").agg(F.sum(F.log("n")).alias("counted")))
+    total = F.col("known") + F.coalesce("counted", F.lit(0.0))
+    return (scored.drop("rare").join(joined, "row", "left")
+            .select("doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word")))
