@@ -14,7 +14,7 @@ tasks.
 
 Training passes over the
 whole corpus: each task starts from the same weights and learns from its own
-documents, predicting another quarter of all positions in each round, and the
+documents, predicting the other half of all positions in each round, and the
 weights are averaged by the words they have seen.
 """
 
@@ -36,7 +36,7 @@ LEAST_SIDE = 24
 NEIGHBOURS = (-2, -1, 1, 2)
 EDGE = 0  # stands beyond both ends of a document
 RARE = 31  # places for words without one of their own, by length
-MASKED = 4  # each round predicts one position in so many
+ROUNDS = 2  # each predicts one position in so many, together they predict all
 BATCH = 4096
 COUNTED = 1 << 20
 
@@ -148,6 +148,8 @@ class WindowNetwork:
 
 def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of ``at`` and the sums of their rows."""
+    if at.max() < 1 << 16:
+        at = at.astype(np.uint16)  # sorted by radix, several times faster
     order = np.argsort(at, kind="stable")
     ranked = at[order]
     first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
@@ -191,11 +193,11 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     return words
 
 
-def train_network(docs: DataFrame, words: Vocabulary, *, rounds: int = 2) -> WindowNetwork:
-    """Train on every text; ``rounds`` (up to 4) passes predict a quarter of all positions each."""
+def train_network(docs: DataFrame, words: Vocabulary) -> WindowNetwork:
+    """Train on every word of every text, in passes that take turns at the positions."""
     network = WindowNetwork(words.side)
     columns = [f"w{k}" for k in range(HIDDEN)]
-    for round_ in range(rounds):
+    for round_ in range(ROUNDS):
         start = network.weights
 
         def run(batches: Iterator[pa.RecordBatch], start: np.ndarray = start, round_: int = round_) -> Iterator[pa.RecordBatch]:
@@ -203,8 +205,8 @@ def train_network(docs: DataFrame, words: Vocabulary, *, rounds: int = 2) -> Win
             for batch in batches:
                 for piece in pieces(batch):
                     stream, places, *_ = words.stream(piece.column("text").cast(pa.binary()).to_pylist())
-                    for k in range(round_, len(places), MASKED * BATCH):
-                        at = places[k:k + MASKED * BATCH:MASKED]
+                    for k in range(round_, len(places), ROUNDS * BATCH):
+                        at = places[k:k + ROUNDS * BATCH:ROUNDS]
                         own.learn(stream, at)
                         n += len(at)
             if n:
