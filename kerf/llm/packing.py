@@ -4,7 +4,7 @@ Only the number of pieces of each length matters for a packing, so the plan
 is made from that histogram, whose size is the sequence length.  First a
 dominance reduction in the manner of Martello and Toth fixes sequences that
 some best packing contains: the longest remaining piece together with a
-piece or pair that no other choice can beat.  Best fit decreasing packs what
+piece or pair of pieces that no other choice can beat.  Best fit decreasing packs what
 the reduction leaves.  Both work on all pieces of equal lengths at once, so
 the plan takes as long for a billion documents as for a thousand.  The pieces
 then find their places by their number among the pieces of their length.
@@ -36,7 +36,10 @@ def reduce_by_dominance(counts: dict[int, int], capacity: int) -> tuple[list[tup
     For a piece x with room r beside it, the longest fitting piece y
     dominates every other choice if y fills r, if nothing fits beside x, or
     if no two remaining pieces fit into r together.  If two fit but never
-    three, y also dominates when no fitting pair is longer in sum than y.
+    three, y also dominates when no fitting pair is longer in sum than y, and
+    y with the longest piece z that fits beside both dominates when no two
+    pieces longer than z fit into r together: of any pair, one is then at most
+    as long as y and the other as z.
     Lengths are tried from the longest down, again and again until nothing
     more can be fixed.
     """
@@ -67,6 +70,15 @@ def reduce_by_dominance(counts: dict[int, int], capacity: int) -> tuple[list[tup
         if y == room or alone or never_three and _best_pair(lengths, left, x, room) <= y:
             take((x, y), left[x] // 2 if x == y else min(left[x], left[y]))
             return True
+        if never_three:
+            at = bisect_left(lengths, room - y + 1) - 1
+            while at >= 0 and left[lengths[at]] <= (x, y).count(lengths[at]):
+                at -= 1
+            longer = [k for k in lengths[at + 1:at + 4] for _ in range(min(2, left[k] - (k == x)))][:2]
+            if at >= 0 and (len(longer) < 2 or sum(longer) > room):
+                pattern = (x, y, lengths[at])
+                take(pattern, min(left[k] // pattern.count(k) for k in pattern))
+                return True
         return False
 
     more = True

@@ -89,6 +89,10 @@ def test_dominance_fixes_only_what_a_best_packing_has():
         assert sum(n for _, n in fixed) + fewest(rest, capacity) == fewest(items, capacity)
 
 
+def test_dominance_fixes_three_pieces_together():
+    assert reduce_by_dominance({5: 1, 3: 1, 2: 1}, 10) == ([((5, 3, 2), 1)], {})
+
+
 def test_packing_keeps_every_token_once(documents, texts, byte_file):
     _, expected = ids_of(byte_file, texts)
     rows = pack_documents(documents(texts), byte_file).orderBy("doc_id", "piece").collect()
