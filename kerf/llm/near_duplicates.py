@@ -30,8 +30,9 @@ from kerf.llm.hashing import mix
 from kerf.llm.words import shingle_sets
 
 SKETCH = 32
-#: Two sketches of sets with similarity 0.8 share fewer values than this once in ten million times.
-SHARED = 16
+#: Two sketches of sets with similarity 0.8 share fewer values than this less than once in ten million
+#: times, also when one set holds the other, which is when they share the fewest.
+SHARED = 12
 LIST_ROWS = 1024
 FAMILY_SHINGLES = 1 << 20
 
