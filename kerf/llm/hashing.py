@@ -3,13 +3,17 @@
 The sum of ``code[byte] * base ** position`` over a prefix is kept for every
 position; the difference of two prefixes, shifted to position 0, is the
 substring's hash.  Equal substrings have equal hashes wherever they stand
-and whichever process computes them.
+and whichever process computes them.  Such sums are alike for some long
+patterned strings that differ, so long substrings are hashed by themselves.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
+#: Substrings of so many bytes get their XXH3 hash; patterns that give equal sums need at least 1024.
+LONG = 512
 _BASE = 0x9E3779B97F4A7C15
 _TABLES = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
 
@@ -36,15 +40,18 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 class SubstringHashes:
     """Hashes of any substrings of ``data``, an array of bytes."""
 
-    def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
+    def __init__(self, data: np.ndarray):
         up, self._down = _powers(len(data) + 1)
-        self._total = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(codes[data] * up[:len(data)], out=self._total[1:])
+        self._data, self._total = data, np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(BYTE_CODES[data] * up[:len(data)], out=self._total[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._total[ends] - self._total[starts]) * self._down[starts])
+        found = mix((self._total[ends] - self._total[starts]) * self._down[starts])
+        for k in np.flatnonzero(ends - starts >= LONG).tolist():
+            found[k] = xxhash.xxh3_64_intdigest(self._data[starts[k]:ends[k]])
+        return found
 
     def of_length(self, n: int) -> np.ndarray:
-        """The hashes of all substrings of one length, by their starts."""
+        """The hashes of all substrings of one length, below LONG, by their starts."""
         count = max(0, len(self._total) - n)
         return mix((self._total[n:n + count] - self._total[:count]) * self._down[:count])

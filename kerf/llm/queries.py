@@ -11,6 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerf.llm.alignment import align_tokens
+from kerf.llm.filter_audit import audit_filters
+from kerf.llm.fingerprints import compare_with_edits
 from kerf.llm.language import identify_language, train_language_model
 from kerf.llm.near_duplicates import link_near_duplicates
 from kerf.llm.packing import pack_documents
@@ -90,3 +93,20 @@ def repeated_text_removed(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without 200-byte strings that occur anywhere else."""
     cut = cut_repeated_text(_documents(spark, tables))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of all documents, and how they follow when half of a text is replaced."""
+    return compare_with_edits(_documents(spark, tables))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with a digest of the groups."""
+    aligned = align_tokens(_documents(spark, tables), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five document filters removes in every order of them, by language."""
+    return audit_filters(_documents(spark, tables), read_table(spark, tables, "labels"))

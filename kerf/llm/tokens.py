@@ -20,6 +20,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from kerf.llm.batches import PIECE_BYTES
 from kerf.llm.hashing import SubstringHashes
 
 #: Distinct pieces that an encoder remembers (about 40 bytes each); beyond it, it starts anew.
@@ -42,6 +43,47 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
     return cuts[~other]
 
 
+def parts_of_long(text: bytes, cuts: Callable[[np.ndarray], np.ndarray]) -> Iterator[bytes]:
+    """A text in parts of about PIECE_BYTES, cut where ``cuts`` allows."""
+    start, size = 0, PIECE_BYTES
+    while start + size < len(text):
+        found = cuts(np.frombuffer(text, np.uint8, size, start))
+        if len(found):
+            yield text[start:start + int(found[-1])]
+            start, size = start + int(found[-1]), PIECE_BYTES
+        else:
+            size *= 2
+    yield text[start:]
+
+
+class PieceNumbers:
+    """Number the distinct pieces of texts from 0, in the order in which they are met."""
+
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray] = piece_starts):
+        self._cuts, self._known, self._number = cuts, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """The number of each piece in order, the offsets of the texts among them (end included), and the pieces that are new."""
+        joined = b"".join(texts)
+        if not joined:
+            return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64), []
+        data, bounds = np.frombuffer(joined, dtype=np.uint8), np.cumsum([0, *map(len, texts)])
+        starts = np.union1d(self._cuts(data), bounds[:-1][np.diff(bounds) > 0])
+        ends = np.append(starts[1:], len(data))
+        hashes, first, at = np.unique(SubstringHashes(data)(starts, ends), return_index=True, return_inverse=True)
+        place = np.searchsorted(self._known, hashes)
+        new = np.append(self._known, np.uint64(0))[place] != hashes
+        new[place == len(self._known)] = True
+        if new.any():
+            self._number = np.insert(self._number, place[new], np.arange(len(self), len(self) + int(new.sum())))
+            self._known = np.insert(self._known, place[new], hashes[new])
+        pieces = [joined[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
+        return self._number[np.searchsorted(self._known, hashes)][at], np.searchsorted(starts, bounds), pieces
+
+
 class PieceEncoder:
     """Encode texts (UTF-8) by their pieces.
 
@@ -56,41 +98,34 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known, self._number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._pieces = PieceNumbers()
         self._ids, self._starts = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[str]) -> None:
         found = self._encode(pieces)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        used, first = self._starts[-1], len(self._starts) - 1
+        used = self._starts[-1]
         self._starts = np.concatenate((self._starts, used + np.cumsum(lengths)))
         while self._starts[-1] > len(self._ids):
             self._ids = np.concatenate((self._ids, np.zeros_like(self._ids)))
         self._ids[used:self._starts[-1]] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, self._starts[-1] - used)
-        at = np.searchsorted(self._known, hashes)
-        self._known = np.insert(self._known, at, hashes)
-        self._number = np.insert(self._number, at, np.arange(first, first + len(pieces)))
 
     def _plain(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of texts without special tokens."""
-        joined = b"".join(texts)
-        if not joined:
-            return [np.zeros(0, np.uint32) for _ in texts]
-        data, bounds = np.frombuffer(joined, dtype=np.uint8), np.cumsum([0, *map(len, texts)])
-        starts = np.union1d(piece_starts(data), bounds[:-1][np.diff(bounds) > 0])
-        ends = np.append(starts[1:], len(data))
-        hashes, first, at = np.unique(SubstringHashes(data)(starts, ends), return_index=True, return_inverse=True)
-        if len(self._known) > REMEMBERED:
+        if sum(map(len, texts)) > 2 * PIECE_BYTES:
+            return [np.concatenate([self._short([part])[0] for part in parts_of_long(text, piece_starts)]) for text in texts]
+        return self._short(texts)
+
+    def _short(self, texts: list[bytes]) -> list[np.ndarray]:
+        if len(self._pieces) > REMEMBERED:
             self._forget()
-        new = ~np.isin(hashes, self._known, assume_unique=True)
-        if new.any():
-            self._learn(hashes[new], [joined[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)])
-        at = self._number[np.searchsorted(self._known, hashes)][at]
+        at, bounds, new = self._pieces(texts)
+        if new:
+            self._learn(new)
         lengths = self._starts[at + 1] - self._starts[at]
         offsets = np.concatenate(([0], np.cumsum(lengths)))
         ids = self._ids[np.repeat(self._starts[at] - offsets[:-1], lengths) + np.arange(offsets[-1])]
-        cuts = offsets[np.searchsorted(starts, bounds)]
-        return [ids[a:b] for a, b in itertools.pairwise(cuts)]
+        return [ids[a:b] for a, b in itertools.pairwise(offsets[bounds])]
 
     def __call__(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
@@ -115,14 +150,8 @@ def byte_letters() -> str:
     return "".join(chr(b) if b in plain else chr(next(others)) for b in range(256))
 
 
-@functools.lru_cache(maxsize=4)
-def byte_level_encoder(path: str) -> PieceEncoder:
-    """An encoder for a byte-level BPE file of the tokenizers library, without added special tokens.
-
-    One encoder serves all tasks that run one after another in a process.
-    """
-    with open(path, encoding="utf-8") as f:
-        special = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+def byte_level_pieces(path: str) -> Callable[[list[str]], list[list[int]]]:
+    """A function from pieces to their ids by a byte-level BPE file of the tokenizers library; special tokens are plain text."""
     words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
     letters, tokenize = byte_letters(), Tokenizer.from_file(path).model.tokenize
     space = letters[0x20]
@@ -136,4 +165,15 @@ def byte_level_encoder(path: str) -> PieceEncoder:
                 out.append([t.id for word in words.findall(piece) for t in tokenize(charmap_decode(word.encode(), "strict", letters)[0])])
         return out
 
-    return PieceEncoder(encode, special)
+    return encode
+
+
+@functools.lru_cache(maxsize=4)
+def byte_level_encoder(path: str) -> PieceEncoder:
+    """An encoder for a byte-level BPE file of the tokenizers library, without added special tokens.
+
+    One encoder serves all tasks that run one after another in a process.
+    """
+    with open(path, encoding="utf-8") as f:
+        special = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+    return PieceEncoder(byte_level_pieces(path), special)

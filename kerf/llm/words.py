@@ -12,21 +12,22 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from kerf.llm.hashing import BYTE_CODES, SubstringHashes, mix
+from kerf.llm.hashing import SubstringHashes, mix
 
 SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_FOLDED = BYTE_CODES.copy()
-_FOLDED[0x41:0x5B] = _FOLDED[0x61:0x7B]
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[0x41:0x5B] += 0x20
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words in order, the offsets at which each text's words begin, and the words' bytes.
 
-    The second array has one entry more than there are texts.
+    The second array has one entry more than there are texts.  Without
+    ``fold``, capital letters count as themselves.
     """
     data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
     if not len(data):
@@ -34,7 +35,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data])).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return SubstringHashes(data, _FOLDED)(starts, ends), np.searchsorted(starts, bounds), ends - starts
+    return SubstringHashes(_FOLDED[data] if fold else data)(starts, ends), np.searchsorted(starts, bounds), ends - starts
 
 
 def shingle_sets(texts: list[bytes], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
