@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kerf.llm.batches import PIECE_BYTES, pieces
 from kerf.llm.groups import map_groups
+from kerf.llm.hashing import distinct
 from kerf.llm.perfect_hash import PerfectHash
 from kerf.llm.tokens import PieceNumbers, byte_letters, byte_level_pieces, parts_of_long, piece_starts
 
@@ -134,7 +135,7 @@ class Aligner:
         first = np.repeat(np.arange(len(n)), n)
         second = np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
         pairs = ids[0][first].astype(np.uint64) << _WIDE | ids[1][second].astype(np.uint64)
-        cuts = np.intersect1d(ends[0], ends[1])
+        cuts = np.intersect1d(ends[0], ends[1], assume_unique=True)
         at = [np.concatenate(([0], np.searchsorted(own, cuts) + 1)) for own in ends]
         piece = np.repeat(np.arange(len(new)), counts[0])
         n_groups = np.bincount(piece[at[0][1:] - 1], minlength=len(new))
@@ -194,12 +195,12 @@ def _count_pairs(byte_file: str, piece_file: str):
 
         for _, numbers, bounds in _aligned(batches, align):
             row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            own = np.unique(row * len(align) + numbers)  # each piece once per document
+            own = distinct(row * len(align) + numbers)  # each piece once per document
             pairs, of = align.links(own % max(len(align), 1))
-            distinct, place = np.unique(pairs, return_inverse=True)
-            held = np.unique(own[of] // max(len(align), 1) * max(len(distinct), 1) + place) % max(len(distinct), 1)
-            seen, at = np.unique(np.concatenate((seen, distinct)), return_inverse=True)
-            counts = np.bincount(at, np.concatenate((counts, np.bincount(held, minlength=len(distinct)))), len(seen)).astype(np.int64)
+            found, place = np.unique(pairs, return_inverse=True)
+            held = distinct(own[of] // max(len(align), 1) * max(len(found), 1) + place) % max(len(found), 1)
+            seen, at = np.unique(np.concatenate((seen, found)), return_inverse=True)
+            counts = np.bincount(at, np.concatenate((counts, np.bincount(held, minlength=len(found)))), len(seen)).astype(np.int64)
             if len(seen) > SLICE_PAIRS:
                 yield out()
                 seen, counts = seen[:0], counts[:0]
@@ -302,10 +303,10 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             align = _aligner(byte_file, piece_file)
             for piece, numbers, bounds in _aligned(batches, align):
-                distinct, at = np.unique(numbers, return_inverse=True)
-                pairs, of = align.links(distinct)
+                own, at = np.unique(numbers, return_inverse=True)
+                pairs, of = align.links(own)
                 counts, best = table(pairs)
-                found = np.stack((np.bincount(of, best, len(distinct)), np.bincount(of, counts, len(distinct))), axis=1).astype(np.int64)
+                found = np.stack((np.bincount(of, best, len(own)), np.bincount(of, counts, len(own))), axis=1).astype(np.int64)
                 sums = _sums(np.concatenate((align.values[numbers, 1:], found[at]), axis=1), bounds)
                 groups, names = align.groups, numbers.tolist()
                 yield pa.RecordBatch.from_arrays(

@@ -49,33 +49,38 @@ def find_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprints(texts: list[bytes], kept: int = KEPT) -> list[np.ndarray]:
-    """The fingerprint of each text: its ``kept`` anchors with the smallest hashes, at their first positions, in order of hash."""
+    """The fingerprint of each text: its ``kept`` anchors with the smallest hashes, in order of hash.
+
+    An anchor that a text repeats counts each time, under a hash of its own.
+    """
     joined = _GAP.join([b"", *texts, b""])
     data = np.frombuffer(joined, np.uint8)
-    sizes = np.array([len(t) for t in texts])
+    sizes = np.array([len(t) for t in texts], np.int64)
     bounds = np.cumsum([0, *(sizes + len(_GAP))])
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint32))]
     for start in range(0, bounds[-1], STEP):
         at, anchor = find_anchors(data[start:min(start + STEP, bounds[-1]) + len(_GAP)])
-        at += start
-        text = np.searchsorted(bounds, at, side="right") - 1
-        order = np.lexsort((at, anchor, text))
+        found.append((at + start, anchor))
+    at, anchor = (np.concatenate(c) for c in zip(*found, strict=True))
+    text = np.searchsorted(bounds, at, side="right") - 1
+
+    order = np.lexsort((anchor, text))  # stable, so by position last
+    text, anchor, at = text[order], anchor[order], at[order]
+    place = np.arange(len(at))
+    new = np.insert((text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]), 0, True)[:len(at)]
+    earlier = place - np.maximum.accumulate(np.where(new, place, 0))
+    again = np.flatnonzero(earlier)
+    if len(again):
+        anchor[again] = mix(anchor[again] + (earlier[again].astype(np.uint64) << np.uint64(32))) >> np.uint64(32)
+        order = np.lexsort((anchor, text))
         text, anchor, at = text[order], anchor[order], at[order]
-        new = np.insert((text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1]), 0, True)[:len(at)]
-        text, anchor, at = text[new], anchor[new], at[new]
-        few = (np.arange(len(text)) - np.searchsorted(text, text) < kept) & (sizes[text] > 0)
-        found.append((text[few], anchor[few], at[few]))
-    text, anchor, at = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 3
-    entries = np.zeros(len(at), _ENTRY)
-    entries["anchor"], entries["position"] = anchor, at - bounds[text]
+
     cuts = np.searchsorted(text, np.arange(len(texts) + 1))
-    if len(found) == 1:
-        return [entries[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    out = []
-    for own in (entries[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)):  # of a text in several steps, the first positions
-        _, first = np.unique(own["anchor"], return_index=True)
-        out.append(own[first[:kept]])
-    return out
+    few = np.flatnonzero((place - cuts[text] < kept) & (sizes[text] > 0))
+    entries = np.zeros(len(few), _ENTRY)
+    entries["anchor"], entries["position"] = anchor[few], at[few] - bounds[text[few]]
+    cuts = np.searchsorted(text[few], np.arange(len(texts) + 1))
+    return [entries[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def likeness(a: np.ndarray, b: np.ndarray, kept: int = KEPT) -> float:

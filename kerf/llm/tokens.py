@@ -21,7 +21,7 @@ import regex
 from tokenizers import Tokenizer
 
 from kerf.llm.batches import PIECE_BYTES
-from kerf.llm.hashing import SubstringHashes
+from kerf.llm.hashing import SubstringHashes, distinct
 
 #: Distinct pieces that an encoder remembers (about 40 bytes each); beyond it, it starts anew.
 REMEMBERED = 3_000_000
@@ -71,7 +71,7 @@ class PieceNumbers:
         if not joined:
             return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64), []
         data, bounds = np.frombuffer(joined, dtype=np.uint8), np.cumsum([0, *map(len, texts)])
-        starts = np.union1d(self._cuts(data), bounds[:-1][np.diff(bounds) > 0])
+        starts = distinct(np.concatenate((self._cuts(data), bounds[:-1][np.diff(bounds) > 0])))
         ends = np.append(starts[1:], len(data))
         hashes, first, at = np.unique(SubstringHashes(data)(starts, ends), return_index=True, return_inverse=True)
         place = np.searchsorted(self._known, hashes)

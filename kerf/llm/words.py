@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from kerf.llm.hashing import SubstringHashes, mix
+from kerf.llm.hashing import SubstringHashes, distinct, mix
 
 SHINGLE_WORDS = 5
 
@@ -51,7 +51,7 @@ def shingle_sets(texts: list[bytes], words: int = SHINGLE_WORDS) -> Iterator[np.
     full = mix(full)
     for a, b in zip(at[:-1], at[1:], strict=True):
         if b - a >= words:
-            yield np.unique(full[a:b - words + 1])
+            yield distinct(full[a:b - words + 1])
         elif b > a:
             short = np.array([b - a], dtype=np.uint64)
             for k in range(a, b):

@@ -25,9 +25,9 @@ def test_anchors_have_their_smallest_inner_string_at_an_edge():
 
 @pytest.mark.parametrize("step", [1 << 20, 100])
 def test_fingerprints_hold_the_smallest_anchors_of_whole_texts(monkeypatch, step):
-    expected = fingerprints.fingerprints([b"", b"x", *map(str.encode, texts_of(random.Random(3), 5))])
+    expected = fingerprints.fingerprints([b"", b"x", b"For " * 200, *map(str.encode, texts_of(random.Random(3), 5))])
     monkeypatch.setattr(fingerprints, "STEP", step)
-    got = fingerprints.fingerprints([b"", b"x", *map(str.encode, texts_of(random.Random(3), 5))])
+    got = fingerprints.fingerprints([b"", b"x", b"For " * 200, *map(str.encode, texts_of(random.Random(3), 5))])
     assert [a.tobytes() for a in got] == [a.tobytes() for a in expected]
     assert len(got[0]) == 0 < len(got[1]) and max(map(len, got)) <= fingerprints.KEPT
 
@@ -48,6 +48,12 @@ def test_every_row_is_compared_with_its_successor(spark, documents):
     assert got[205].near_next == 1 and got[205].fingerprint == got[206].fingerprint
 
 
+def test_repeated_words_keep_their_weight():
+    text = b"The start. " + b"For " * 4000 + " ".join(texts_of(random.Random(6), 20)).encode()[:14000]
+    own, half, other = fingerprints.fingerprints([text, text[:15000] + b"Other words " * 1250, b"Nothing like that"])
+    assert 0.2 < fingerprints.likeness(own, half) < 0.8 and fingerprints.likeness(own, other) == 0
+
+
 def test_few_rows(spark, documents):
     assert fingerprints.compare_with_edits(documents([])).count() == 0
     alone = fingerprints.compare_with_edits(documents(["only one"])).collect()
