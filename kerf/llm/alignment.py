@@ -25,14 +25,16 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerf.llm.batches import PIECE_BYTES, pieces
+from kerf.llm.batches import pieces
 from kerf.llm.groups import map_groups
 from kerf.llm.hashing import distinct
 from kerf.llm.perfect_hash import PerfectHash
 from kerf.llm.tokens import PieceNumbers, byte_letters, byte_level_pieces, parts_of_long, piece_starts
 
 #: Distinct pieces of text that an aligner remembers (about 200 bytes each); beyond it, it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+#: Bytes of text that are aligned at a time; their tokens take many times as much memory.
+TEXT_BYTES = 1 << 20
 #: Pairs of ids in a table that is sent to all tasks, at 12 bytes each.
 SLICE_PAIRS = 1 << 23
 #: Counts in a block of a dense vector, and how many vectors are summed at a time.
@@ -103,11 +105,11 @@ class Aligner:
         for text in texts:
             own = 0
             if text:
-                for part in parts_of_long(b" " + text, self._second.cuts) if len(text) > PIECE_BYTES else [b" " + text]:
+                for part in parts_of_long(b" " + text, self._second.cuts, TEXT_BYTES) if len(text) > TEXT_BYTES else [b" " + text]:
                     found.append(part)
                     own += 1
             sizes.append(own)
-        step = 1 if sum(map(len, found)) > 2 * PIECE_BYTES else max(len(found), 1)
+        step = 1 if sum(map(len, found)) > 2 * TEXT_BYTES else max(len(found), 1)
         numbers, ends = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         for k in range(0, len(found), step):
             own, bounds, new = self._numbers(found[k:k + step])
@@ -174,7 +176,7 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _aligned(batches: Iterator[pa.RecordBatch], align: Aligner) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches with their piece numbers and offsets; texts that their tokens do not give back have none."""
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, limit=TEXT_BYTES):
             if len(align) > REMEMBERED:
                 align.forget()
             numbers, bounds = align(piece.column("text").cast(pa.binary()).to_pylist())

@@ -43,14 +43,14 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
     return cuts[~other]
 
 
-def parts_of_long(text: bytes, cuts: Callable[[np.ndarray], np.ndarray]) -> Iterator[bytes]:
-    """A text in parts of about PIECE_BYTES, cut where ``cuts`` allows."""
-    start, size = 0, PIECE_BYTES
+def parts_of_long(text: bytes, cuts: Callable[[np.ndarray], np.ndarray], limit: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A text in parts of about ``limit`` bytes, cut where ``cuts`` allows."""
+    start, size = 0, limit
     while start + size < len(text):
         found = cuts(np.frombuffer(text, np.uint8, size, start))
         if len(found):
             yield text[start:start + int(found[-1])]
-            start, size = start + int(found[-1]), PIECE_BYTES
+            start, size = start + int(found[-1]), limit
         else:
             size *= 2
     yield text[start:]
