@@ -35,13 +35,15 @@ SKETCH = 32
 SHARED = 12
 LIST_ROWS = 1024
 FAMILY_SHINGLES = 1 << 20
+#: Text whose shingles are hashed at a time; the hashes take some forty times as much memory.
+TEXT_BYTES = 1 << 20
 
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, limit=TEXT_BYTES):
             sets = list(shingle_sets(piece.column("text").cast(pa.binary()).to_pylist()))
             prints = np.array([(mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) for s in sets], np.uint64)
             first, second = prints.reshape(-1, 2).T.copy().view(np.int64)
@@ -140,7 +142,7 @@ def link_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, limit=TEXT_BYTES):
                 found = [s.view(np.int64) for s in shingle_sets(piece.column("text").cast(pa.binary()).to_pylist())]
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("family"), piece.column("total"), pa.array(found, pa.list_(pa.int64()))],
                                                  ["rep", "family", "total", "shingles"])

@@ -30,6 +30,8 @@ from kerf.llm.hashing import SubstringHashes
 ANCHOR = 64
 #: Anchors with more different surroundings than this are compared string by string across the cluster.
 CROWDED = 4096
+#: Text whose substrings are hashed at a time; the hashes take some seventy times as much memory.
+HASHED_BYTES = 1 << 20
 _PLACE = np.uint64((1 << 23) - 1)
 
 _RANGE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -89,20 +91,37 @@ def _one_of_each(doc_id: np.ndarray, start: np.ndarray, length: np.ndarray, at:
 
 
 def _find_stretches(length: int):
+    def found_in(keys: list[int], bases: list[int], parts: list[bytes]) -> pa.RecordBatch:
+        """Hash a little text at a time, but look for equal stretches among all parts."""
+        out, k = [], 0
+        while k < len(parts):
+            end, size = k + 1, len(parts[k])
+            while end < len(parts) and size + len(parts[end]) <= HASHED_BYTES:
+                size += len(parts[end])
+                end += 1
+            own = stretches(parts[k:end], length)
+            own[0] += k
+            out.append(own)
+            k = end
+        part, *found = np.concatenate(out, axis=1) if out else np.zeros((6, 0), np.int64)
+        found[0] = found[0] + np.array(bases, np.int64)[part]
+        return _one_of_each(np.array(keys, np.int64)[part], *found)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                keys, parts, base = [], [], []
+                keys, bases, parts, size = [], [], [], 0
                 for key, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").cast(pa.binary()).to_pylist(), strict=True):
-                    for start in range(0, max(len(text) - length + 1, 0), PIECE_BYTES):
+                    for start in range(0, max(len(text) - length + 1, 0), HASHED_BYTES):
+                        part = text[start:start + HASHED_BYTES + length - 1]
+                        if size + len(part) > 2 * PIECE_BYTES:
+                            yield found_in(keys, bases, parts)
+                            keys, bases, parts, size = [], [], [], 0
                         keys.append(key)
-                        base.append(start)
-                        parts.append(text[start:start + PIECE_BYTES + length - 1])
-                step = 1 if sum(map(len, parts)) > 2 * PIECE_BYTES - length else max(len(parts), 1)  # one very long text: part by part
-                for k in range(0, len(parts), step):
-                    part, *found = stretches(parts[k:k + step], length)
-                    found[0] = found[0] + np.array(base, np.int64)[part + k]
-                    yield _one_of_each(np.array(keys, np.int64)[part + k], *found)
+                        bases.append(start)
+                        parts.append(part)
+                        size += len(part)
+                yield found_in(keys, bases, parts)
 
     return run
 
