@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerf.operators.components import connected_components
+from kerf.operators.joins import join_facts
+
 RECORD_KEY = ["source", "line_no"]
 
 # The declared names of a switch call record, by position.
@@ -76,3 +79,24 @@ def legs_per_call(named: DataFrame) -> DataFrame:
     """
     return named.groupBy("callId").agg(
         F.count(F.lit(1)).alias("n_legs"), F.countDistinct("swId").alias("n_switches"))
+
+
+def linked_calls(named: DataFrame) -> DataFrame:
+    """Groups of calls that name each other, directly or through further calls.
+
+    ``named`` has the columns callId and oCallId of named call records.
+    Spaces around an id are no part of it; null, empty text and ``0`` name no
+    call.  Returns a row per call named in either column: callId, groupId (the
+    smallest callId of its group by code points) and n_calls, the size of the
+    group.
+    """
+    def call(name: str):
+        text = F.trim(F.col(name))
+        return F.when(~text.isin("", "0"), text).alias(name)
+
+    pairs = named.select(call("callId"), call("oCallId")).distinct().checkpoint()
+    calls = pairs.select(F.explode(F.array("callId", "oCallId")).alias("callId")).where(F.col("callId").isNotNull()).distinct()
+    groups = connected_components(pairs.where("callId is not null and oCallId is not null").select(F.col("callId").alias("a"), F.col("oCallId").alias("b")))
+    members = calls.join(groups.withColumnRenamed("node", "callId"), "callId", "left").select("callId", F.coalesce("component", "callId").alias("groupId")).checkpoint()
+    sizes = members.groupBy("groupId").agg(F.count("*").alias("n_calls")).checkpoint()
+    return join_facts(members, sizes.withColumn("n", F.col("n_calls")), ["groupId"], "n").select("callId", "groupId", "n_calls")

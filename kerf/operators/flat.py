@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerf.functions.envelope import ARRAY_KEY, flatten_declared_fields, flatten_envelope_first, parse_envelopes
 from kerf.functions.text import numeric_text_above, numeric_value
 from kerf.operators.envelopes import COLUMN_ORDER, column_order_keys, good_lines, name_positions
-from kerf.operators.lines import dedupe_lines, number_rows
+from kerf.operators.lines import dedupe_lines, number_in_source_order
 
 # Names of the cut-parameter envelope and item fields, in table order.
 CUTPARAM_ENVELOPE = ["MachineID", "CutID", "StartTime", "EndTime", "Status", "Operator"]
@@ -130,10 +130,10 @@ def first_rows(flat: DataFrame, n: int = 20, order: Sequence[str] = SOURCE_ORDER
         F.col("row_pos").cast("bigint").alias("row_pos"), *[F.col("_r")[c].alias(c) for c in flat.columns])
 
 
-def in_source_order(flat: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """All rows with ``row_pos``, their 0-based position in source order
-    (see :func:`kerf.operators.lines.number_rows`)."""
-    return number_rows(flat, list(order), "row_pos")
+def in_source_order(flat: DataFrame) -> DataFrame:
+    """All rows in source order with ``row_pos``, their 0-based position
+    (see :func:`kerf.operators.lines.number_in_source_order`)."""
+    return number_in_source_order(flat, "row_pos")
 
 
 def machine_daily_items(flat: DataFrame, column: str = "CompleteRate", threshold: float = 20) -> DataFrame:

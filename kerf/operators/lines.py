@@ -126,3 +126,22 @@ def number_rows(df: DataFrame, order: list, name: str = "row_pos") -> DataFrame:
     off = spark.createDataFrame(offsets, "_pid int, _off bigint")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return ranged.join(F.broadcast(off), "_pid").select((F.col("_off") + local).alias(name), *cols)
+
+
+def number_in_source_order(rows: DataFrame, name: str = "row_pos", block: int = 1 << 16) -> DataFrame:
+    """Sort item rows by (path, line_no, item_pos) and add ``name``, each row's 0-based position.
+
+    Rows are counted per file and block of ``line_no`` first; running sums of
+    these counts, one row per file and then per block, give each block its
+    first position, and rows are numbered inside their block only.  Nothing
+    is stored on the way: the counting pass reads no more than it needs.
+    """
+    keyed = rows.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block)))
+    counts = keyed.groupBy("path", "_blk").agg(F.count("*").alias("_n"))
+    earlier = (Window.unboundedPreceding, -1)
+    files = counts.groupBy("path").agg(F.sum("_n").alias("_n")).select(
+        "path", F.coalesce(F.sum("_n").over(Window.orderBy("path").rowsBetween(*earlier)), F.lit(0)).alias("_file"))
+    blocks = counts.select("path", "_blk", F.coalesce(F.sum("_n").over(Window.partitionBy("path").orderBy("_blk").rowsBetween(*earlier)), F.lit(0)).alias("_first"))
+    inside = F.row_number().over(Window.partitionBy("path", "_blk").orderBy("line_no", "item_pos"))
+    return (keyed.withColumn("_own", inside).join(blocks.join(files, "path"), ["path", "_blk"])
+            .select((F.col("_file") + F.col("_first") + F.col("_own") - 1).alias(name), *rows.columns).orderBy(name))

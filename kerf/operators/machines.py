@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerf.functions.envelope import declared_envelopes
 from kerf.operators.messages import TELEMETRY_TOPIC, parse_telemetry
+from kerf.operators.timelines import with_latest, with_neighbour
 
 DAY = 86400
 
@@ -95,3 +96,63 @@ def alarms_with_last_cut(records: DataFrame, lines: DataFrame, topic: str = TELE
     matched = events.withColumn("same_day", F.last("cut", ignorenulls=True).over(within)).where("kind = 1").join(
         carried, ["machine", "day"], "left").withColumn("cut", F.coalesce("same_day", "carried"))
     return matched.select("partition", "offset", "timestamp", "machine", "code", "cut.CutID", "cut.StartTime")
+
+
+RECORD_ORDER = ["timestamp", "partition", "offset"]
+
+
+def telemetry_times(records: DataFrame, topic: str = TELEMETRY_TOPIC) -> DataFrame:
+    """What each good telemetry record of a machine says happened, without its payload.
+
+    Returns machine, timestamp, partition, offset, event, has_alarm and code
+    (the alarm's, if it is a JSON string).  Works on streams too; copies of a
+    record give equal rows.
+    """
+    docs = parse_telemetry(records.where(F.col("topic") == topic)).where(F.col("doc").isNotNull())
+    alarm = F.schema_of_variant(F.try_variant_get("doc", "$.alarm", "variant")).startswith("OBJECT")
+    return docs.select(
+        text_member(F.col("doc"), "$.machine").alias("machine"), *RECORD_ORDER, text_member(F.col("doc"), "$.event").alias("event"),
+        F.coalesce(alarm, F.lit(False)).alias("has_alarm"), F.when(alarm, text_member(F.col("doc"), "$.alarm.code")).alias("code"),
+    ).where(F.col("machine").isNotNull())
+
+
+def alarm_sequences(records: DataFrame, hours: int = 24, topic: str = TELEMETRY_TOPIC) -> DataFrame:
+    """Alarms that another follows within ``hours``, before the machine has finished a cut.
+
+    Returns machine, partition, offset, timestamp and code of the alarm, and
+    next_partition, next_offset, next_timestamp and next_code of the other.
+    """
+    told = telemetry_times(records, topic).where(F.col("has_alarm") | (F.col("event") == "CUT_END")).distinct()
+    after = with_neighbour(told, "machine", RECORD_ORDER, [*RECORD_ORDER, "code", "has_alarm"], "next", following=True)
+    wait = F.unix_micros("next.timestamp") - F.unix_micros("timestamp")
+    return after.where(F.col("has_alarm") & F.col("next.has_alarm") & (wait <= hours * 3_600_000_000)).select(
+        "machine", "partition", "offset", "timestamp", "code", *[F.col(f"next.{c}").alias(f"next_{c}") for c in ("partition", "offset", "timestamp", "code")])
+
+
+def alarm_sessions(told: DataFrame, minutes: int = 10) -> DataFrame:
+    """Bursts of a machine's alarms with less than ``minutes`` between successive ones.
+
+    ``told`` has the columns of :func:`telemetry_times`, copies removed.
+    Returns machine, first_at, last_at and n_alarms.
+    """
+    alarms = with_neighbour(told.where("has_alarm"), "machine", RECORD_ORDER, ["timestamp"], "before")
+    quiet = F.unix_micros("timestamp") - F.unix_micros("before.timestamp") >= minutes * 60_000_000
+    first = F.when(F.col("before").isNull() | quiet, F.col("timestamp"))
+    return with_latest(alarms, "machine", RECORD_ORDER, first, "first_at").groupBy("machine", "first_at").agg(
+        F.max("timestamp").alias("last_at"), F.count("*").alias("n_alarms"))
+
+
+def state_changes(told: DataFrame) -> DataFrame:
+    """Unbroken runs of the same event in a machine's telemetry.
+
+    ``told`` has the columns of :func:`telemetry_times`, copies removed;
+    documents without an event are ignored.  Returns per run machine, event,
+    partition, offset and since (of its first document), until (since of the
+    next run, null for the last) and n_documents.
+    """
+    docs = with_neighbour(told.where("event is not null"), "machine", RECORD_ORDER, ["event"], "before")
+    first = F.when(F.col("before").isNull() | (F.col("before.event") != F.col("event")), F.struct(*RECORD_ORDER))
+    runs = with_latest(docs, "machine", RECORD_ORDER, first, "start").groupBy("machine", "event", "start").agg(F.count("*").alias("n_documents"))
+    runs = runs.select("machine", "event", "start.*", "n_documents")
+    return with_neighbour(runs, "machine", RECORD_ORDER, ["timestamp"], "next", following=True).select(
+        "machine", "event", "partition", "offset", F.col("timestamp").alias("since"), F.col("next.timestamp").alias("until"), "n_documents")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerf.operators import calls as C
-from kerf.session import new_location
+from kerf.session import new_location, shared_dir
 from kerf.sources.tables import field_list, read_table
 
 # Expected-result SQL (DuckDB dialect) for the call-record jobs.
@@ -70,6 +70,12 @@ def call_legs_per_call(spark: SparkSession, tables: str) -> DataFrame:
     return C.legs_per_call(_named(spark, tables))
 
 
+def linked_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of calls that refer to each other, to follow a whole chain of calls."""
+    shared_dir(spark)
+    return C.linked_calls(_named(spark, tables))
+
+
 def quarantine_bad_call_records(spark: SparkSession, tables: str) -> DataFrame:
     return C.quarantine_bad_records(_records(spark, tables), field_list(spark, tables, "call_record"))
 

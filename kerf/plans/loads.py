@@ -26,7 +26,7 @@ from kerf.sources.logs import scan_log_lines
 from kerf.sources.tables import read_or_empty
 
 FLAT_KEY = ["path", "line_no", "item_pos"]
-LEDGER = "dt date, loaded_at timestamp, n_rows bigint"
+LEDGER = "dt date, loaded_at timestamp, n_lines bigint, digest bigint"
 
 
 @dataclass
@@ -130,14 +130,14 @@ def strict_file_load(spark: SparkSession, tables: str, table: str | None = None,
 
 
 def load_log_day(lines: DataFrame, day: _dt.date, envelope_names: Sequence[str], item_names: Sequence[str],
-                 table_dir: str, quarantine_dir: str, ledger_dir: str, n_rows: int) -> None:
+                 table_dir: str, quarantine_dir: str, ledger_dir: str, content: tuple[int, int]) -> None:
     """Load one ``dt`` into the ``dt``-partitioned flat table at ``table_dir``.
 
     The day's partition folder (and its quarantine folder) is overwritten as
     a whole, so a rerun or a run after an interruption replaces the day's
     rows; an empty result still clears the partition.  When both writes
-    finish, a row (dt, load time, ``n_rows``) is appended to the ledger of
-    loaded days; ``n_rows`` is how many log rows the day held.
+    finish, a row is appended to the ledger of loaded days, with the day's
+    ``content`` as :func:`day_contents` gives it.
     """
     spark = lines.sparkSession
     day_lines = lines.where(F.col("dt") == F.lit(day))
@@ -146,35 +146,46 @@ def load_log_day(lines: DataFrame, day: _dt.date, envelope_names: Sequence[str],
     flat.write.mode("overwrite").parquet(part)
     bad = quarantine_bad_lines(day_lines).drop("dt")
     bad.write.mode("overwrite").parquet(f"{quarantine_dir}/dt={day.isoformat()}")
-    entry = spark.createDataFrame([(day, _dt.datetime.now(_dt.timezone.utc), n_rows)], LEDGER)
+    entry = spark.createDataFrame([(day, _dt.datetime.now(_dt.timezone.utc), *content)], LEDGER)
     entry.coalesce(1).write.mode("append").parquet(ledger_dir)
 
 
-def loaded_days(spark: SparkSession, ledger_dir: str) -> dict[_dt.date, int]:
-    """Days recorded as loaded, ascending, with the log rows that each held at its last load."""
-    days = read_or_empty(spark, ledger_dir, LEDGER).groupBy("dt").agg(F.max_by("n_rows", "loaded_at"))
-    return dict(map(tuple, days.orderBy("dt").collect()))
+NO_LINES = (0, 0)
+
+
+def day_contents(lines: DataFrame) -> dict[_dt.date, tuple[int, int]]:
+    """Per ``dt``, the number of distinct lines and a checksum of them that does not depend on their order."""
+    hashes = lines.select("dt", F.xxhash64("path", "line_no", "value").alias("h")).distinct()
+    days = hashes.groupBy("dt").agg(F.count("*"), F.bit_xor("h")).collect()
+    return {day: (n, digest) for day, n, digest in days}
+
+
+def loaded_days(spark: SparkSession, ledger_dir: str) -> dict[_dt.date, tuple[int, int]]:
+    """Days recorded as loaded, with the content that each had at its last load."""
+    days = read_or_empty(spark, ledger_dir, LEDGER).groupBy("dt").agg(F.max_by(F.struct("n_lines", "digest"), "loaded_at"))
+    return {day: tuple(content) for day, content in days.collect()}
 
 
 def daily_log_load(spark: SparkSession, tables: str, root: str | None = None,
                    days: Sequence[_dt.date] | None = None) -> DataFrame:
     """Load new and changed days of the log table in ascending order, one ``dt`` at a time.
 
-    A day is loaded if it is not in the ledger, or again if its number of log
-    rows has changed since, as when a file lands late.  ``days`` names days
-    to load in any case.  Returns the partitioned table read back, ``dt``
+    A day is loaded if it is not in the ledger, or again if its lines have
+    changed since, as when a file lands late or is corrected; a day that is
+    gone from the logs loses its rows.  ``days`` names days to load in any
+    case.  Returns the partitioned table read back, ``dt``
     last.
     """
     env, items = cutparam_names(spark, tables)
     lines = log_lines(spark, tables)
     base = root or new_location(spark, "daily")
     table_dir, q_dir, ledger = f"{base}/table", f"{base}/quarantine", f"{base}/loaded"
-    present = dict(map(tuple, lines.groupBy("dt").count().orderBy("dt").collect()))
+    present = day_contents(lines)
     if days is None:
         done = loaded_days(spark, ledger)
-        days = [day for day, n in present.items() if done.get(day) != n]
+        days = sorted(day for day in present.keys() | done if present.get(day, NO_LINES) != done.get(day))
     for day in days:
-        load_log_day(lines, day, env, items, table_dir, q_dir, ledger, present.get(day, 0))
+        load_log_day(lines, day, env, items, table_dir, q_dir, ledger, present.get(day, NO_LINES))
     schema = ", ".join(["path string", "line_no bigint", "item_pos int"]
                        + [f"`{n}` string" for n in [*env, *items]] + ["dt date"])
     return read_or_empty(spark, table_dir, schema)

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerf.functions.text import numeric_value
 from kerf.operators import machines as M
+from kerf.operators.changes import change_points
+from kerf.operators.flat import flatten
+from kerf.session import shared_dir
 from kerf.sources.tables import read_table
 
 
@@ -21,3 +26,17 @@ def machine_busy_days(spark: SparkSession, tables: str) -> DataFrame:
 def alarms_with_last_cut(spark: SparkSession, tables: str) -> DataFrame:
     """Each alarm with the cut its machine had started last, to find cuts that raise alarms."""
     return M.alarms_with_last_cut(read_table(spark, tables, "topic_messages"), read_table(spark, tables, "log_lines"))
+
+
+def alarm_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Alarms followed by another within a day and before a finished cut: faults reset but not mended."""
+    return M.alarm_sequences(read_table(spark, tables, "topic_messages"), hours=24)
+
+
+def value_change_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Times at which the level of a program's ItemValue shifts: worn tools and changed settings."""
+    shared_dir(spark)
+    flat = flatten(read_table(spark, tables, "log_lines"), ["StartTime"], ["Program", "ItemValue"])
+    values = flat.select(F.col("Program").alias("group"), M.seconds(F.col("StartTime")).alias("at"), numeric_value(F.col("ItemValue")).alias("value"))
+    found = change_points(values.dropna())
+    return found.select(F.col("group").alias("Program"), F.timestamp_seconds("at").alias("shift_at"), "mean_before", "mean_after")

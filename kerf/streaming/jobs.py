@@ -30,6 +30,7 @@ from kerf.functions.envelope import ARRAY_KEY
 from kerf.functions.text import numeric_text_above, utf8_text
 from kerf.operators import messages as M
 from kerf.operators.documents import without_member
+from kerf.operators.machines import telemetry_times
 from kerf.sources.tables import read_or_empty
 from kerf.streaming.sinks import (JsonLinesRowWriter, ProgressCounter, await_with_reports, batch_folder,
                                   latest_by_key, observe_rows, read_batches, read_row_files, start_append,
@@ -68,6 +69,18 @@ def append_messages_to_files(records: DataFrame, folder: str, checkpoint: str, r
     return read_or_empty(spark, folder, "topic string, partition int, offset bigint, timestamp timestamp, key string, value string")
 
 
+def collect_telemetry_times(records: DataFrame, folder: str, checkpoint: str, topic: str = M.TELEMETRY_TOPIC) -> DataFrame:
+    """Append what each telemetry record of a machine says (see ``telemetry_times``) to files, exactly once.
+
+    Returns all that the files hold, copies removed.  Reports along a
+    machine's time read this small table, so a record that comes days late
+    takes its own place in them.
+    """
+    told = telemetry_times(records, topic)
+    start_append(told, folder, checkpoint).awaitTermination()
+    return read_or_empty(records.sparkSession, folder, told.schema).distinct()
+
+
 def show_batches(records: DataFrame, checkpoint: str, columns: Sequence[str] = ("topic", "partition", "offset", "value"),
                  keep: str | None = None, rows: int = 20, available_now: bool = True,
                  interval: str | None = None) -> DataFrame | None:
@@ -346,7 +359,7 @@ def custom_row_sink(records: DataFrame, folder: str, checkpoint: str, writer=Non
 
 
 __all__ = [
-    "DocumentStore", "EnvelopeTable", "append_messages_to_files", "count_messages",
+    "DocumentStore", "EnvelopeTable", "append_messages_to_files", "collect_telemetry_times", "count_messages",
     "custom_row_sink", "decoded", "documents_writer", "envelopes_to_table", "envelopes_writer",
     "items_above", "resume_documents_stream", "show_batches", "start_documents_stream",
     "topic_to_documents",

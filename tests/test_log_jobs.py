@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 import line_rules as R
@@ -314,7 +315,23 @@ def test_logs_to_table_and_daily_load(spark, odd, model, scratch):
     got = sorted(tuple(r)[:-1] for r in again.collect())
     want_days = sorted(r for r in want if model["lines"][(r[0], r[1])][0] in days)
     assert got == want_days
-    assert list(loads.loaded_days(spark, f"{root}/loaded")) == days
+    assert sorted(loads.loaded_days(spark, f"{root}/loaded")) == days
+
+
+def test_daily_load_follows_corrected_and_removed_days(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/log_lines.parquet")
+    days = [r.dt for r in lines.select("dt").distinct().orderBy("dt").limit(3).collect()]
+    first = lines.where(F.col("dt").isin(days))
+    corrected = first.where(F.col("dt") != days[2]).withColumn("value", F.when(F.col("dt") == days[0], F.replace("value", F.lit("MachineID\":\"L"), F.lit("MachineID\":\"K"))).otherwise(F.col("value")))
+    spark.read.parquet(f"{odd}/field_lists.parquet").write.parquet(f"{scratch}/a/field_lists.parquet")
+    spark.read.parquet(f"{odd}/field_lists.parquet").write.parquet(f"{scratch}/b/field_lists.parquet")
+    first.write.parquet(f"{scratch}/a/log_lines.parquet")
+    corrected.union(corrected.limit(50)).write.parquet(f"{scratch}/b/log_lines.parquet")
+    before = loads.daily_log_load(spark, f"{scratch}/a", root=f"{scratch}/daily").count()
+    after = collect(loads.daily_log_load(spark, f"{scratch}/b", root=f"{scratch}/daily").drop("dt"))
+    whole = loads.logs_to_table(spark, f"{scratch}/b", table="kerf_test_corrected", out_dir=f"{scratch}/load")
+    assert after == collect(whole) and len(after) < before and any("K" in (r[3] or "") for r in after)
+    spark.sql("DROP TABLE kerf_test_corrected")
 
 
 def test_merge_of_separately_stored_parts(spark, odd):
