@@ -21,7 +21,6 @@ from itertools import permutations
 from math import comb, factorial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from kerf.llm.batches import pieces
 from kerf.llm.words import word_hashes
 
 FILTERS = "ABCDE"
+STEP_COLUMNS = ["filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
 _SYMBOLS = np.isin(np.arange(256), list(b"#$%&*|"))
 _CAPITALS = np.isin(np.arange(256), range(0x41, 0x5B))
 _CONTINUED = np.isin(np.arange(256), range(0x80, 0xC0))  # bytes of a character after its first
@@ -90,8 +90,11 @@ def shapley_shares(removed: list[int]) -> list[Fraction]:
     return [row[-1] for row in rows[:n]]
 
 
-def audit_orders(counts: np.ndarray, good: np.ndarray, toxic: np.ndarray) -> pd.DataFrame:
-    """Every step of every order of the filters, from the numbers of all, good and toxic documents by their failures."""
+def audit_orders(counts: np.ndarray, good: np.ndarray, toxic: np.ndarray) -> list[tuple]:
+    """Every step of every order of the filters, from the numbers of all, good and toxic documents by their failures.
+
+    Returns one tuple per column of STEP_COLUMNS.
+    """
     removed, good_removed, toxic_removed = (coalition_removals(c).tolist() for c in (counts, good, toxic))
     n = len(counts).bit_length() - 1
     shares = [int(factorial(n) * s) for s in shapley_shares(removed)]
@@ -104,7 +107,7 @@ def audit_orders(counts: np.ndarray, good: np.ndarray, toxic: np.ndarray) -> pd.
             rows.append((name, step, total - removed[after], here, removed[1 << i] - here, int(counts[1 << i]),
                          good_removed[after] - good_removed[before], toxic_removed[after] - toxic_removed[before], shares[i]))
             before = after
-    return pd.DataFrame(rows, columns=["filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"])
+    return list(zip(*rows, strict=True))
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -147,13 +150,15 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     moved = firsts.withColumn("n", F.lit(1)).union(firsts.withColumn("failed", F.col("failed") + last).withColumn("n", F.lit(-1)))
     counted = copies.union(moved).groupBy(*kind).agg(F.sum("n").alias("n"))
 
-    def audit(part: pd.DataFrame) -> pd.DataFrame:
-        def by_failures(some: pd.DataFrame) -> np.ndarray:
-            return np.bincount(some["failed"], some["n"], 2 * last).astype(np.int64)
-
-        out = audit_orders(by_failures(part), by_failures(part[part["good"]]), by_failures(part[part["toxic"]]))
-        out.insert(0, "part", part["part"].iloc[0])
-        return out
-
-    longs = ", ".join(f"{c} long" for c in ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"))
-    return counted.groupBy("part").applyInPandas(audit, f"part string, filter_order string, step int, {longs}")
+    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, rows in zip(batch.column("part").to_pylist(), batch.column("rows").to_pylist(), strict=True):
+                counts = np.zeros((3, 2 * last), np.int64)
+                for row in rows:
+                    counts[[True, row["good"], row["toxic"]], row["failed"]] += row["n"]
+                steps = audit_orders(*counts)
+                step = pa.array(steps[1], pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array([part] * len(step)), pa.array(steps[0]), step, *map(pa.array, steps[2:])], ["part", *STEP_COLUMNS])
+
+    schema = "part string, filter_order string, step int, " + ", ".join(f"{c} long" for c in STEP_COLUMNS[2:])
+    return counted.groupBy("part").agg(F.collect_list(F.struct("failed", "good", "toxic", "n")).alias("rows")).mapInArrow(audit, schema)

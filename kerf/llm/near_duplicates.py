@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerf.llm.batches import pieces
-from kerf.llm.components import connected_components
 from kerf.llm.groups import Forest, in_block_pairs, map_groups
 from kerf.llm.hashing import mix
 from kerf.llm.words import shingle_sets
+from kerf.operators.components import connected_components
+from kerf.operators.joins import join_facts
 
 SKETCH = 32
 #: Two sketches of sets with similarity 0.8 share fewer values than this less than once in ten million
@@ -132,7 +133,7 @@ def link_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     sketches = texts.mapInArrow(_sketches, "doc_id long, n_shingles long, print1 long, print2 long, sketch array<long>").checkpoint()
     same = ["print1", "print2", "n_shingles"]
-    classes = (sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch"))).checkpoint()
+    classes = (sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch"), F.count("*").alias("copies"))).checkpoint()
 
     pairs = _families(classes)
     families = pairs.union(pairs.select("component", "component").distinct())
@@ -154,7 +155,8 @@ def link_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         return 100 * shared >= percent * (size + sizes - shared)
 
     found = connected_components(map_groups(paired, ["family", "low", "high"], _forests("shingles", linked), "a long, b long"))
-    reps = classes.join(found, classes["rep"] == found["node"], "left").select(*same, F.coalesce("component", "rep").alias("component_id"))
-    return (sketches.drop("sketch").join(reps, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    reps = classes.join(found, classes["rep"] == found["node"], "left").select(*same, F.coalesce("component", "rep").alias("component_id"), "copies").checkpoint()
+    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))  # has no class
+    filled = join_facts(sketches.drop("sketch").where("n_shingles > 0"), reps, same, "copies").select("doc_id", "n_shingles", "component_id")
+    return (filled.union(sketches.where("n_shingles = 0").select("doc_id", "n_shingles", alone))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -1,15 +1,16 @@
 """All pairs of vectors with a high cosine, by traversing two cover trees at once.
 
-On the unit sphere a cosine bound is a distance bound.  The top level of the
-tree spans the table: vectors go to the nearest of some centres, and two
-cells whose covering radii keep them too far apart never meet.  Inside a
-task the levels below halve their radius each time.  Traversing two trees at
-once, a pair of nodes is dropped when even their nearest members are too far
-apart, and taken as a whole when even their farthest are near enough; else
-the wider node is opened.
-
-Vectors without any structure lie too far apart for bounds to help; exact
-search then compares all cells with each other, in blocked matrix products.
+On the unit sphere a cosine bound is a distance bound.  Vectors are dealt
+into blocks by the nearest of some centres, and each block gets a tree of
+nested nodes, whose radii halve from level to level.  Traversing the trees of
+two blocks, a pair of nodes is dropped when even their nearest members are
+too far apart, and taken as a whole when even their farthest are near enough;
+else the wider node is opened.
+
+Where halving the radius would leave most vectors on their own, bounds can
+prune nothing: such a node is not divided, and its members are compared in
+matrix products.  Vectors without any structure so cost what exact search
+must, one product per pair of blocks.
 """
 
 from __future__ import annotations
@@ -22,11 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerf.llm.components import connected_components
 from kerf.llm.groups import Forest, map_groups
+from kerf.operators.components import connected_components
+from kerf.operators.joins import join_facts
 
 BLOCK_ROWS = 4096
 MOST_CENTRES = 1024
+#: A node is divided if its parts hold so many vectors on average.
+LEAST_PART = 8
+#: Rows of a node that are compared at a time.
+STRIP = 512
 _SLACK = 1e-6  # distances from cosines are that exact; bounds give way by as much
 
 
@@ -52,10 +58,9 @@ def cover_tree(x: np.ndarray, members: np.ndarray, reach: float = 2.0) -> Node:
     node.radius = float(distances(x[members] @ x[node.centre]).max()) + _SLACK
     while reach / 2 >= node.radius:
         reach /= 2
-    if reach < 1e-3:
-        node.children = [Node(int(m), members[i:i + 1]) for i, m in enumerate(members)]
+    if len(members) < LEAST_PART or reach < 1e-3:
         return node
-    left = members
+    left, parts = members, []
     while len(left):
         some = left[:256]
         near = distances(x[left] @ x[some].T) <= reach / 2
@@ -65,12 +70,13 @@ def cover_tree(x: np.ndarray, members: np.ndarray, reach: float = 2.0) -> Node:
                 centres.append(i)
                 free &= ~near[:len(some), i]
         owner = np.where(near[:, centres].any(axis=1), near[:, centres].argmax(axis=1), -1)
-        order = np.argsort(owner, kind="stable")
-        cuts = np.searchsorted(owner[order], np.arange(len(centres) + 1))
-        for c, a, b in zip(centres, cuts[:-1], cuts[1:], strict=True):
-            own = left[order[a:b]]
-            node.children.append(cover_tree(x, np.concatenate(([some[c]], own[own != some[c]])), reach / 2))
+        for k, c in enumerate(centres):
+            own = left[owner == k]
+            parts.append(np.concatenate(([some[c]], own[own != some[c]])))
         left = left[owner < 0]
+        if len(parts) * LEAST_PART > len(members) - len(left):
+            return node
+    node.children = [cover_tree(x, part, reach / 2) for part in parts]
     return node
 
 
@@ -89,6 +95,29 @@ class Links:
         for i in (*a.tolist(), *b.tolist()):
             self.forest.join(int(a[0]), i)
 
+    def compare(self, a: np.ndarray, b: np.ndarray, same: bool = False) -> None:
+        """Compare all vectors of ``a`` with all of ``b``, or with each other."""
+        others = self.x[b].T
+        for start in range(0, len(a), STRIP):
+            rows = a[start:start + STRIP]
+            near = self.x[rows] @ others >= self.cosine
+            if same:
+                near &= np.arange(start, start + len(rows))[:, None] < np.arange(len(b))
+            if near.any():
+                self._link(rows, b, near)
+
+    def _link(self, a: np.ndarray, b: np.ndarray, near: np.ndarray) -> None:
+        self.counts[a] += near @ self.copies[b]
+        self.counts[b] += self.copies[a] @ near
+        a, b, near = a[some := near.any(axis=1)], b[others := near.any(axis=0)], near[some][:, others]
+        while len(a):  # join one pair per row until all linked vectors are in one set
+            sets = [np.array([self.forest.find(i) for i in side.tolist()]) for side in (a, b)]
+            apart = near & (sets[0][:, None] != sets[1])
+            rows = np.flatnonzero(apart.any(axis=1))
+            for i, j in zip(a[rows].tolist(), b[apart[rows].argmax(axis=1)].tolist(), strict=True):
+                self.forest.join(i, j)
+            a, near = a[rows], near[rows]
+
     def within(self, node: Node) -> None:
         """Find the links among the members of one node."""
         if 2 * node.radius <= self.reach - _SLACK:
@@ -96,33 +125,33 @@ class Links:
                 self.counts[node.members] += self.copies[node.members].sum() - self.copies[node.members]
                 for i in node.members.tolist():
                     self.forest.join(node.centre, i)
-            return
-        for child in node.children:
-            self.within(child)
-        self.between(node.children, node.children, same=True)
+        elif node.children:
+            for child in node.children:
+                self.within(child)
+            self.between(node.children, node.children, same=True)
+        else:
+            self.compare(node.members, node.members, same=True)
 
     def between(self, left: list[Node], right: list[Node], same: bool = False) -> None:
         """Find the links between nodes of two lists; of one list with itself, each pair once."""
         centres, radii = np.array([n.centre for n in right]), np.array([n.radius for n in right])
-        for start in range(0, len(left), 512):
-            part = left[start:start + 512]
-            own = np.array([n.radius for n in part])[:, None]
-            cosines = self.x[[n.centre for n in part]] @ self.x[centres].T
-            apart, wide = distances(cosines), own + radii
+        for start in range(0, len(left), STRIP):
+            part = left[start:start + STRIP]
+            apart = distances(self.x[[n.centre for n in part]] @ self.x[centres].T)
+            wide = np.array([n.radius for n in part])[:, None] + radii
             near = apart <= self.reach + wide + _SLACK
             if same:
                 near &= np.arange(start, start + len(part))[:, None] < np.arange(len(right))
             for i, j in np.argwhere(near).tolist():
                 a, b = part[i], right[j]
-                if not a.children and not b.children:
-                    if cosines[i, j] >= self.cosine:
-                        self.take(a.members, b.members)
-                elif apart[i, j] + wide[i, j] <= self.reach - _SLACK:
+                if apart[i, j] + wide[i, j] <= self.reach - _SLACK:
                     self.take(a.members, b.members)
-                elif a.radius >= b.radius:
+                elif a.children and (a.radius >= b.radius or not b.children):
                     self.between(a.children, [b])
-                else:
+                elif b.children:
                     self.between([a], b.children)
+                else:
+                    self.compare(a.members, b.members)
 
 
 def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,47 +204,51 @@ def link_near_vectors(vectors: DataFrame, *, cosine: float = 0.95) -> DataFrame:
     radius = np.array([cells[c]["radius"] for c in blocks])
     reach = float(np.sqrt(2 - 2 * cosine)) + _SLACK
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each vector to the pairs of its block with every block that may hold a partner."""
+    pairs = [(i, j) for i in range(len(blocks)) for j in range(i, len(blocks))
+             if i == j or distances(centres[blocks[i]] @ centres[blocks[j]]) <= radius[i] + radius[j] + reach]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            away = distances(_matrix(batch.column("unit")) @ centres[blocks].T)
-            cell = batch.column("cell").to_numpy()
-            parts = np.array([cells[c]["n"] // BLOCK_ROWS + 1 for c in cell])
-            own = np.array([first_block[c] for c in cell]) + batch.column("part").to_numpy() % parts
-            row, other = np.nonzero((away <= radius + reach) | (np.arange(len(blocks)) == own[:, None]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(own[row], other).astype(np.int32)), pa.array(np.maximum(own[row], other).astype(np.int32)), pa.array(own[row].astype(np.int32)),
-                 *(batch.column(c).take(pa.array(row)) for c in ("rep", "copies", "unit"))],
-                ["low", "high", "block", "rep", "copies", "unit"])
+            cell = batch.column("cell").to_pylist()
+            parts = np.array([cells[c]["n"] // BLOCK_ROWS + 1 for c in cell], np.int64)
+            own = np.array([first_block[c] for c in cell], np.int64) + batch.column("part").to_numpy() % parts
+            yield pa.RecordBatch.from_arrays([pa.array(own), *(batch.column(c) for c in ("rep", "copies", "unit"))], ["block", "rep", "copies", "unit"])
+
+    def bind(table: pa.Table, offsets: np.ndarray) -> pa.RecordBatch:
+        """A block in one row, in order of the vectors' ids."""
+        rows = [[table.column("block")[a].as_py(), *(table.column(c).slice(a, b - a).to_numpy().tobytes() for c in ("rep", "copies")),
+                 b"".join(table.column("unit").slice(a, b - a).to_pylist())] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["block", "rep", "copies", "unit"])
 
     def compare(table: pa.Table, offsets: np.ndarray) -> pa.RecordBatch:
-        out = []
+        out = [np.zeros((3, 0), np.int64)]
         for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-            group = table.slice(a, b - a).sort_by("rep")
-            keys, block = group.column("rep").to_numpy(), group.column("block").to_numpy()
-            links = Links(_matrix(group.column("unit").combine_chunks()), group.column("copies").to_numpy(), cosine)
-            low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
-            sides = [np.flatnonzero(block == side) for side in sorted({low, high})]
-            if all(map(len, sides)):
-                trees = [cover_tree(links.x, side) for side in sides]
-                if len(trees) == 1:
-                    links.within(trees[0])
-                else:
-                    links.between(trees[:1], trees[1:])
+            reps, copies, x = (np.frombuffer(b"".join(table.column(c).slice(a, b - a).to_pylist()), t) for c, t in (("rep", np.int64), ("copies", np.int64), ("unit", np.float64)))
+            sizes = [len(r.as_py()) // 8 for r in table.column("rep").slice(a, b - a)]
+            order = np.argsort(reps)  # the root of a set is then its smallest id
+            place_ = np.argsort(order)
+            links = Links(x.reshape(len(reps), -1)[order], copies[order], cosine)
+            trees = [cover_tree(links.x, np.sort(side)) for side in np.split(place_, np.cumsum(sizes)[:-1])]
+            if len(trees) == 1:
+                links.within(trees[0])
+            else:
+                links.between(trees[:1], trees[1:])
             found = np.flatnonzero(links.counts)
-            out.append(np.stack((keys[found], links.counts[found], keys[[links.forest.find(i) for i in found.tolist()]])) if len(found) else np.zeros((3, 0), np.int64))
+            keys = reps[order]
+            out.append(np.stack((keys[found], links.counts[found], keys[np.array([links.forest.find(i) for i in found.tolist()], np.int64)])))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], ["rep", "n_links", "root"])
 
     if n:
-        paired = celled.withColumn("part", F.pmod(F.xxhash64("rep"), F.lit(1 << 30)).cast("int")).mapInArrow(
-            visit, "low int, high int, block int, rep long, copies long, unit binary")
-        found = map_groups(paired, ["low", "high"], compare, "rep long, n_links long, root long").checkpoint()
+        placed = celled.withColumn("part", F.pmod(F.xxhash64("rep"), F.lit(1 << 30)).cast("int")).mapInArrow(place, "block long, rep long, copies long, unit binary")
+        bound = map_groups(placed, ["block"], bind, "block long, rep binary, copies binary, unit binary", then=["rep"]).checkpoint()
+        meeting = spark.createDataFrame(sorted({(b, i, j) for i, j in pairs for b in (i, j)}), "block long, low long, high long")
+        found = map_groups(bound.join(meeting, "block"), ["low", "high"], compare, "rep long, n_links long, root long").checkpoint()
     else:
         found = spark.createDataFrame([], "rep long, n_links long, root long")
     counts = found.groupBy("rep").agg(F.sum("n_links").alias("others"))
     roots = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "rep")
     known = (classes.join(counts, "rep", "left").join(roots, "rep", "left")
-             .select("unit", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id")))
-    return (units.join(known, "unit", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+             .select("unit", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id"), "copies").checkpoint())
+    linked = join_facts(units.where("unit is not null"), known, ["unit"], "copies").select("vec_id", "n_links", "component_id")
+    return (linked.union(units.where("unit is null").select("vec_id", F.lit(0).cast("long"), "vec_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
