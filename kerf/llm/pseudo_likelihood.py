@@ -6,11 +6,11 @@ network adds up one table row per neighbour, and predicts a word in two
 steps: its group, then its place in the group.
 
 The vocabulary comes from the counts of all words.  The most frequent words,
-more of them the larger the corpus, have places of their own.  Each other
-word shares a place with the words as long as it; its probability among them
-is its share of their occurrences.  The counts of these words can be too many
-for one machine, so they are joined to the documents rather than sent to all
-tasks.
+more of them the larger the corpus, have places of their own.  The others
+share a quarter of all places, dealt by their hashes, so their neighbours tell
+of them too; a word's probability among those at its place is its share of
+their occurrences.  The counts of these words can be too many for one machine,
+so they are joined to the documents rather than sent to all tasks.
 
 Training passes over the
 whole corpus: each task starts from the same weights and learns from its own
@@ -35,10 +35,11 @@ HIDDEN = 32
 LEAST_SIDE = 24
 NEIGHBOURS = (-2, -1, 1, 2)
 EDGE = 0  # stands beyond both ends of a document
-RARE = 31  # places for words without one of their own, by length
+SHARED_PLACES = 4  # one place in so many is shared by words without one of their own
 ROUNDS = 2  # each predicts one position in so many, together they predict all
 BATCH = 4096
 COUNTED = 1 << 20
+_UPPER = np.uint64(33)
 
 
 def network_side(n_words: int) -> int:
@@ -49,27 +50,23 @@ def network_side(n_words: int) -> int:
     return max(LEAST_SIDE, int(np.ceil(4 * n_words ** (1 / 6))))
 
 
-def _length_class(sizes: np.ndarray) -> np.ndarray:
-    return np.minimum(np.maximum(sizes, 1), RARE)
-
-
 @dataclass
 class Vocabulary:
-    """Numbers for words: frequent ones have their own, others share one with words as long."""
+    """Numbers for words: frequent ones have their own, others share one by their hash."""
 
     hashes: np.ndarray  # ascending
     numbers: np.ndarray
     side: int
-    shared: np.ndarray  # by length, how often words without a number of their own occur
+    shared: np.ndarray  # by shared place, how often words without a number of their own occur
 
     @property
     def frequent(self) -> int:
-        return self.side ** 2 - 1 - RARE
+        return self.side ** 2 - 1 - len(self.shared)
 
     def stream(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All words of some texts with two edges around each text: numbers, places of words, text and hash of each word."""
-        hashes, at, sizes = word_hashes(texts)
-        numbers = self.frequent + _length_class(sizes)
+        hashes, at, _ = word_hashes(texts)
+        numbers = self.frequent + 1 + (hashes >> _UPPER).astype(np.int64) % len(self.shared)
         if len(self.hashes):
             found = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             numbers = np.where(self.hashes[found] == hashes, self.numbers[found], numbers)
@@ -80,70 +77,71 @@ class Vocabulary:
         return stream, places, text, hashes
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    x /= x.sum(axis=1, keepdims=True)
-    return x
-
-
-def _log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The logarithm of the softmax of each row at one column."""
-    x = x - x.max(axis=1, keepdims=True)
-    return x[np.arange(len(x)), at] - np.log(np.exp(x).sum(axis=1))
+def _odds(x: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of scores, in their place, and each row's sums over groups and over places; scores beyond 80 count as 80."""
+    np.clip(x, -80, 80, out=x)
+    np.exp(x, out=x)
+    return x, (x.reshape(-1, side) @ np.ones(side, x.dtype)).reshape(-1, 2)
 
 
 class WindowNetwork:
-    """All weights in one vector: a table per neighbour, two output layers, biases of places by group, and three biases."""
+    """All weights in one vector: a table per neighbour, the output layer for groups and places, biases of places by group, and two biases."""
 
     def __init__(self, side: int, weights: np.ndarray | None = None):
-        shapes = [*[(side * side, HIDDEN)] * len(NEIGHBOURS), (HIDDEN, side), (HIDDEN, side), (side, side), (HIDDEN,), (side,), (side,)]
+        shapes = [*[(side * side, HIDDEN)] * len(NEIGHBOURS), (HIDDEN, 2 * side), (side, side), (HIDDEN,), (2 * side,)]
         cuts = np.cumsum([0, *(int(np.prod(s)) for s in shapes)])
         if weights is None:  # in whole rows of HIDDEN
             weights = np.random.Generator(np.random.PCG64(3)).normal(0, 0.1, -(-cuts[-1] // HIDDEN) * HIDDEN)
         self.side, self.weights = side, weights.astype(np.float32)
-        seen = np.full_like(self.weights, 1e-3)  # squared slopes so far
-        parts, seen_parts = ([x[a:b].reshape(s) for a, b, s in zip(cuts[:-1], cuts[1:], shapes, strict=True)] for x in (self.weights, seen))
-        n = len(NEIGHBOURS)
-        self.tables, self.layers, self._seen_tables, self._seen_layers = parts[:n], parts[n:], seen_parts[:n], seen_parts[n:]
-
-    def _forward(self, stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        to_group, to_place, by_group, bias, group_bias, place_bias = self.layers
-        hidden = bias + sum(table[stream[at + k]] for table, k in zip(self.tables, NEIGHBOURS, strict=True))
-        hidden = np.maximum(hidden, np.float32(0.1) * hidden)
-        return hidden, hidden @ to_group + group_bias, hidden @ to_place + place_bias + by_group[stream[at] // self.side]
+        parts, n = [self.weights[a:b].reshape(s) for a, b, s in zip(cuts[:-1], cuts[1:], shapes, strict=True)], len(NEIGHBOURS)
+        self.tables, self.layers = parts[:n], parts[n:]
+        # squared slopes so far, by weight, and in the tables by row
+        self._seen_tables, self._seen_layers = [np.full(side * side, 1e-3, np.float32) for _ in self.tables], [np.full_like(x, 1e-3) for x in self.layers]
+
+    def _forward(self, stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer, and the scores of all groups and then of all places in the word's own group."""
+        output, by_group, bias, output_bias = self.layers
+        hidden = np.tile(bias, (len(at), 1))
+        for table, k in zip(self.tables, NEIGHBOURS, strict=True):
+            hidden += table.take(stream[at + k], axis=0)
+        np.maximum(hidden, np.float32(0.1) * hidden, out=hidden)
+        scores = hidden @ output
+        scores += output_bias
+        scores[:, self.side:] += by_group.take(stream[at] // self.side, axis=0)
+        return hidden, scores
 
     def log_probabilities(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The log-probability of the number at each place, given its neighbours."""
         out = np.empty(len(at))
         for start in range(0, len(at), BATCH):
             here = at[start:start + BATCH]
-            _, groups, places = self._forward(stream, here)
-            words = stream[here]
-            out[start:start + BATCH] = _log_share(groups, words // self.side) + _log_share(places, words % self.side)
+            _, scores = self._forward(stream, here)
+            row, words = np.arange(len(here)), stream[here]
+            odds, total = _odds(scores, self.side)
+            out[start:start + BATCH] = np.log(odds[row, words // self.side] / total[:, 0]) + np.log(odds[row, self.side + words % self.side] / total[:, 1])
         return out
 
     def learn(self, stream: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
-        """One step of gradient descent with rates by weight (AdaGrad) for the words at some places."""
-        hidden, groups, places = self._forward(stream, at)
-        row, words = np.arange(len(at)), stream[at]
-        to_groups, to_places = _softmax(groups), _softmax(places)
-        to_groups[row, words // self.side] -= 1
-        to_places[row, words % self.side] -= 1
-        to_groups /= len(at)
-        to_places /= len(at)
-        back = (to_groups @ self.layers[0].T + to_places @ self.layers[1].T) * np.where(hidden > 0, np.float32(1), np.float32(0.1))
-        by_group = np.zeros_like(self.layers[2])
-        rows, sums = _sum_rows(words // self.side, to_places)
+        """One step of gradient descent for the words at some places, with rates by weight and in the tables by row (AdaGrad)."""
+        hidden, scores = self._forward(stream, at)
+        row, words, share = np.arange(len(at)), stream[at], np.float32(1 / len(at))
+        off, total = _odds(scores, self.side)  # becomes the slopes of the scores
+        off.reshape(len(at), 2, -1)[:] *= (share / total)[:, :, None]
+        off[row, words // self.side] -= share
+        off[row, self.side + words % self.side] -= share
+        back = off @ self.layers[0].T
+        back *= np.where(hidden > 0, np.float32(1), np.float32(0.1))
+        by_group = np.zeros_like(self.layers[1])
+        rows, sums = _sum_rows(words // self.side, off[:, self.side:])
         by_group[rows] = sums
-        slopes = [hidden.T @ to_groups, hidden.T @ to_places, by_group, back.sum(axis=0), to_groups.sum(axis=0), to_places.sum(axis=0)]
-        for part, seen, slope in zip(self.layers, self._seen_layers, slopes, strict=True):
+        for part, seen, slope in zip(self.layers, self._seen_layers, [hidden.T @ off, by_group, back.sum(axis=0), off.sum(axis=0)], strict=True):
             seen += slope * slope
             part -= rate * slope / np.sqrt(seen)
         for table, seen, k in zip(self.tables, self._seen_tables, NEIGHBOURS, strict=True):
             rows, slope = _sum_rows(stream[at + k], back)  # other rows have no slope
-            squares = seen[rows] + slope * slope
-            seen[rows] = squares
-            table[rows] -= rate * slope / np.sqrt(squares)
+            seen[rows] += np.einsum("ij,ij->i", slope, slope) / np.float32(HIDDEN)
+            slope *= (np.float32(rate) / np.sqrt(seen[rows]))[:, None]
+            table[rows] = table.take(rows, axis=0) - slope
 
 
 def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,41 +151,41 @@ def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(at, kind="stable")
     ranked = at[order]
     first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    return ranked[first], np.add.reduceat(rows[order], first, axis=0)
+    return ranked[first], np.add.reduceat(rows.take(order, axis=0), first, axis=0)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """How often each word occurs in all texts: (word, a 64-bit hash; length, its class by length; n)."""
+    """How often each word occurs in all texts: (word, a 64-bit hash; n)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, lengths, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        seen, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(lengths.astype(np.int32)), pa.array(counts)], ["word", "length", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(counts)], ["word", "n"])
 
         for batch in batches:
             for piece in pieces(batch):
-                hashes, _, sizes = word_hashes(piece.column("text").cast(pa.binary()).to_pylist())
-                new, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                lengths = np.concatenate((lengths, _length_class(sizes[first])))
-                seen, first, at = np.unique(np.concatenate((seen, new)), return_index=True, return_inverse=True)
-                lengths, counts = lengths[first], np.bincount(at, np.concatenate((counts, n)), len(seen)).astype(np.int64)
+                hashes = np.sort(word_hashes(piece.column("text").cast(pa.binary()).to_pylist())[0])
+                first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+                seen, at = np.unique(np.concatenate((seen, hashes[first])), return_inverse=True)
+                counts = np.bincount(at, np.concatenate((counts, np.diff(first, append=len(hashes)))), len(seen)).astype(np.int64)
                 if len(seen) > COUNTED:
                     yield out()
-                    seen, lengths, counts = seen[:0], lengths[:0], counts[:0]
+                    seen, counts = seen[:0], counts[:0]
         yield out()
 
-    return docs.mapInArrow(run, "word long, length int, n long").groupBy("word", "length").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Number the most frequent of the counted words; of equally frequent ones those with the smaller hash."""
-    shared = np.zeros(RARE + 1, np.int64)
-    for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():
-        shared[row["length"]] = row["n"]
-    words = Vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int64), network_side(int(shared.sum())), shared)
+    side = network_side(counts.agg(F.sum("n")).first()[0] or 0)
+    words = Vocabulary(np.zeros(0, np.uint64), np.zeros(0, np.int64), side, np.zeros(side * side // SHARED_PLACES, np.int64))
+    place = F.shiftrightunsigned("word", int(_UPPER)) % len(words.shared)
+    for row in counts.groupBy(place.alias("place")).agg(F.sum("n").alias("n")).collect():
+        words.shared[row["place"]] = row["n"]
     top = counts.orderBy(F.desc("n"), "word").limit(words.frequent).toPandas()
-    np.subtract.at(shared, top["length"].to_numpy(np.int64), top["n"].to_numpy(np.int64))
     hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    np.subtract.at(words.shared, (hashes >> _UPPER).astype(np.int64) % len(words.shared), top["n"].to_numpy(np.int64))
     order = np.argsort(hashes)
     words.hashes, words.numbers = hashes[order], order + 1
     return words
@@ -243,9 +241,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch):
                 stream, places, text, hashes = words.stream(piece.column("text").cast(pa.binary()).to_pylist())
-                each, length = network.log_probabilities(stream, places), stream[places] - words.frequent
-                rare = length > 0
-                each[rare] -= log_shared[length[rare]]
+                each, place = network.log_probabilities(stream, places), stream[places] - words.frequent - 1
+                rare = place >= 0
+                each[rare] -= log_shared[place[rare]]
                 ends = np.cumsum([0, *np.bincount(text[rare], minlength=piece.num_rows)])
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array(np.bincount(text, minlength=piece.num_rows)), pa.array(np.bincount(text, each, piece.num_rows)),
