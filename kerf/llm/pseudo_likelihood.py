@@ -7,7 +7,7 @@ steps: its group, then its place in the group.
 
 The vocabulary comes from the counts of all words.  The most frequent words,
 more of them the larger the corpus, have places of their own.  The others
-share a quarter of all places, dealt by their hashes, so their neighbours tell
+share some of the places, dealt by their hashes, so their neighbours tell
 of them too; a word's probability among those at its place is its share of
 their occurrences.  The counts of these words can be too many for one machine,
 so they are joined to the documents rather than sent to all tasks.
@@ -35,7 +35,7 @@ HIDDEN = 32
 LEAST_SIDE = 24
 NEIGHBOURS = (-2, -1, 1, 2)
 EDGE = 0  # stands beyond both ends of a document
-SHARED_PLACES = 4  # one place in so many is shared by words without one of their own
+SHARED_PLACES = 32  # one place in so many is shared by words without one of their own
 ROUNDS = 2  # each predicts one position in so many, together they predict all
 BATCH = 4096
 COUNTED = 1 << 20
