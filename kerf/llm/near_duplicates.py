@@ -36,15 +36,13 @@ SKETCH = 32
 SHARED = 12
 LIST_ROWS = 1024
 FAMILY_SHINGLES = 1 << 20
-#: Text whose shingles are hashed at a time; the hashes take some forty times as much memory.
-TEXT_BYTES = 1 << 20
 
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch, limit=TEXT_BYTES):
+        for piece in pieces(batch):
             sets = list(shingle_sets(piece.column("text").cast(pa.binary()).to_pylist()))
             prints = np.array([(mix(s).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) for s in sets], np.uint64)
             first, second = prints.reshape(-1, 2).T.copy().view(np.int64)
@@ -64,9 +62,9 @@ def _links(keys: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], linked:
     common = counts > 1
     column = np.cumsum(common) - 1
     rows = np.repeat(np.arange(len(sets)), sizes)[common[at]]
-    bits = np.zeros((len(sets), 64 * (int(common.sum()) // 64 + 1)), dtype=bool)
-    bits[rows, column[at[common[at]]]] = True
-    words = np.packbits(bits, axis=1).view(np.uint64)
+    words = np.zeros((len(sets), int(common.sum()) // 64 + 1), dtype=np.uint64)
+    column = column[at[common[at]]]
+    np.bitwise_or.at(words.reshape(-1), rows * words.shape[1] + (column >> 6), np.uint64(1) << (column & 63).astype(np.uint64))
     forest, split = Forest(len(sets)), blocks[0] != blocks[-1]
     order = np.argsort(keys)  # the root of a set is then its smallest key
     words, sizes, blocks = words[order], sizes[order], blocks[order]
@@ -143,7 +141,7 @@ def link_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, limit=TEXT_BYTES):
+            for piece in pieces(batch):
                 found = [s.view(np.int64) for s in shingle_sets(piece.column("text").cast(pa.binary()).to_pylist())]
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("family"), piece.column("total"), pa.array(found, pa.list_(pa.int64()))],
                                                  ["rep", "family", "total", "shingles"])

@@ -30,8 +30,8 @@ from kerf.llm.hashing import SubstringHashes
 ANCHOR = 64
 #: Anchors with more different surroundings than this are compared string by string across the cluster.
 CROWDED = 4096
-#: Text whose substrings are hashed at a time; the hashes take some seventy times as much memory.
-HASHED_BYTES = 1 << 20
+#: Text among which equal stretches are counted together; its substrings are hashed PIECE_BYTES at a time.
+COUNTED_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 23) - 1)
 
 _RANGE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -96,7 +96,7 @@ def _find_stretches(length: int):
         out, k = [], 0
         while k < len(parts):
             end, size = k + 1, len(parts[k])
-            while end < len(parts) and size + len(parts[end]) <= HASHED_BYTES:
+            while end < len(parts) and size + len(parts[end]) <= PIECE_BYTES:
                 size += len(parts[end])
                 end += 1
             own = stretches(parts[k:end], length)
@@ -109,12 +109,12 @@ def _find_stretches(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, limit=COUNTED_BYTES):
                 keys, bases, parts, size = [], [], [], 0
                 for key, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").cast(pa.binary()).to_pylist(), strict=True):
-                    for start in range(0, max(len(text) - length + 1, 0), HASHED_BYTES):
-                        part = text[start:start + HASHED_BYTES + length - 1]
-                        if size + len(part) > 2 * PIECE_BYTES:
+                    for start in range(0, max(len(text) - length + 1, 0), PIECE_BYTES):
+                        part = text[start:start + PIECE_BYTES + length - 1]
+                        if size + len(part) > 2 * COUNTED_BYTES:
                             yield found_in(keys, bases, parts)
                             keys, bases, parts, size = [], [], [], 0
                         keys.append(key)
