@@ -35,6 +35,12 @@ def numeric_value(text: Column) -> Column:
     return F.when(ok, as_double)
 
 
+def utc_seconds(text: Column) -> Column:
+    """Seconds since 1970 of a UTC time written as ``YYYY-MM-DD HH:MM:SS``; null for any other text."""
+    exact = text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
+    return F.unix_seconds(F.when(exact, F.concat(text, F.lit("Z"))).try_cast("timestamp"))
+
+
 def numeric_text_above(text: Column, threshold: float) -> Column:
     """True when ``text`` (trimmed) reads as a finite decimal number > threshold.
 

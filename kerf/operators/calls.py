@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerf.functions.text import utc_seconds
 from kerf.operators.components import connected_components
 from kerf.operators.joins import join_facts
 
@@ -100,3 +101,30 @@ def linked_calls(named: DataFrame) -> DataFrame:
     members = calls.join(groups.withColumnRenamed("node", "callId"), "callId", "left").select("callId", F.coalesce("component", "callId").alias("groupId")).checkpoint()
     sizes = members.groupBy("groupId").agg(F.count("*").alias("n_calls")).checkpoint()
     return join_facts(members, sizes.withColumn("n", F.col("n_calls")), ["groupId"], "n").select("callId", "groupId", "n_calls")
+
+
+DAY = 86400
+
+
+def peak_legs(named: DataFrame) -> DataFrame:
+    """Per switch and day (UTC), the most call legs in progress at once and when that was first so.
+
+    A leg lasts from callTime up to callTime plus duration, of 1 to 86400
+    seconds; past midnight it counts on both days.  Records without a switch, a
+    valid time or such a duration are ignored.  Legs are first reduced to the
+    change per second, so a busy switch has at most 86400 rows a day.
+    """
+    length = F.when(F.col("duration").rlike(r"\A[0-9]+\z"), F.col("duration").try_cast("bigint"))
+    legs = named.select("swId", utc_seconds(F.col("callTime")).alias("start"), length.alias("length")).where(
+        F.col("swId").isNotNull() & F.col("start").isNotNull() & F.col("length").between(1, DAY))
+    first, end = F.floor(F.col("start") / DAY), F.col("start") + F.col("length")
+    days = legs.select("swId", "start", end.alias("end"), F.explode(F.sequence(first, F.floor((end - 1) / DAY))).alias("day"))
+    midnight = F.col("day") * DAY
+    steps = days.select("swId", "day", F.inline(F.array(
+        F.struct(F.greatest(F.col("start"), midnight).alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("step"))))).where(F.col("at") < midnight + DAY)
+    seconds = steps.groupBy("swId", "day", "at").agg(F.sum("step").alias("step"))
+    so_far = Window.partitionBy("swId", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(F.struct(F.col("n"), -F.col("at")))
+    return seconds.withColumn("n", F.sum("step").over(so_far)).groupBy("swId", "day").agg(peak.alias("peak")).select(
+        "swId", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), F.col("peak.n").alias("n_peak"), F.timestamp_seconds(-F.col("peak.col2")).alias("peak_at"))

@@ -326,3 +326,27 @@ def bad_lines_by_reason(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFra
     """Per day and reason: distinct bad lines, to see which fault dominates."""
     facts = bad_lines(lines, array_key=array_key).select("dt", "path", "line_no", "reason").distinct()
     return facts.groupBy("dt", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def line_wording(text: Column) -> Column:
+    """A line without what varies: values, numbers, spacing, array items, and where an unfinished object ends."""
+    for pattern, kept in [
+        (r"\\.", "_"),  # escaped characters, so that quotes pair up
+        (r"\s+", " "), (r" ?([:,{}\[\]]) ?", "$1"),
+        (r':"[^"]*+("|\z)', ':"*"'), (r"-?[0-9][0-9.]*+", "0"), (r"\{[^{}]*+\z", "{..."),
+        (r"(?<=[\[,])\{[^{}]*+\}", "{*}"),
+    ]:
+        text = F.regexp_replace(text, pattern, kept)
+    return F.array_join(F.array_distinct(F.split(text, r"(?<=\}),(?=\{)|(?<=\[)(?=\{)|(?<=\})(?=\])")), " ")
+
+
+def bad_line_templates(lines: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
+    """Bad lines grouped by reason and common wording.
+
+    Returns reason, template, n_lines (distinct lines), first_dt, last_dt, and
+    path and line_no of the first such line as an example.
+    """
+    worded = bad_lines(lines, array_key=array_key).select("dt", "path", "line_no", "reason", line_wording(F.col("value")).alias("template")).distinct()
+    return worded.groupBy("reason", "template").agg(
+        F.count("*").alias("n_lines"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.min(F.struct("path", "line_no")).alias("first"),
+    ).select("reason", "template", "n_lines", "first_dt", "last_dt", "first.path", "first.line_no")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerf.functions.envelope import declared_envelopes
+from kerf.functions.text import utc_seconds
 from kerf.operators.messages import TELEMETRY_TOPIC, parse_telemetry
-from kerf.operators.timelines import with_latest, with_neighbour
+from kerf.operators.timelines import count_before, with_latest, with_neighbour
 
 DAY = 86400
 
@@ -23,12 +24,6 @@ def text_member(doc: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
 
 
-def seconds(text: Column) -> Column:
-    """Seconds since 1970 of a UTC time written as ``YYYY-MM-DD HH:MM:SS``; null for any other text."""
-    exact = text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
-    return F.unix_seconds(F.when(exact, F.concat(text, F.lit("Z"))).try_cast("timestamp"))
-
-
 def silences(records: DataFrame, hours: int = 6, topic: str = TELEMETRY_TOPIC) -> DataFrame:
     """Stretches of more than ``hours`` (at least 1) in which a machine sent no telemetry.
 
@@ -55,7 +50,7 @@ def busy_days(lines: DataFrame) -> DataFrame:
     counts, so a machine's day has a bounded number of rows.
     """
     cuts = declared_envelopes(lines, ["MachineID", "StartTime", "EndTime"]).select(
-        "MachineID", seconds(F.col("StartTime")).alias("a"), seconds(F.col("EndTime")).alias("b"))
+        "MachineID", utc_seconds(F.col("StartTime")).alias("a"), utc_seconds(F.col("EndTime")).alias("b"))
     days = cuts.where(F.col("MachineID").isNotNull() & (F.col("b") > F.col("a"))).select(
         "MachineID", "a", "b", F.explode(F.sequence(F.floor(F.col("a") / DAY), F.floor((F.col("b") - 1) / DAY))).alias("day"))
     start = F.greatest(F.col("a") - F.col("day") * DAY, F.lit(0))
@@ -80,7 +75,7 @@ def alarms_with_last_cut(records: DataFrame, lines: DataFrame, topic: str = TELE
     alarms = docs.where(F.schema_of_variant(alarm).startswith("OBJECT")).select(
         "partition", "offset", "timestamp", text_member(F.col("doc"), "$.machine").alias("machine"),
         text_member(F.col("doc"), "$.alarm.code").alias("code")).distinct()
-    starts = declared_envelopes(lines, ["MachineID", "CutID", "StartTime"]).withColumn("at", seconds(F.col("StartTime")))
+    starts = declared_envelopes(lines, ["MachineID", "CutID", "StartTime"]).withColumn("at", utc_seconds(F.col("StartTime")))
     cuts = starts.where(F.col("MachineID").isNotNull() & F.col("CutID").isNotNull() & F.col("at").isNotNull()).groupBy(
         F.col("MachineID").alias("machine"), "at").agg(F.min("CutID").alias("CutID"), F.min("StartTime").alias("StartTime"))
 
@@ -156,3 +151,29 @@ def state_changes(told: DataFrame) -> DataFrame:
     runs = runs.select("machine", "event", "start.*", "n_documents")
     return with_neighbour(runs, "machine", RECORD_ORDER, ["timestamp"], "next", following=True).select(
         "machine", "event", "partition", "offset", F.col("timestamp").alias("since"), F.col("next.timestamp").alias("until"), "n_documents")
+
+
+def maintenance_effect(bodies: DataFrame, records: DataFrame, days: int = 7, topic: str = TELEMETRY_TOPIC) -> DataFrame:
+    """A machine's alarms in the ``days`` before and after each maintenance.
+
+    ``bodies`` holds parsed documents (doc_no, doc).  Returns doc_no, machine,
+    at, n_before, n_after (which includes the moment itself) and comparable:
+    whether there is telemetry from before the first of these days and from
+    after the last.
+    """
+    work = bodies.where(text_member(F.col("doc"), "$.kind") == "maintenance").select(
+        "doc_no", text_member(F.col("doc"), "$.machine").alias("machine"), utc_seconds(text_member(F.col("doc"), "$.at")).alias("done"))
+    edges = work.where("machine is not null and done is not null").select("*", F.explode(F.array(*[F.lit(d) for d in (-days, 0, days)])).alias("edge"))
+    edges = edges.withColumn("at", F.timestamp_seconds(F.col("done") + F.col("edge") * DAY))
+    alarms = telemetry_times(records, topic).where("has_alarm").select("machine", "partition", "offset", F.col("timestamp").alias("at")).distinct()
+    counted = count_before(edges, alarms, "machine", "at", "n")
+
+    def until(edge: int) -> Column:
+        return F.max(F.when(F.col("edge") == edge, F.col("n")))
+
+    good = parse_telemetry(records.where(F.col("topic") == topic)).where(F.col("doc").isNotNull())
+    told = good.agg(F.struct(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))).scalar()
+    around = (F.timestamp_seconds(F.col("done") - days * DAY) >= F.col("told.first")) & (F.timestamp_seconds(F.col("done") + days * DAY) <= F.col("told.last"))
+    return counted.groupBy("doc_no", "machine", "done").agg(
+        (until(0) - until(-days)).alias("n_before"), (until(days) - until(0)).alias("n_after")).withColumn("told", told).select(
+        "doc_no", "machine", F.timestamp_seconds("done").alias("at"), "n_before", "n_after", F.coalesce(around, F.lit(False)).alias("comparable"))

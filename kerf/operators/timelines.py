@@ -41,3 +41,15 @@ def with_latest(rows: DataFrame, machine: str, order: list[str], value: Column,
     before = edges.select(*_KEY, F.last("_edge", ignorenulls=True).over(earlier).alias("_before"))
     inside = F.last(name, ignorenulls=True).over(Window.partitionBy(*_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return rows.withColumn(name, inside).join(before, _KEY).withColumn(name, F.coalesce(name, "_before")).drop("_before", *_KEY)
+
+
+def count_before(marks: DataFrame, rows: DataFrame, machine: str, time: str, name: str) -> DataFrame:
+    """Add ``name`` to ``marks``: how many ``rows`` of the machine lie before the mark's time."""
+    told = rows.groupBy(machine, time).agg(F.count("*").alias("_n"))
+    both = _in_hours(marks.withColumn("_mark", F.lit(True)).unionByName(told, allowMissingColumns=True), machine, time)
+    hours = both.groupBy(*_KEY).agg(F.sum("_n").alias("_n"))
+    earlier = Window.partitionBy("_machine").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(*_KEY, F.sum("_n").over(earlier).alias("_carried"))
+    inside = F.sum("_n").over(Window.partitionBy(*_KEY).orderBy(F.unix_micros(time)).rangeBetween(Window.unboundedPreceding, -1))
+    counted = both.withColumn("_inside", inside).where("_mark").join(carried, _KEY)
+    return counted.select(*marks.columns, (F.coalesce("_inside", F.lit(0)) + F.coalesce("_carried", F.lit(0))).alias(name))

@@ -76,6 +76,11 @@ def linked_calls(spark: SparkSession, tables: str) -> DataFrame:
     return C.linked_calls(_named(spark, tables))
 
 
+def switch_peak_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """The most call legs in progress at once per switch and day, to see where capacity runs short."""
+    return C.peak_legs(_named(spark, tables))
+
+
 def quarantine_bad_call_records(spark: SparkSession, tables: str) -> DataFrame:
     return C.quarantine_bad_records(_records(spark, tables), field_list(spark, tables, "call_record"))
 

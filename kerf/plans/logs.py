@@ -13,9 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kerf.functions.text import numeric_value
 from kerf.operators import envelopes as E
 from kerf.operators import flat as FL
 from kerf.operators import lines as L
+from kerf.operators import quoted_index
+from kerf.operators import summaries as S
+from kerf.operators.columns import column_types as _types
 from kerf.session import new_location
 from kerf.sinks.files import read_csv, save_table, write_csv
 from kerf.sources.logs import scan_log_lines as _scan
@@ -266,3 +270,42 @@ def machine_daily_items(spark: SparkSession, tables: str) -> DataFrame:
     """Per machine and log day, flat items and items with CompleteRate above 20."""
     flat = FL.flatten(log_lines(spark, tables), ["MachineID"], ["CompleteRate"], keep=("path", "line_no", "dt"))
     return FL.machine_daily_items(flat, "CompleteRate", 20)
+
+
+def column_types(spark: SparkSession, tables: str) -> DataFrame:
+    """The narrowest type for all values of each flat-table column, and what stands in its way."""
+    return _types(log_lines(spark, tables))
+
+
+def bad_line_templates(spark: SparkSession, tables: str) -> DataFrame:
+    """Bad log lines by their common wording, to see which faults recur."""
+    return E.bad_line_templates(log_lines(spark, tables))
+
+
+def program_value_quantiles(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Median and 99th percentile of each program's ItemValue over the seven days up to each day.
+
+    One summary per program and day is stored in the new ``folder``; the
+    quantiles come from the summaries alone.
+    """
+    flat = FL.flatten(log_lines(spark, tables), [], ["Program", "ItemValue"], keep=("path", "line_no", "dt"))
+    values = flat.select(F.col("Program").alias("group"), "dt", numeric_value(F.col("ItemValue")).alias("value")).dropna()
+    target = folder or new_location(spark, "value-summaries")
+    S.daily_summaries(values).write.parquet(target)
+    found = S.moving_quantiles(spark.read.parquet(target), 7, [0.5, 0.99])
+    return found.select(F.col("group").alias("Program"), "dt", "n_values", F.col("quantiles")[0].alias("p50"), F.col("quantiles")[1].alias("p99"))
+
+
+# Cuts looked up when none are named.
+FIND_CUTS = tuple(f"C{n}" for n in range(10000000010, 10000000020))
+
+
+def find_cut(spark: SparkSession, tables: str, cuts: tuple[str, ...] = FIND_CUTS, folder: str | None = None) -> DataFrame:
+    """Every log line about the given cuts, good or bad, from the files that may hold them.
+
+    The lines and their index are stored in the new ``folder``; later searches
+    for any cut can use them with :func:`kerf.operators.quoted_index.find_lines`.
+    """
+    target = folder or new_location(spark, "line-index")
+    quoted_index.store_lines(log_lines(spark, tables), target)
+    return quoted_index.find_lines(spark, target, cuts).select(F.col("found").alias("CutID"), "dt", "path", "line_no", "value")

@@ -113,6 +113,13 @@ def show_batches(records: DataFrame, checkpoint: str, columns: Sequence[str] = (
 # --------------------------------------------------------------- documents
 
 
+def _up_to_first_bad(rows: DataFrame, bad: DataFrame) -> DataFrame:
+    """The rows of each topic partition up to the smallest offset that it has in ``bad``."""
+    key = ["topic", "partition"]
+    ends = bad.groupBy(*key).agg(F.min("offset").alias("_end"))  # one row per partition of the topic
+    return rows.join(F.broadcast(ends), key, "left").where("_end is null or offset <= _end").drop("_end")
+
+
 @dataclass
 class DocumentStore:
     """Folders of the message-to-document stream.
@@ -126,16 +133,30 @@ class DocumentStore:
     before the batch commits, to store them elsewhere too, for example with
     :func:`kerf.sinks.documents.write_documents` in any format.  A retried
     batch is delivered again, so the target should replace by ``_id``.
+
+    With ``on_error="fail"`` the first bad record of a topic partition ends
+    that partition's load: it is kept with its reason, and nothing after it is
+    stored, in later runs either.  ``"quarantine"`` keeps bad records aside and
+    goes on.
     """
     folder: str
     checkpoint: str
     deliver: Callable[[DataFrame], None] | None = None
+    on_error: str = "quarantine"
     totals: dict[int, tuple[int, int, int]] = field(default_factory=dict)
 
-    def _records(self, spark: SparkSession) -> DataFrame:
+    def __post_init__(self) -> None:
+        if self.on_error not in ("fail", "quarantine"):
+            raise ValueError(f"on_error is 'fail' or 'quarantine', not {self.on_error!r}")
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.folder, "kind string, _id string, topic string, partition int, offset bigint, doc string, "
                             "log_time timestamp, value binary, reason string, copies bigint")
 
+    def _records(self, spark: SparkSession) -> DataFrame:
+        stored = self._stored(spark)
+        return stored if self.on_error == "quarantine" else _up_to_first_bad(stored, stored.where(F.col("kind") == "bad"))
+
     def documents(self, spark: SparkSession) -> DataFrame:
         """Stored documents, one per ``_id`` (latest write wins)."""
         df = self._records(spark).where(F.col("kind") == "doc")
@@ -187,6 +208,9 @@ def documents_writer(store: DocumentStore, topic: str = M.TELEMETRY_TOPIC,
         # Copies are identical rows: grouping on every column counts them
         # with a hash aggregate.
         per = rows.groupBy(*M.RECORD_KEY, "doc", "value", "reason").agg(F.count(F.lit(1)).alias("copies"))
+        if store.on_error == "fail":
+            earlier = store._stored(batch.sparkSession).where((F.col("batch_id") < batch_id) & (F.col("kind") == "bad"))
+            per = _up_to_first_bad(per, per.where(F.col("doc").isNull()).select(*M.RECORD_KEY).union(earlier.select(*M.RECORD_KEY)))
         out = per.select(
             F.when(F.col("doc").isNotNull(), "doc").otherwise("bad").alias("kind"),
             F.concat_ws("-", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("_id"),
@@ -242,6 +266,22 @@ def topic_to_documents(records: DataFrame, store: DocumentStore, report_every_s:
     return docs
 
 
+def strict_topic_load(records: DataFrame, store: DocumentStore, report: Callable[[str], None] = print) -> DataFrame:
+    """Store each partition's documents up to its first bad record, and name that record.
+
+    ``store`` has ``on_error="fail"``.  A broker sends the records of a partition
+    in order of offset; if files bring later ones first, these are stored but
+    left out wherever the store is read.  Returns per partition n_stored, and failed_offset and reason of the
+    record that ended its load (null if none did).
+    """
+    if store.on_error != "fail":
+        raise ValueError('a strict load needs a store with on_error="fail"')
+    documents = topic_to_documents(records, store, report=report).groupBy("partition").agg(F.count("*").alias("n_stored"))
+    failed = store.bad(records.sparkSession).groupBy("partition").agg(F.min_by(F.struct("offset", "reason"), "offset").alias("failed"))
+    return documents.join(failed, "partition", "full").select(
+        "partition", F.coalesce("n_stored", F.lit(0)).alias("n_stored"), F.col("failed.offset").alias("failed_offset"), F.col("failed.reason").alias("reason"))
+
+
 def resume_documents_stream(records: DataFrame, store: DocumentStore, stop_after_batches: int = 2,
                             timeout_s: float = 600.0, report: Callable[[str], None] = print) -> DataFrame:
     """Run the document stream, stop it after some committed batches, then
@@ -362,5 +402,5 @@ __all__ = [
     "DocumentStore", "EnvelopeTable", "append_messages_to_files", "collect_telemetry_times", "count_messages",
     "custom_row_sink", "decoded", "documents_writer", "envelopes_to_table", "envelopes_writer",
     "items_above", "resume_documents_stream", "show_batches", "start_documents_stream",
-    "topic_to_documents",
+    "strict_topic_load", "topic_to_documents",
 ]
