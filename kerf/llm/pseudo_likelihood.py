@@ -34,10 +34,12 @@ from kerf.llm.words import word_hashes
 HIDDEN = 32
 LEAST_SIDE = 24
 NEIGHBOURS = (-2, -1, 1, 2)
+REACH = 2
 EDGE = 0  # stands beyond both ends of a document
 SHARED_PLACES = 32  # one place in so many is shared by words without one of their own
-ROUNDS = 2  # each predicts one position in so many, together they predict all
+ROUNDS = 2  # each learns from one stretch of BATCH words in so many, together they learn from all
 BATCH = 4096
+FEW = 8
 COUNTED = 1 << 20
 _UPPER = np.uint64(33)
 
@@ -85,73 +87,103 @@ def _odds(x: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WindowNetwork:
-    """All weights in one vector: a table per neighbour, the output layer for groups and places, biases of places by group, and two biases."""
+    """All weights in one vector: per word a row for each neighbour it can be, the output layer for groups and places, biases of places by group, and two biases.
+
+    It reads stretches of a stream without gaps: each word's row is then fetched
+    and changed once for all the words that it stands beside.
+    """
 
     def __init__(self, side: int, weights: np.ndarray | None = None):
-        shapes = [*[(side * side, HIDDEN)] * len(NEIGHBOURS), (HIDDEN, 2 * side), (side, side), (HIDDEN,), (2 * side,)]
+        width = len(NEIGHBOURS) * HIDDEN
+        shapes = [(side * side, width), (HIDDEN, 2 * side), (side, side), (HIDDEN,), (2 * side,)]
         cuts = np.cumsum([0, *(int(np.prod(s)) for s in shapes)])
         if weights is None:  # in whole rows of HIDDEN
             weights = np.random.Generator(np.random.PCG64(3)).normal(0, 0.1, -(-cuts[-1] // HIDDEN) * HIDDEN)
         self.side, self.weights = side, weights.astype(np.float32)
-        parts, n = [self.weights[a:b].reshape(s) for a, b, s in zip(cuts[:-1], cuts[1:], shapes, strict=True)], len(NEIGHBOURS)
-        self.tables, self.layers = parts[:n], parts[n:]
-        # squared slopes so far, by weight, and in the tables by row
-        self._seen_tables, self._seen_layers = [np.full(side * side, 1e-3, np.float32) for _ in self.tables], [np.full_like(x, 1e-3) for x in self.layers]
+        self.table, *self.layers = [self.weights[a:b].reshape(s) for a, b, s in zip(cuts[:-1], cuts[1:], shapes, strict=True)]
+        # squared slopes so far, by weight, and in the table by word and neighbour
+        self._seen_table, self._seen_layers = np.full((side * side, len(NEIGHBOURS)), 1e-3, np.float32), [np.full_like(x, 1e-3) for x in self.layers]
 
-    def _forward(self, stream: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer, and the scores of all groups and then of all places in the word's own group."""
+    def _forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer of all but the REACH outer words at both ends, and the scores of all groups and then of all places in the word's own group."""
         output, by_group, bias, output_bias = self.layers
-        hidden = np.tile(bias, (len(at), 1))
-        for table, k in zip(self.tables, NEIGHBOURS, strict=True):
-            hidden += table.take(stream[at + k], axis=0)
+        rows, n = self.table.take(near, axis=0), len(near) - 2 * REACH
+        hidden = np.tile(bias, (n, 1))
+        for k, step in enumerate(NEIGHBOURS):
+            hidden += rows[REACH + step:REACH + step + n, k * HIDDEN:(k + 1) * HIDDEN]
         np.maximum(hidden, np.float32(0.1) * hidden, out=hidden)
         scores = hidden @ output
         scores += output_bias
-        scores[:, self.side:] += by_group.take(stream[at] // self.side, axis=0)
+        scores[:, self.side:] += by_group.take(near[REACH:REACH + n] // self.side, axis=0)
         return hidden, scores
 
-    def log_probabilities(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The log-probability of the number at each place, given its neighbours."""
-        out = np.empty(len(at))
-        for start in range(0, len(at), BATCH):
-            here = at[start:start + BATCH]
-            _, scores = self._forward(stream, here)
-            row, words = np.arange(len(here)), stream[here]
+    def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
+        """The log-probability of each number but the REACH outer ones at both ends, given its neighbours."""
+        out = np.empty(len(stream) - 2 * REACH)
+        for start in range(0, len(out), BATCH):
+            near = stream[start:start + BATCH + 2 * REACH]
+            _, scores = self._forward(near)
+            row, words = np.arange(len(scores)), near[REACH:-REACH]
             odds, total = _odds(scores, self.side)
-            out[start:start + BATCH] = np.log(odds[row, words // self.side] / total[:, 0]) + np.log(odds[row, self.side + words % self.side] / total[:, 1])
+            out[start:start + BATCH] = np.log(odds[row, words // self.side] / total[:, 0] * (odds[row, self.side + words % self.side] / total[:, 1]))
         return out
 
-    def learn(self, stream: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
-        """One step of gradient descent for the words at some places, with rates by weight and in the tables by row (AdaGrad)."""
-        hidden, scores = self._forward(stream, at)
-        row, words, share = np.arange(len(at)), stream[at], np.float32(1 / len(at))
-        off, total = _odds(scores, self.side)  # becomes the slopes of the scores
-        off.reshape(len(at), 2, -1)[:] *= (share / total)[:, :, None]
+    def learn(self, near: np.ndarray, rate: float = 0.1) -> int:
+        """One step of gradient descent for all words but the REACH outer ones at both ends; returns how many they are.
+
+        Rates go by weight, and in the table by word and neighbour (AdaGrad).
+        """
+        words = near[REACH:-REACH]
+        real = words != EDGE
+        n = int(real.sum())
+        if not n:
+            return 0
+        hidden, off = self._forward(near)
+        row, share = np.arange(len(words)), real / np.float32(n)  # edges teach nothing
+        off, total = _odds(off, self.side)  # becomes the slopes of the scores
+        off.reshape(len(words), 2, -1)[:] *= (share[:, None] / total)[:, :, None]
         off[row, words // self.side] -= share
         off[row, self.side + words % self.side] -= share
         back = off @ self.layers[0].T
         back *= np.where(hidden > 0, np.float32(1), np.float32(0.1))
         by_group = np.zeros_like(self.layers[1])
-        rows, sums = _sum_rows(words // self.side, off[:, self.side:])
+        rows, sums = _sum_rows(words // self.side, np.ascontiguousarray(off[:, self.side:]))
         by_group[rows] = sums
-        for part, seen, slope in zip(self.layers, self._seen_layers, [hidden.T @ off, by_group, back.sum(axis=0), off.sum(axis=0)], strict=True):
+        for part, seen, slope in zip(self.layers, self._seen_layers, [(off.T @ hidden).T, by_group, back.sum(axis=0), off.sum(axis=0)], strict=True):
             seen += slope * slope
             part -= rate * slope / np.sqrt(seen)
-        for table, seen, k in zip(self.tables, self._seen_tables, NEIGHBOURS, strict=True):
-            rows, slope = _sum_rows(stream[at + k], back)  # other rows have no slope
-            seen[rows] += np.einsum("ij,ij->i", slope, slope) / np.float32(HIDDEN)
-            slope *= (np.float32(rate) / np.sqrt(seen[rows]))[:, None]
-            table[rows] = table.take(rows, axis=0) - slope
+        slopes = np.zeros((len(near), self.table.shape[1]), np.float32)
+        for k, step in enumerate(NEIGHBOURS):
+            slopes[REACH + step:REACH + step + len(words), k * HIDDEN:(k + 1) * HIDDEN] = back
+        rows, sums = _sum_rows(near, slopes)  # other rows have no slope
+        sums = sums.reshape(len(rows), len(NEIGHBOURS), HIDDEN)
+        seen = self._seen_table[rows] + np.einsum("ijk,ijk->ij", sums, sums) / np.float32(HIDDEN)
+        self._seen_table[rows] = seen
+        sums *= (np.float32(rate) / np.sqrt(seen))[:, :, None]
+        self.table[rows] -= sums.reshape(len(rows), -1)
+        return n
 
 
 def _sum_rows(at: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of ``at`` and the sums of their rows."""
+    """The distinct values of ``at`` and the sums of their rows.
+
+    Most values occur a few times only: their first rows are added for all values at once.
+    """
     if at.max() < 1 << 16:
         at = at.astype(np.uint16)  # sorted by radix, several times faster
     order = np.argsort(at, kind="stable")
     ranked = at[order]
     first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    return ranked[first], np.add.reduceat(rows.take(order, axis=0), first, axis=0)
+    counts = np.diff(first, append=len(at))
+    sums = rows.take(order[first], axis=0)
+    for k in range(1, FEW):
+        more = np.flatnonzero(counts > k)
+        sums[more] += rows.take(order[first[more] + k], axis=0)
+    many = np.flatnonzero(counts > FEW)
+    if len(many):
+        rest = order[np.arange(len(at)) - np.repeat(first, counts) >= FEW]
+        sums[many] += np.add.reduceat(rows.take(rest, axis=0), np.cumsum(counts[many] - FEW) - (counts[many] - FEW), axis=0)
+    return ranked[first], sums
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -202,11 +234,9 @@ def train_network(docs: DataFrame, words: Vocabulary) -> WindowNetwork:
             own, n = WindowNetwork(words.side, start.copy()), 0
             for batch in batches:
                 for piece in pieces(batch):
-                    stream, places, *_ = words.stream(piece.column("text").cast(pa.binary()).to_pylist())
-                    for k in range(round_, len(places), ROUNDS * BATCH):
-                        at = places[k:k + ROUNDS * BATCH:ROUNDS]
-                        own.learn(stream, at)
-                        n += len(at)
+                    stream = words.stream(piece.column("text").cast(pa.binary()).to_pylist())[0]
+                    for k in range(round_ * BATCH, len(stream) - 2 * REACH, ROUNDS * BATCH):
+                        n += own.learn(stream[k:k + BATCH + 2 * REACH])
             if n:
                 table = own.weights.reshape(-1, HIDDEN)
                 rows = len(table)
@@ -241,7 +271,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch):
                 stream, places, text, hashes = words.stream(piece.column("text").cast(pa.binary()).to_pylist())
-                each, place = network.log_probabilities(stream, places), stream[places] - words.frequent - 1
+                each, place = network.log_probabilities(stream)[places - REACH], stream[places] - words.frequent - 1
                 rare = place >= 0
                 each[rare] -= log_shared[place[rare]]
                 ends = np.cumsum([0, *np.bincount(text[rare], minlength=piece.num_rows)])
