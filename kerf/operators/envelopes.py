@@ -256,7 +256,8 @@ def name_positions(p: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     ``section`` is header/trailer for envelope names, item for item names;
     ``pos`` is the position inside that section (for items, inside the
     item); ``top_pos`` is the position among all top-level names, array key
-    included (null for item names).
+    included (null for item names).  Items of a line that have the same names
+    in the same order are listed once.
     """
     hdr = F.transform("header_keys", lambda k, i: F.struct(
         F.lit("envelope").alias("source"), F.lit("header").alias("section"), k.alias("name"),
@@ -264,7 +265,8 @@ def name_positions(p: DataFrame, array_key: str = ARRAY_KEY) -> DataFrame:
     trl = F.transform("trailer_keys", lambda k, i: F.struct(
         F.lit("envelope").alias("source"), F.lit("trailer").alias("section"), k.alias("name"),
         i.alias("pos"), F.array_position("keys", k).cast("int").alias("top_pos")))
-    its = F.flatten(F.transform("items", lambda m: F.transform(F.map_keys(m), lambda k, i: F.struct(
+    item_keys = F.array_distinct(F.transform("items", lambda m: F.map_keys(m)))
+    its = F.flatten(F.transform(item_keys, lambda keys: F.transform(keys, lambda k, i: F.struct(
         F.lit("item").alias("source"), F.lit("item").alias("section"), k.alias("name"),
         i.alias("pos"), F.lit(None).cast("int").alias("top_pos")))))
     return p.select("path", "line_no", F.inline(F.concat(hdr, trl, its))).withColumn(

@@ -58,17 +58,17 @@ def dedupe_resent_envelopes(lines: DataFrame) -> DataFrame:
     (smallest path in code-point order, then smallest ``line_no``), the text
     and ``n_copies``, the number of distinct lines carrying it.  Texts are
     compared exactly; string order in Spark is UTF-8 byte order, which is
-    code-point order.  Both steps are partial aggregates, so a text repeated
-    on a huge number of lines is combined map-side before each shuffle.
+    code-point order.
+
+    Equal texts are found by their SHA-256, so only hashes are grouped; the
+    texts themselves move once, when each first line fetches its own.
     """
-    per_line = (lines.where(~is_blank(F.col("value")))
-                .select("value", "path", "line_no").dropDuplicates(["value", "path", "line_no"]))
-    firsts = per_line.groupBy("value").agg(
-        F.min(F.struct("path", "line_no")).alias("_first"),
-        F.count(F.lit(1)).alias("n_copies"),
-    )
-    return firsts.select(F.col("_first.path").alias("path"), F.col("_first.line_no").alias("line_no"),
-                         "value", "n_copies")
+    hashed = lines.where(~is_blank(F.col("value"))).select("path", "line_no", F.sha2("value", 256).alias("_text"), "value")
+    firsts = (hashed.select("path", "line_no", "_text").distinct().groupBy("_text")
+              .agg(F.min(F.struct("path", "line_no")).alias("_first"), F.count(F.lit(1)).alias("n_copies"))
+              .select("_first.*", "_text", "n_copies"))
+    key = [*LINE_KEY, "_text"]
+    return firsts.join(hashed, key).dropDuplicates(key).select("path", "line_no", "value", "n_copies")
 
 
 def number_file_lines(text: DataFrame) -> DataFrame:
