@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from kerf.llm import vectors
 from kerf.llm.packing import best_fit, pack_documents, reduce_by_dominance
 from kerf.llm.pair_merges import encode_and_decode, token_digests
 from kerf.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -128,3 +129,17 @@ def test_vectors_match_all_pairs(spark, monkeypatch, rows):
     assert [r.component_id for r in got] == component.tolist()
     assert [r.n_links for r in got] == np.maximum(links.sum(axis=1) - 1, 0).tolist()
     assert link_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_are_moved_once_however_many_blocks_meet(spark, monkeypatch):
+    moved, deal = [], vectors.map_groups
+
+    def watched(rows, *args, **kwargs):
+        moved.append(rows.selectExpr(" + ".join(f"sum(length({c}))" for c, kind in rows.dtypes if kind == "binary")).first()[0])
+        return deal(rows, *args, **kwargs)
+
+    monkeypatch.setattr(vectors, "map_groups", watched)
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 40)
+    x = np.random.default_rng(8).normal(size=(600, 16))
+    assert link_near_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).where("kept").count() == 600
+    assert sum(moved) < 1.5 * x.nbytes
