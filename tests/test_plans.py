@@ -73,3 +73,8 @@ def test_library_defines_no_python_udfs():
         text = path.read_text()
         for marker in ("F.udf(", "@udf", "pandas_udf", "mapInPandas", "applyInPandas", ".rdd."):
             assert marker not in text, f"{path.name}: {marker}"
+
+
+def test_parts_of_envelopes_are_joined_without_a_broadcast(spark, odd):
+    plan = physical(logs.join_envelopes_items(spark, odd))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
