@@ -13,7 +13,7 @@ from kerf.llm.language import identify_language, train_language_model
 from kerf.llm.near_duplicates import SHARED, SKETCH, link_near_duplicates
 from kerf.llm.pseudo_likelihood import REACH, WindowNetwork, build_vocabulary, count_words, network_side, score_documents, train_network
 from kerf.llm.quality import apply_quality_rules
-from kerf.llm.repeated_lines import delete_repeated_lines
+from kerf.llm.repeated_lines import delete_repeated_lines, repeated_runs
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -102,6 +102,31 @@ def test_repeated_lines_go_between_any_neighbours(documents):
     assert {r.doc_id: (r.n_removed, r.text) for r in delete_repeated_lines(documents(texts)).collect()} == expected
 
 
+def test_runs_of_repeated_lines_are_found_by_their_anchors(spark):
+    rng = random.Random(11)
+    run = rng.sample(range(10**6), 30)
+    docs = [[1, 2, *run, 3], [4, *run, 5, 6], [*run[7:19], 7], [8, 9, *run[:3]], [10] * 9, []]
+    lines = spark.createDataFrame(list(enumerate(docs)), "doc_id long, hashes array<long>")
+    found = {r.doc_id: sorted(r.repeated) for r in repeated_runs(lines).collect()}
+    assert found.pop(4) == list(range(1, 9))
+    assert found == {1: list(range(1, 31)), 2: list(range(12))}
+
+
+def test_repeated_lines_match_a_plain_scan(documents):
+    rng = random.Random(12)
+    blocks = [[f"line {rng.randrange(60)}" for _ in range(rng.randrange(1, 12))] for _ in range(12)]
+    texts = ["\n".join(line for b in rng.choices(blocks, k=rng.randrange(4)) for line in [*b, f"own {rng.randrange(300)}", ""]) for _ in range(80)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        left = []
+        for line in text.split("\n"):
+            if not line or line not in seen:
+                left.append(line)
+            seen.add(line)
+        expected[i] = "\n".join(left)
+    assert {r.doc_id: r.text for r in delete_repeated_lines(documents(texts)).collect()} == expected
+
+
 def test_quality_counts_and_verdict(documents):
     prose = "the small river runs past old houses and then it turns north to meet the sea"
     texts = [prose, None, "too short", " ".join(["one two three four five six"] * 5), " ".join(f"{w}##" for w in prose.split()), f"{prose}\n{prose}\n \nend"]
