@@ -196,17 +196,23 @@ def _reach_by_strings(surroundings: DataFrame, length: int) -> DataFrame:
 
 
 def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text before (backwards) and after the anchor for stretches (doc_id, start, length, at, anchor, content, crowded)."""
+    """The text before (backwards) and after the anchor for stretches (doc_id, start, length, at, anchor, content).
+
+    All texts take part in the join, as they do where the ranges are cut out,
+    so Spark moves them once for both; only those needed go on to Python.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                rows = [(s["anchor"], s["content"], s["crowded"], text[s["start"]:s["start"] + s["at"]][::-1], text[s["start"] + s["at"]:s["start"] + s["length"]])
-                        for text, found in zip(piece.column("text").cast(pa.binary()).to_pylist(), piece.column("found").to_pylist(), strict=True) for s in found]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()), strict=True)],
-                                                 ["anchor", "content", "crowded", "left", "right"])
+                rows = [(s["anchor"], s["content"], text[s["start"]:s["start"] + s["at"]][::-1], text[s["start"] + s["at"]:s["start"] + s["length"]])
+                        for text, found in zip(piece.column("text").cast(pa.binary()).to_pylist(), piece.column("found").to_pylist(), strict=True) for s in found or []]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
+                                                     ["anchor", "content", "left", "right"])
 
-    found = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "crowded", "start", "at", "length")).alias("found"))
-    return docs.join(found, "doc_id").select("text", "found").mapInArrow(cut, "anchor long, content long, crowded boolean, left binary, right binary")
+    found = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "start", "at", "length")).alias("found"))
+    return (docs.join(found, "doc_id", "left").select(F.when(F.col("found").isNotNull(), F.col("text")).alias("text"), "found")
+            .mapInArrow(cut, "anchor long, content long, left binary, right binary"))
 
 
 def find_repeated_text(docs: DataFrame, length: int) -> DataFrame:
@@ -220,12 +226,10 @@ def find_repeated_text(docs: DataFrame, length: int) -> DataFrame:
     whole = repeated.join(classes.where("n > 1").select(*same), same).select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
     whole = whole.union(repeated.where("covered is not null").select(F.inline("covered")))
     mixed = classes.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("n").alias("least")).where("variants > 1 and least = 1")
-    wanted = classes.join(mixed, "anchor").select(*same, "one.*", (F.col("variants") > CROWDED).alias("crowded"))
-    around = _surroundings(docs, wanted).checkpoint()
+    wanted = classes.join(mixed, "anchor").select(*same, "one.*", (F.col("variants") > CROWDED).alias("crowded")).checkpoint()
 
-    plain = around.where("not crowded").drop("crowded")
-    reach = map_groups(plain, ["anchor"], _reach_in_groups(length), "anchor long, content long, left long, right long", then=["right"])
-    reach = reach.union(_reach_by_strings(around.where("crowded"), length))
+    reach = map_groups(_surroundings(docs, wanted.where("not crowded")), ["anchor"], _reach_in_groups(length), "anchor long, content long, left long, right long", then=["right"])
+    reach = reach.union(_reach_by_strings(_surroundings(docs, wanted.where("crowded")), length))
     partly = (classes.where("n = 1").join(reach, same)
               .select("one.doc_id", (F.col("one.start") + F.col("one.at") - F.col("left")).alias("start"), (F.col("one.start") + F.col("one.at") + F.col("right")).alias("end")))
     return whole.union(partly)

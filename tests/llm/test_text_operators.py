@@ -86,6 +86,19 @@ def test_repeated_text_matches_all_strings(documents, monkeypatch, crowded):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
+def test_repeated_text_moves_texts_once(spark, documents):
+    rng = random.Random(6)
+    base = "".join(rng.choice("abcdefg ") for _ in range(900))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more rows than one task can hold
+    try:
+        cut = repeated_text.cut_repeated_text(documents([f"{i} {base[50 * i:50 * i + 400]} {rng.random()}" for i in range(10)]))
+        assert all(r.n_removed for r in cut.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\d+L?, text#\d+\]", plan)
+
+
 def test_later_runs_of_lines_go(documents):
     texts = ["a\nb\n\nc", " a \n\nb\nd", "b\nc", "x\nx\nx\nx", None, "", "a"]
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in delete_repeated_lines(documents(texts)).collect()}
