@@ -16,7 +16,7 @@ neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -179,7 +179,7 @@ def _reach_in_groups(length: int):
     return work
 
 
-def _reach_by_strings(surroundings: DataFrame, length: int) -> DataFrame:
+def _reach_by_strings(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The same as ``repeat_reach`` for anchors with any number of surroundings: count every string by its hash."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,17 +189,20 @@ def _reach_by_strings(surroundings: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("anchor").take(row), batch.column("content").take(row),
                                                   pa.array(len(left) - np.arange(len(found))), pa.array(found)], ["anchor", "content", "left", "string"])
 
-    each = surroundings.mapInArrow(strings, "anchor long, content long, left long, string long")
+    each = _surroundings(docs, wanted, "anchor long, content long, left long, string long", strings)
     often = each.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1")
     return (each.join(often, ["anchor", "string"]).groupBy("anchor", "content")
             .agg(F.max("left").alias("left"), (length - F.min("left")).alias("right")))
 
 
-def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _surroundings(docs: DataFrame, wanted: DataFrame, schema: str = "anchor long, content long, left binary, right binary",
+                  then: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
     """The text before (backwards) and after the anchor for stretches (doc_id, start, length, at, anchor, content).
 
     All texts take part in the join, as they do where the ranges are cut out,
     so Spark moves them once for both; only those needed go on to Python.
+    ``then`` works on the result in the same Python process, as a second one
+    for each task would double their memory, and gives ``schema``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +215,7 @@ def _surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     found = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "start", "at", "length")).alias("found"))
     return (docs.join(found, "doc_id", "left").select(F.when(F.col("found").isNotNull(), F.col("text")).alias("text"), "found")
-            .mapInArrow(cut, "anchor long, content long, left binary, right binary"))
+            .mapInArrow(lambda batches: then(cut(batches)), schema))
 
 
 def find_repeated_text(docs: DataFrame, length: int) -> DataFrame:
@@ -229,7 +232,7 @@ def find_repeated_text(docs: DataFrame, length: int) -> DataFrame:
     wanted = classes.join(mixed, "anchor").select(*same, "one.*", (F.col("variants") > CROWDED).alias("crowded")).checkpoint()
 
     reach = map_groups(_surroundings(docs, wanted.where("not crowded")), ["anchor"], _reach_in_groups(length), "anchor long, content long, left long, right long", then=["right"])
-    reach = reach.union(_reach_by_strings(_surroundings(docs, wanted.where("crowded")), length))
+    reach = reach.union(_reach_by_strings(docs, wanted.where("crowded"), length))
     partly = (classes.where("n = 1").join(reach, same)
               .select("one.doc_id", (F.col("one.start") + F.col("one.at") - F.col("left")).alias("start"), (F.col("one.start") + F.col("one.at") + F.col("right")).alias("end")))
     return whole.union(partly)

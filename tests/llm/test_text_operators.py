@@ -225,3 +225,12 @@ def test_empty_tables(documents):
     none = documents(["x"]).limit(0)
     for job in (link_near_duplicates, repeated_text.cut_repeated_text, delete_repeated_lines, apply_quality_rules, score_documents):
         assert job(none).count() == 0, job.__name__
+
+
+def test_crowded_anchors_take_one_python_step(spark):
+    docs = spark.createDataFrame([(1, "x" * 300)], "doc_id long, text string")
+    wanted = spark.createDataFrame([(1, 0, 210, 5, 7, 9)], "doc_id long, start long, length int, at int, anchor long, content long")
+    reach = repeated_text._reach_by_strings(docs, wanted, 200)
+    plan = reach._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 2  # one for the strings, one where they are counted
+    assert reach.collect() == [(7, 9, 5, 205)]
