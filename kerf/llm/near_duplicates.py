@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerf.llm.batches import pieces
-from kerf.llm.groups import Forest, in_block_pairs, map_groups
+from kerf.llm.groups import in_block_pairs, map_groups
 from kerf.llm.hashing import mix
 from kerf.llm.words import shingle_sets
 from kerf.operators.components import connected_components
@@ -52,10 +52,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "print1", "print2", "sketch"])
 
 
-def _links(keys: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], linked: Callable) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the links between sets of different blocks, or of one if there is only one.
+def _links(keys: np.ndarray, sets: list[np.ndarray], linked: Callable) -> Iterator[tuple[int, int]]:
+    """A spanning forest of the links between sets, as pairs of a key and the smallest one it reaches.
 
-    ``linked(shared, size, sizes)`` decides for one set against others.
+    ``linked(shared, size, sizes)`` decides for one set against others.  Each
+    set is compared with those that no link has reached yet, so a group of
+    copies takes a few comparisons instead of all pairs.
     """
     sizes = np.array([len(s) for s in sets])
     values, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -65,30 +67,32 @@ def _links(keys: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], linked:
     words = np.zeros((len(sets), int(common.sum()) // 64 + 1), dtype=np.uint64)
     column = column[at[common[at]]]
     np.bitwise_or.at(words.reshape(-1), rows * words.shape[1] + (column >> 6), np.uint64(1) << (column & 63).astype(np.uint64))
-    forest, split = Forest(len(sets)), blocks[0] != blocks[-1]
-    order = np.argsort(keys)  # the root of a set is then its smallest key
-    words, sizes, blocks = words[order], sizes[order], blocks[order]
-    for i in range(len(sets) - 1):
-        shared = np.bitwise_count(words[i] & words[i + 1:]).sum(axis=1, dtype=np.int64)
-        found = linked(shared, sizes[i], sizes[i + 1:])
-        if split:
-            found &= blocks[i + 1:] != blocks[i]
-        for j in np.flatnonzero(found).tolist():
-            forest.join(i, i + 1 + j)
-    return ((int(keys[order[i]]), int(keys[order[r]])) for i, r in forest.edges())
+    left = np.argsort(keys)  # the first set of a tree is then its smallest key
+    rest = words[left]
+    while len(left) > 1:
+        root, left, rest = left[0], left[1:], rest[1:]
+        reached = [root]
+        while reached and len(left):
+            i = reached.pop()
+            shared = np.bitwise_count(words[i] & rest).sum(axis=1, dtype=np.int64)
+            found = linked(shared, sizes[i], sizes[left])
+            if found.any():
+                new = left[found].tolist()
+                yield from ((int(keys[j]), int(keys[root])) for j in new)
+                reached += new
+                left, rest = left[~found], rest[~found]
 
 
 def _forests(column: str, linked: Callable) -> Callable[[pa.Table, np.ndarray], pa.RecordBatch]:
     def work(table: pa.Table, offsets: np.ndarray) -> pa.RecordBatch:
-        keys, blocks = table.column("rep").to_numpy(), table.column("block").to_numpy()
+        keys = table.column("rep").to_numpy()
         lists = table.column(column).combine_chunks()
         lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
         values, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
         found: list[tuple[int, int]] = []
         for a, b in zip(offsets[:-1], offsets[1:], strict=True):
             if b - a > 1:
-                order = np.argsort(blocks[a:b], kind="stable") + a
-                found += _links(keys[order], blocks[order], [values[ends[k]:ends[k + 1]] for k in order], linked)
+                found += _links(keys[a:b], [values[ends[k]:ends[k + 1]] for k in range(a, b)], linked)
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=_EDGES)
 
@@ -112,7 +116,7 @@ def _families(classes: DataFrame) -> DataFrame:
     def similar(shared: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
         return shared >= SHARED / (2 * SKETCH - SHARED) * (size + sizes - shared)
 
-    edges = map_groups(paired.select("value", "low", "high", "block", "rep", "sketch"), ["value", "low", "high"], _forests("sketch", similar), "a long, b long")
+    edges = map_groups(paired.select("value", "low", "high", "rep", "sketch"), ["value", "low", "high"], _forests("sketch", similar), "a long, b long")
     return connected_components(edges)
 
 
@@ -147,7 +151,7 @@ def link_near_duplicates(docs: DataFrame, *, percent: int = 80) -> DataFrame:
                                                  ["rep", "family", "total", "shingles"])
 
     full = texts.join(members, "doc_id").select("doc_id", "family", "total", "text").mapInArrow(sets, "rep long, family long, total long, shingles array<long>")
-    paired = in_block_pairs(full, "rep", F.floor(F.col("total") / FAMILY_SHINGLES) + 1).drop("total")
+    paired = in_block_pairs(full, "rep", F.floor(F.col("total") / FAMILY_SHINGLES) + 1).drop("total", "block")
 
     def linked(shared: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
         return 100 * shared >= percent * (size + sizes - shared)

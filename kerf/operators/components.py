@@ -17,23 +17,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller neighbours of a node to the smallest, so paths halve.  Nodes with
     many edges are reduced by partial minima, and what is known of them goes
     to all tasks instead of all their edges to one.  Rounds are written to the
-    shared checkpoint folder and end when the edges no longer change.
+    shared checkpoint folder and end when all that is left are stars: every
+    node that has a smaller neighbour has no other edge.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
-    state = _digest(edges)
-    while state[0]:
-        near = edges.select("u", "v").union(edges.select("v", "u")).groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).checkpoint()
+    while True:
+        near = (edges.select("u", "v").union(edges.select("v", "u")).groupBy("u")
+                .agg(F.min("v").alias("m"), F.count("*").alias("n")).checkpoint())
+        if near.where("m < u and n > 1").isEmpty():
+            break
         lower = near.select(F.col("u").alias("v"), F.least("u", "m").alias("m"), "n")
         edges = join_facts(edges, lower, ["v"], "n").select("u", F.col("m").alias("v")).distinct().checkpoint()
         lowest = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).checkpoint()
         joined = join_facts(edges, lowest, ["u"], "n").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = joined.union(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
-        before, state = state, _digest(edges)
-        if state == before:
-            break
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-
-
-def _digest(edges: DataFrame) -> tuple[int, int | None]:
-    row = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
-    return row[0], row[1]
