@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import json
+from itertools import chain
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ SLICE_PAIRS = 1 << 23
 #: Counts in a block of a dense vector, and how many vectors are summed at a time.
 BLOCK, FAN = 1 << 16, 16
 _WIDE = np.uint64(32)
+#: What follows an id in the text of its groups: another of its kind, the second kind, or another group.
+_MARKS = ",|;"
 
 
 def byte_tokens(path: str) -> list[bytes]:
@@ -83,13 +86,15 @@ class Aligner:
     ``values`` has a row per piece: whether its tokens give back its bytes,
     and the numbers of first tokens, second tokens, groups and links.
     ``pairs`` holds the links of all pieces, from ``starts[i]`` on for piece i,
-    the first id in the upper half of each number.
+    the first id in the upper half of each number.  If ``named``, ``groups``
+    has the groups of each piece as text, with a semicolon after each.
     """
 
-    def __init__(self, byte_file: str, piece_file: str):
+    def __init__(self, byte_file: str, piece_file: str, named: bool = True):
         self._first, self._second = byte_level_pieces(byte_file), PieceTokens(piece_file)
         self._tokens = byte_tokens(byte_file), self._second.tokens
         self._sizes = tuple(np.array([len(t) for t in tokens]) for tokens in self._tokens)
+        self._names = [f"{i}{mark}" for i in range(max(map(len, self._tokens))) for mark in _MARKS] if named else []
         self.forget()
 
     def forget(self) -> None:
@@ -119,15 +124,16 @@ class Aligner:
     def _learn(self, new: list[str]) -> None:
         if not new:
             return
-        both = self._first(new), self._second.encode(new)
+        both, raw = (self._first(new), self._second.encode(new)), [piece.encode() for piece in new]
+        ids, counts = zip(*map(_joined, both), strict=True)
         wrong = np.zeros(len(new), bool)
-        for tokens, ids in zip(self._tokens, both, strict=True):
-            wrong |= [b"".join([tokens[i] for i in own]) != piece.encode() for piece, own in zip(new, ids, strict=True)]
-        for k in np.flatnonzero(wrong).tolist():
-            both[0][k], both[1][k] = [], []
-        ids = [np.array([i for own in side for i in own], np.int64) for side in both]
+        for k, tokens in enumerate(self._tokens):
+            ends = np.append(0, np.cumsum(self._sizes[k][ids[k]]))[np.cumsum(counts[k])]
+            if (ends != np.cumsum([len(piece) for piece in raw])).any() or b"".join(map(tokens.__getitem__, ids[k].tolist())) != b"".join(raw):
+                wrong |= [b"".join([tokens[i] for i in own]) != piece for piece, own in zip(raw, both[k], strict=True)]
+        if wrong.any():
+            ids, counts = zip(*(_joined([[] if w else own for own, w in zip(side, wrong.tolist(), strict=True)]) for side in both), strict=True)
         ends = [np.cumsum(sizes[own]) for sizes, own in zip(self._sizes, ids, strict=True)]
-        counts = [np.array([len(own) for own in side]) for side in both]
         # the first and last token of the second kind that each of the first kind overlaps
         low = np.searchsorted(ends[1], ends[0] - self._sizes[0][ids[0]], side="right")
         high = np.searchsorted(ends[1], ends[0], side="left") + 1
@@ -140,17 +146,24 @@ class Aligner:
         piece = np.repeat(np.arange(len(new)), counts[0])
         n_groups = np.bincount(piece[at[0][1:] - 1], minlength=len(new))
         n_links = np.bincount(piece, n, len(new)).astype(np.int64)
-        names = [list(map(str, own.tolist())) for own in ids]
-        text = [",".join(names[0][a:b]) + "|" + ",".join(names[1][c:d])
-                for a, b, c, d in zip(at[0][:-1].tolist(), at[0][1:].tolist(), at[1][:-1].tolist(), at[1][1:].tolist(), strict=True)]
-        bounds = np.concatenate(([0], np.cumsum(n_groups))).tolist()
-        self.groups += [";".join(text[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        if self._names:
+            self.groups += self._texts(ids, at, np.cumsum(counts[0] + counts[1]))
         self.values = np.concatenate((self.values, np.stack((~wrong, *counts, n_groups, n_links), axis=1)))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(n_links)))
         self.pairs = np.concatenate((self.pairs, pairs))
 
+    def _texts(self, ids: tuple[np.ndarray, np.ndarray], at: list[np.ndarray], ends: np.ndarray) -> list[str]:
+        """The groups of each piece as text; ``at`` has the bounds of the groups among the tokens of each kind."""
+        n, order = [np.diff(own) for own in at], np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        for k, before in enumerate((at[1][:-1], at[0][1:])):  # tokens of the other kind that stand before a group's own
+            marked = ids[k] * len(_MARKS)
+            marked[at[k][1:] - 1] += k + 1
+            order[np.arange(len(marked)) + np.repeat(before, n[k])] = marked
+        names, bounds = list(map(self._names.__getitem__, order.tolist())), [0, *ends.tolist()]
+        return ["".join(names[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
     def __len__(self) -> int:
-        return len(self.groups)
+        return len(self.values)
 
     def links(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The links of some pieces one after another, and to which of them each belongs."""
@@ -159,10 +172,16 @@ class Aligner:
         return self.pairs[np.arange(len(row)) + np.repeat(self.starts[numbers] - np.cumsum(n) + n, n)], row
 
 
-@functools.lru_cache(maxsize=2)
-def _aligner(byte_file: str, piece_file: str) -> Aligner:
+@functools.lru_cache(maxsize=1)
+def _aligner(byte_file: str, piece_file: str, named: bool) -> Aligner:
     """One aligner serves all tasks that run one after another in a process."""
-    return Aligner(byte_file, piece_file)
+    return Aligner(byte_file, piece_file, named)
+
+
+def _joined(side: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces one after another, and how many each has."""
+    counts = np.fromiter(map(len, side), np.int64, len(side))
+    return np.fromiter(chain.from_iterable(side), np.int64, counts.sum()), counts
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -187,7 +206,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], align: Aligner) -> Iterator[tupl
 def _count_pairs(byte_file: str, piece_file: str):
     """Per task, in how many of its documents each pair is linked."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = _aligner(byte_file, piece_file)
+        align = _aligner(byte_file, piece_file, named=False)
         seen, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
         def out() -> pa.RecordBatch:
@@ -301,7 +320,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def look_up(table: PairCounts) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            align = _aligner(byte_file, piece_file)
+            align = _aligner(byte_file, piece_file, named=True)
             for piece, numbers, bounds in _aligned(batches, align):
                 own, at = np.unique(numbers, return_inverse=True)
                 pairs, of = align.links(own)
@@ -310,7 +329,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                 sums = _sums(np.concatenate((align.values[numbers, 1:], found[at]), axis=1), bounds)
                 groups, names = align.groups, numbers.tolist()
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array([";".join([groups[i] for i in names[a:b]]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.string()),
+                    [piece.column("doc_id"), pa.array(["".join([groups[i] for i in names[a:b]])[:-1] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.string()),
                      *(pa.array(c) for c in sums.T)], columns)
 
         return texts.mapInArrow(run, f"doc_id {key}, groups string, " + ", ".join(f"{c} long" for c in columns[2:]))

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from kerf.llm.alignment import align_tokens, byte_tokens
+from kerf.llm.alignment import Aligner, align_tokens, byte_tokens
 from kerf.llm.perfect_hash import PerfectHash
 
 
@@ -84,3 +84,10 @@ def test_perfect_hash_numbers_keys_densely():
     number = PerfectHash(keys)
     assert sorted(number(keys).tolist()) == list(range(len(keys))) and len(number) == len(keys)
     assert len(PerfectHash(keys[:0])) == 0 and PerfectHash(keys[:0])(keys[:3]).tolist() == [-1] * 3
+
+
+def test_counting_pairs_needs_no_text_of_groups(byte_file, piece_file):
+    plain, named = (Aligner(byte_file, piece_file, named) for named in (False, True))
+    texts = [b"some words, twice: some words", "ﬁ".encode()]
+    assert np.array_equal(plain(texts)[0], named(texts)[0]) and np.array_equal(plain.pairs, named.pairs)
+    assert not plain.groups and len(named.groups) == len(named) == len(plain)
