@@ -103,6 +103,10 @@ def _term_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             ["lang", "buckets", "tf"])
 
 
+def _arrays(lists: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    return (x.values.to_numpy() for x in lists)
+
+
 def fit_leader(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_labels: int, *, epochs: int = 4,
                alpha: float = 0.02, beta: float = 1.0, l1: float = 0.5, l2: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Follow the regularised leader over sparse rows (buckets, values); the last bucket is the bias."""
@@ -150,17 +154,18 @@ def train_language_model(labelled: DataFrame, *, per_language: int = 1000) -> La
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     found = (labelled.select("text").mapInArrow(_document_frequencies, "bucket int, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
     idf = np.full(BUCKETS, np.log(1 + sum(counts.values())) + 1)
-    idf[found["bucket"]] = np.log((1 + sum(counts.values())) / (1 + found["n"])) + 1
+    idf[found["bucket"].to_numpy()] = np.log((1 + sum(counts.values())) / (1 + found["n"].to_numpy())) + 1
 
     share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / counts[k]))]), F.col("lang"))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30)
     sample = labelled.where(chosen).select("lang", "text").mapInArrow(
-        _term_frequencies, "lang string, buckets array<int>, tf array<float>").toPandas()
-    sample = sample.sort_values("lang", kind="stable", ignore_index=True)
-    labels = np.searchsorted(languages, sample["lang"])
-    rows = [(b, v * idf[b].astype(np.float32)) for b, v in zip(sample.pop("buckets"), sample.pop("tf"), strict=True)]
+        _term_frequencies, "lang string, buckets array<int>, tf array<float>").toArrow()
+    sample = sample.take(np.argsort(sample["lang"].to_pylist(), kind="stable"))
+    labels = np.searchsorted(languages, sample["lang"].to_pylist())
+    # arrays throughout: as Python numbers the sample would take ten times the memory
+    rows = [(b, v * idf[b].astype(np.float32).astype(np.float64)) for b, v in zip(_arrays(sample["buckets"]), _arrays(sample["tf"]), strict=True)]
     held = np.arange(len(rows)) % 5 == 4
     w, bias = fit_leader([r for r, h in zip(rows, held, strict=True) if not h], labels[~held], len(languages))
     logits = np.array([v @ w[b] + bias for (b, v), h in zip(rows, held, strict=True) if h]).reshape(-1, len(languages))

@@ -19,11 +19,12 @@ def join_facts(rows: DataFrame, facts: DataFrame, on: list[str], n_rows: str, ho
     most, go to all tasks; the other keys are shuffled.  Both tables are read
     several times, so they should be stored.  ``how`` is inner or left.
     """
-    total = facts.agg(F.sum(n_rows)).first()[0] or 0
-    hot = F.col(n_rows) > max(int(total * HOT_SHARE), LEAST_HOT)
-    often = facts.where(hot).drop(n_rows)
-    if total <= LEAST_HOT or often.isEmpty():
+    total, most = facts.agg(F.sum(n_rows), F.max(n_rows)).first()
+    limit = max(int((total or 0) * HOT_SHARE), LEAST_HOT)
+    if (most or 0) <= limit:
         return rows.join(facts.drop(n_rows), on, how)
+    hot = F.col(n_rows) > limit
+    often = facts.where(hot).drop(n_rows)
     others = rows.join(F.broadcast(often.select(*on)), on, "left_anti")
     joined = rows.join(F.broadcast(often), on)
     return joined.unionByName(others.join(facts.where(~hot).drop(n_rows), on, how))

@@ -1,7 +1,10 @@
-"""Links inside tasks and the groups that they make up."""
+"""Links inside tasks and the groups that they make up, and what training brings to the driver."""
+
+import tracemalloc
 
 import numpy as np
 
+from kerf.llm.language import ngram_buckets, train_language_model
 from kerf.llm.near_duplicates import _links
 from kerf.operators import components
 
@@ -30,3 +33,17 @@ def test_paths_end_at_their_smallest_node(spark):
     edges = spark.createDataFrame([*zip(order[:-1], order[1:], strict=True), (20, 21), (22, 21)], "a long, b long")
     found = components.connected_components(edges).collect()
     assert sorted(map(tuple, found)) == [*((k, 0) for k in range(1, 13)), (21, 20), (22, 20)]
+
+
+def test_training_sample_stays_in_arrays(spark):
+    letters = np.random.default_rng(1).integers(97, 123, (200, 500, 5))  # made-up words, so that texts hold many n-grams
+    texts = [" ".join("".join(map(chr, w)) for w in words) for words in letters]
+    n = sum(len(np.unique(next(ngram_buckets(t)))) for t in texts)
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string").cache()
+    docs.count()
+    tracemalloc.start()
+    try:
+        assert train_language_model(docs).languages == ["a", "b"]
+        assert tracemalloc.get_traced_memory()[1] < 40 * n  # Python numbers take twice that
+    finally:
+        tracemalloc.stop()
